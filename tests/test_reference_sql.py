@@ -5,14 +5,25 @@ import os
 import pytest
 
 from tests.helpers import compare_with_sql, data_dir
-from tarmac.plans import cleaning
+from tarmac.plans import cleaning, profiling
 
+# (name, job, reference SQL, compare in order)
 CASES = [
     ("raw_to_silver", cleaning.raw_to_silver, cleaning.RAW_TO_SILVER_SQL, False),
     ("monthly_counts", cleaning.monthly_counts, cleaning.MONTHLY_COUNTS_SQL, True),
     ("preview", cleaning.preview, cleaning.PREVIEW_SQL, True),
     ("drop_duplicate_rows", cleaning.drop_duplicate_rows, cleaning.DROP_DUPLICATE_ROWS_SQL, False),
     ("flag_outliers", cleaning.flag_outliers, cleaning.FLAG_OUTLIERS_SQL, False),
+    ("missing_profile", profiling.missing_profile, profiling.MISSING_PROFILE_SQL, True),
+    ("duplicate_summary", profiling.duplicate_summary, profiling.DUPLICATE_SUMMARY_SQL, False),
+    ("column_mean", profiling.column_mean, profiling.COLUMN_MEAN_SQL, False),
+    ("histogram_linear", profiling.histogram_linear, profiling.HISTOGRAM_LINEAR_SQL, True),
+    ("histogram_log", profiling.histogram_log, profiling.HISTOGRAM_LOG_SQL, True),
+    ("box_summary", profiling.box_summary, profiling.BOX_SUMMARY_SQL, False),
+    ("iqr_summary", profiling.iqr_summary, profiling.IQR_SUMMARY_SQL, False),
+    ("correlation_matrix", profiling.correlation_matrix, profiling.CORRELATION_MATRIX_SQL, False),
+    ("correlation_pairs", profiling.correlation_pairs, profiling.CORRELATION_PAIRS_SQL, False),
+    ("top_correlations", profiling.top_correlations, profiling.TOP_CORRELATIONS_SQL, True),
 ]
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(data_dir(f))]
