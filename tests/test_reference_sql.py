@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.helpers import compare_with_sql, data_dir
-from tarmac.plans import cleaning, profiling
+from tarmac.plans import cleaning, profiling, reports
 
 # (name, job, reference SQL, compare in order)
 CASES = [
@@ -24,6 +24,16 @@ CASES = [
     ("correlation_matrix", profiling.correlation_matrix, profiling.CORRELATION_MATRIX_SQL, False),
     ("correlation_pairs", profiling.correlation_pairs, profiling.CORRELATION_PAIRS_SQL, False),
     ("top_correlations", profiling.top_correlations, profiling.TOP_CORRELATIONS_SQL, True),
+    ("carrier_month_delay_rate", reports.carrier_month_delay_rate, reports.CARRIER_MONTH_DELAY_RATE_SQL, False),
+    ("airport_month_delay_rate", reports.airport_month_delay_rate, reports.AIRPORT_MONTH_DELAY_RATE_SQL, False),
+    ("cause_share_by_carrier_year", reports.cause_share_by_carrier_year, reports.CAUSE_SHARE_BY_CARRIER_YEAR_SQL, False),
+    ("seasonality_by_month", reports.seasonality_by_month, reports.SEASONALITY_BY_MONTH_SQL, False),
+    ("rolling_12m_delay_rate", reports.rolling_12m_delay_rate, reports.ROLLING_12M_DELAY_RATE_SQL, False),
+    ("carrier_rank_by_year", reports.carrier_rank_by_year, reports.CARRIER_RANK_BY_YEAR_SQL, False),
+    ("delay_totals_rollup", reports.delay_totals_rollup, reports.DELAY_TOTALS_ROLLUP_SQL, False),
+    ("airport_coverage_changes", reports.airport_coverage_changes, reports.AIRPORT_COVERAGE_CHANGES_SQL, False),
+    ("region_delay_rate", reports.region_delay_rate, reports.REGION_DELAY_RATE_SQL, False),
+    ("month_anomaly_flags", reports.month_anomaly_flags, reports.MONTH_ANOMALY_FLAGS_SQL, False),
 ]
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(data_dir(f))]
