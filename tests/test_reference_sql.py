@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.helpers import compare_with_sql, data_dir
-from tarmac.plans import cleaning, profiling, reports
+from tarmac.plans import cleaning, profiling, quality, reports
 
 # (name, job, reference SQL, compare in order)
 CASES = [
@@ -34,6 +34,16 @@ CASES = [
     ("airport_coverage_changes", reports.airport_coverage_changes, reports.AIRPORT_COVERAGE_CHANGES_SQL, False),
     ("region_delay_rate", reports.region_delay_rate, reports.REGION_DELAY_RATE_SQL, False),
     ("month_anomaly_flags", reports.month_anomaly_flags, reports.MONTH_ANOMALY_FLAGS_SQL, False),
+    ("natural_key_conflicts", quality.natural_key_conflicts, quality.NATURAL_KEY_CONFLICTS_SQL, False),
+    ("delay_sum_mismatch", quality.delay_sum_mismatch, quality.DELAY_SUM_MISMATCH_SQL, False),
+    ("code_name_conflicts", quality.code_name_conflicts, quality.CODE_NAME_CONFLICTS_SQL, False),
+    ("referential_integrity", quality.referential_integrity, quality.REFERENTIAL_INTEGRITY_SQL, False),
+    ("quarantine_bad_counts", quality.quarantine_bad_counts, quality.QUARANTINE_BAD_COUNTS_SQL, False),
+    ("carrier_name_mismatch", quality.carrier_name_mismatch, quality.CARRIER_NAME_MISMATCH_SQL, False),
+    ("manifest_orphans", quality.manifest_orphans, quality.MANIFEST_ORPHANS_SQL, False),
+    ("rows_outside_file_period", quality.rows_outside_file_period, quality.ROWS_OUTSIDE_FILE_PERIOD_SQL, False),
+    ("late_file_report", quality.late_file_report, quality.LATE_FILE_REPORT_SQL, False),
+    ("revision_changes", quality.revision_changes, quality.REVISION_CHANGES_SQL, False),
 ]
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(data_dir(f))]
