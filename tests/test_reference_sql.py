@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.helpers import compare_with_sql, data_dir
-from tarmac.plans import cleaning, profiling, quality, reports
+from tarmac.plans import cleaning, loading, profiling, quality, reports
 
 # (name, job, reference SQL, compare in order)
 CASES = [
@@ -44,6 +44,13 @@ CASES = [
     ("rows_outside_file_period", quality.rows_outside_file_period, quality.ROWS_OUTSIDE_FILE_PERIOD_SQL, False),
     ("late_file_report", quality.late_file_report, quality.LATE_FILE_REPORT_SQL, False),
     ("revision_changes", quality.revision_changes, quality.REVISION_CHANGES_SQL, False),
+    ("reconcile_row_counts", loading.reconcile_row_counts, loading.RECONCILE_ROW_COUNTS_SQL, False),
+    ("measure_ranges", loading.measure_ranges, loading.MEASURE_RANGES_SQL, False),
+    ("top_null_columns", loading.top_null_columns, loading.TOP_NULL_COLUMNS_SQL, True),
+    ("load_change_report", loading.load_change_report, loading.LOAD_CHANGE_REPORT_SQL, False),
+    ("latest_revision_silver", loading.latest_revision_silver, loading.LATEST_REVISION_SILVER_SQL, False),
+    ("incremental_file_ingest", loading.incremental_file_ingest, loading.INCREMENTAL_FILE_INGEST_SQL, False),
+    ("silver_catalog_load", loading.silver_catalog_load, loading.SILVER_CATALOG_LOAD_SQL, False),
 ]
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(data_dir(f))]
