@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.helpers import compare_with_sql, data_dir
-from tarmac.plans import cleaning, loading, profiling, quality, reports
+from tarmac.plans import cleaning, loading, profiling, quality, reports, sketches
 
 # (name, job, reference SQL, compare in order)
 CASES = [
@@ -51,6 +51,7 @@ CASES = [
     ("latest_revision_silver", loading.latest_revision_silver, loading.LATEST_REVISION_SILVER_SQL, False),
     ("incremental_file_ingest", loading.incremental_file_ingest, loading.INCREMENTAL_FILE_INGEST_SQL, False),
     ("silver_catalog_load", loading.silver_catalog_load, loading.SILVER_CATALOG_LOAD_SQL, False),
+    ("exact_quartiles_large", sketches.exact_quartiles_large, sketches.EXACT_QUARTILES_LARGE_SQL, False),
 ]
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(data_dir(f))]
