@@ -2,6 +2,7 @@
 
 from tarmac.functions.text import (
     NA_TOKENS,
+    WHITESPACE_CHARS,
     WHITESPACE_CLASS,
     is_number_text,
     na_to_null,

@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 # the four information separators 0x1c-0x1f, space, next line, no-break space,
 # ogham space mark, the spaces 0x2000-0x200a, line and paragraph separators,
 # narrow no-break space, medium mathematical space and ideographic space.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same set as a Java regular-expression class.
 WHITESPACE_CLASS = (
     r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
 )
-_EDGE_SPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 # Field values that the CSV reader treats as missing (pandas' default NA tokens),
 # besides the empty field.
@@ -32,9 +37,10 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 def ustrip(c: Column) -> Column:
     """Strip leading and trailing Unicode white space; NULL stays NULL.
 
-    Spark's ``trim`` removes only ASCII spaces, leaving tabs and no-break spaces.
+    Plain ``trim`` removes only ASCII spaces, leaving tabs and no-break spaces;
+    trimming a character set needs no regular expression.
     """
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.trim(c, F.lit(WHITESPACE_CHARS))
 
 
 def na_to_null(c: Column, tokens=NA_TOKENS) -> Column:

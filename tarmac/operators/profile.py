@@ -147,12 +147,33 @@ def histogram(df: DataFrame, column: str, bins: int = 50, log: bool = False) ->
     return out.orderBy("bin")
 
 
+def _kde_partials(xs: list[float], h: float):
+    """Per-partition Gaussian kernel sums at the grid points, for ``mapInPandas``."""
+    import numpy as np
+    import pandas as pd
+
+    grid = np.asarray(xs, dtype=float)
+
+    def run(batches):
+        acc = np.zeros(len(grid))
+        for pdf in batches:
+            u = pdf["u"].to_numpy(dtype=float)
+            c = pdf["c"].to_numpy(dtype=float)
+            for start in range(0, len(u), 2048):
+                du = grid[None, :] - u[start:start + 2048, None]
+                acc += (c[start:start + 2048, None] * np.exp(-(du * du) / (2.0 * h * h))).sum(axis=0)
+        yield pd.DataFrame({"point": np.arange(len(grid), dtype="int64"), "s": acc})
+
+    return run
+
+
 def density_curve(df: DataFrame, column: str, log: bool = False, points: int = 200, bins: int = 50) -> DataFrame:
     """Gaussian kernel density (Scott's bandwidth) on a grid from min to max, scaled
     to the counts of the matching histogram.
 
-    Values are first collapsed to (value, count); then one aggregate evaluates all
-    grid points as ``points`` weighted sums, so no row is paired with the grid.
+    Values are collapsed to (value, count) first; each partition then evaluates
+    the kernel sums at all grid points with numpy, and the per-partition sums are
+    merged by a grouped sum over the grid points.
     """
     spark = df.sparkSession
     label = "log" if log else "linear"
@@ -167,59 +188,112 @@ def density_curve(df: DataFrame, column: str, log: bool = False, points: int = 2
     lo, hi = st["lo"], st["hi"]
     h = s * n ** (-1.0 / 5.0)
     xs = [lo + j * (hi - lo) / (points - 1) for j in range(points)]
-    counted = vals.groupBy("u").agg(F.count(F.lit(1)).alias("c"))
-    uu, c = F.col("u"), F.col("c")
+    counted = vals.groupBy("u").agg(F.count(F.lit(1)).cast("double").alias("c"))
+    sums = counted.mapInPandas(_kde_partials(xs, h), "point bigint, s double").groupBy("point").agg(F.sum("s").alias("s"))
     norm = n * h * math.sqrt(2 * math.pi)
-    sums = [F.sum(c * F.exp(-((F.lit(x) - uu) ** 2) / F.lit(2 * h * h))) / F.lit(norm) for x in xs]
-    dens = counted.agg(F.array(*sums).alias("d"))
     width = (hi - lo) / bins
     grid = F.array(*[F.lit(x) for x in xs])
-    out = dens.select(F.posexplode("d").alias("point", "density"), grid.alias("g")).select(
-        F.lit(label).alias("scale"), F.col("point").cast("bigint").alias("point"),
-        F.element_at("g", F.col("point") + 1).alias("gx"), "density")
-    x = F.pow(F.lit(10.0), F.col("gx")) if log else F.col("gx")
-    return out.select("scale", "point", x.alias("x"), "density",
-                      (F.col("density") * F.lit(n * width)).alias("scaled"))
+    gx = F.element_at(grid, (F.col("point") + 1).cast("int"))
+    x = F.pow(F.lit(10.0), gx) if log else gx
+    dens = F.col("s") / F.lit(norm)
+    return sums.select(F.lit(label).alias("scale"), "point", x.alias("x"), dens.alias("density"),
+                       (dens * F.lit(n * width)).alias("scaled"))
 
 
 def numeric_column_names(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 
 
-def correlation_matrix(df: DataFrame, columns: list[str] | None = None, batch: int = 64) -> DataFrame:
+def _comoment_partials(k: int, centers: list[float]):
+    """Per-partition pairwise sums of centred values, for ``mapInPandas``.
+
+    For every ordered pair (i, j) over the rows where both values are present:
+    the count, the sum and sum of squares of column i, the cross sum, and the
+    minimum and maximum of column i (an exact zero-variance test).  Four matrix
+    products per Arrow batch; one row per pair per partition comes out.
+    """
+    import numpy as np
+    import pandas as pd
+
+    c = np.asarray(centers, dtype=float)
+
+    def run(batches):
+        n = np.zeros((k, k)); sa = np.zeros((k, k)); saa = np.zeros((k, k)); sab = np.zeros((k, k))
+        mn = np.full((k, k), np.inf); mx = np.full((k, k), -np.inf)
+        seen = False
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float, na_value=np.nan)
+            if x.shape[0] == 0:
+                continue
+            seen = True
+            valid = ~np.isnan(x)
+            m = valid.astype(float)
+            xs = np.where(valid, x - c, 0.0)
+            n += m.T @ m
+            sa += xs.T @ m
+            saa += (xs * xs).T @ m
+            sab += xs.T @ xs
+            for j in range(k):
+                rows = valid[:, j]
+                if rows.any():
+                    sub = x[rows]
+                    ok = valid[rows]
+                    mn[:, j] = np.minimum(mn[:, j], np.where(ok, sub, np.inf).min(axis=0))
+                    mx[:, j] = np.maximum(mx[:, j], np.where(ok, sub, -np.inf).max(axis=0))
+        if not seen:
+            return
+        ii, jj = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
+        yield pd.DataFrame({
+            "i": ii.ravel().astype("int32"), "j": jj.ravel().astype("int32"), "n": n.ravel(),
+            "sa": sa.ravel(), "saa": saa.ravel(), "sab": sab.ravel(),
+            "mn": np.where(np.isinf(mn), np.nan, mn).ravel(), "mx": np.where(np.isinf(mx), np.nan, mx).ravel(),
+        })
+
+    return run
+
+
+def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns, each pair over
     the rows where both values are present (NaN is missing).
 
-    NULL when fewer than two such rows or a zero variance.  Uses the central
-    moments of ``regr_sxx``/``regr_syy``/``regr_sxy`` (stable, and no division
-    error on a constant column); unordered pairs are computed once, ``batch``
-    pairs per aggregate, and mirrored.
+    NULL when fewer than two such rows or when either column is constant there.
+    One cheap aggregate gives each column's mean, used as a shift; then every
+    partition sums shifted values, squares and cross products for all pairs at
+    once with vectorized matrix products (an aggregate of hundreds of separate
+    expressions would fall off whole-stage code generation), and the partial sums
+    are merged by a grouped sum over pairs.  Work is linear in rows and quadratic
+    only in the number of columns.
     """
+    spark = df.sparkSession
     cols = columns if columns is not None else numeric_column_names(df)
+    k = len(cols)
+    schema = "col_a string, col_b string, pa int, pb int, corr double"
+    if k == 0:
+        return spark.createDataFrame([], schema)
     data = df.select(*[nan_to_null(quoted(c), df.schema[c].dataType).cast("double").alias(f"v{i}")
                        for i, c in enumerate(cols)])
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    spark = df.sparkSession
-    parts = []
-    for start in range(0, len(pairs), batch):
-        chunk = pairs[start:start + batch]
-        aggs = []
-        for i, j in chunk:
-            a, b = F.col(f"v{i}"), F.col(f"v{j}")
-            corr = F.try_divide(F.regr_sxy(b, a), F.sqrt(F.regr_sxx(b, a) * F.regr_syy(b, a)))
-            aggs.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"),
-                                 F.lit(i).alias("pa"), F.lit(j).alias("pb"), corr.alias("corr")))
-        parts.append(data.agg(F.array(*aggs).alias("e")).select(F.explode("e").alias("e")).select("e.*"))
-    if not parts:
-        return spark.createDataFrame([], "col_a string, col_b string, corr double")
-    upper = parts[0]
-    for p in parts[1:]:
-        upper = upper.unionByName(p)
-    upper = upper.withColumn("corr", F.when(F.isnan("corr"), None).otherwise(F.col("corr")))
-    mirrored = upper.where(F.col("pa") != F.col("pb")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"),
-        F.col("pb").alias("pa"), F.col("pa").alias("pb"), "corr")
-    return upper.unionByName(mirrored)
+    means = data.agg(*[F.avg(f"v{i}") for i in range(k)]).first()
+    centers = [0.0 if m is None else float(m) for m in means]
+    parts = data.mapInPandas(
+        _comoment_partials(k, centers),
+        "i int, j int, n double, sa double, saa double, sab double, mn double, mx double")
+    sums = parts.groupBy("i", "j").agg(
+        F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("saa").alias("saa"), F.sum("sab").alias("sab"),
+        F.min("mn").alias("mn"), F.max("mx").alias("mx"))
+    t = sums.select(F.col("j").alias("ti"), F.col("i").alias("tj"), F.col("sa").alias("sb"),
+                    F.col("saa").alias("sbb"), F.col("mn").alias("tmn"), F.col("mx").alias("tmx"))
+    j = sums.join(t, (sums["i"] == t["ti"]) & (sums["j"] == t["tj"]), "inner")
+    n = F.col("n")
+    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
+    va = F.col("saa") - F.col("sa") * F.col("sa") / n
+    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    defined = (n >= 2) & (F.col("mn") < F.col("mx")) & (F.col("tmn") < F.col("tmx")) & (va > 0) & (vb > 0)
+    corr = F.when(defined, cov / F.sqrt(va * vb))
+    grid = spark.range(k * k).select((F.col("id") / k).cast("int").alias("pa"), (F.col("id") % k).cast("int").alias("pb"))
+    name_arr = F.array(*[F.lit(c) for c in cols])
+    out = grid.join(j.select(F.col("i").alias("pa"), F.col("j").alias("pb"), corr.alias("corr")), ["pa", "pb"], "left")
+    return out.select(F.element_at(name_arr, F.col("pa") + 1).alias("col_a"),
+                      F.element_at(name_arr, F.col("pb") + 1).alias("col_b"), "pa", "pb", "corr")
 
 
 def correlation_pairs(matrix: DataFrame) -> DataFrame:

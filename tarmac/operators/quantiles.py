@@ -24,6 +24,7 @@ joined back by key.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -71,6 +72,8 @@ def exact_quantiles(
     data = _values(df, value, by)
     if stage_input:
         data = stage(data, "quantile-values")
+    if not by:
+        return _global_quantiles(data, probs, names, max_bracket, buckets, max_rounds)
     nk = 2 * len(probs)
 
     stats = data.groupBy(*keys).agg(
@@ -191,6 +194,75 @@ def _pick(data: DataFrame, state: DataFrame, keys: list[str], nk: int) -> DataFr
     return xs.join(st, on=cond, how="inner").drop(*[f"__p_{k}" for k in keys])
 
 
+def _global_quantiles(data: DataFrame, probs, names, max_bracket, buckets, max_rounds) -> DataFrame:
+    """The ungrouped case: the bracket state is a handful of numbers kept as literals.
+
+    Targets that share a bracket (all of them, while the whole input fits in one)
+    share one pass; each narrowing pass returns at most ``buckets`` rows per target.
+    """
+    spark = data.sparkSession
+    v = F.col("__v")
+    st = data.agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("mn"), F.max(v).alias("mx")).first()
+    n = st["n"]
+    out_schema = "n bigint, " + ", ".join(f"`{q}` double" for q in names)
+    if n == 0:
+        return spark.createDataFrame([(0, *[None] * len(names))], out_schema)
+    ranks = []
+    for p in probs:
+        h = (n - 1) * float(p)
+        r = int(math.floor(h))
+        ranks.append((r, min(r + 1, n - 1), h - math.floor(h)))
+    targets = sorted({t for r, r1, _ in ranks for t in (r, r1)})
+    state = {t: (st["mn"], st["mx"], 0, n) for t in targets}  # lo, hi, below, inside
+
+    for _ in range(max_rounds):
+        open_t = [t for t in targets if state[t][3] > max_bracket and state[t][1] > state[t][0]]
+        if not open_t:
+            break
+        items = []
+        for idx, t in enumerate(open_t):
+            lo, hi, _, _ = state[t]
+            b = F.least(F.floor((v - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(buckets))), F.lit(buckets - 1)).cast("int")
+            items.append(F.when(v.between(F.lit(lo), F.lit(hi)), F.struct(F.lit(idx).alias("k"), b.alias("b"))))
+        hist = (data.select(v, F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("e"))
+                .groupBy(F.col("e.k").alias("k"), F.col("e.b").alias("b"))
+                .agg(F.count(F.lit(1)).alias("c"), F.min("__v").alias("bmn"), F.max("__v").alias("bmx"))
+                .collect())
+        for idx, t in enumerate(open_t):
+            _, _, below, _ = state[t]
+            acc = below
+            for row in sorted((r for r in hist if r["k"] == idx), key=lambda r: r["b"]):
+                if acc <= t < acc + row["c"]:
+                    state[t] = (row["bmn"], row["bmx"], acc, row["c"])
+                    break
+                acc += row["c"]
+    else:
+        raise RuntimeError("quantile brackets did not converge")
+
+    brackets = sorted({state[t][:3] for t in targets})
+    bid = {b: i for i, b in enumerate(brackets)}
+    items = [F.when(v.between(F.lit(lo), F.lit(hi)), F.lit(i)) for (lo, hi, _), i in bid.items()]
+    cand = (data.select(v, F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("k"))
+            .groupBy("k", "__v").agg(F.count(F.lit(1)).alias("c")))
+    w = Window.partitionBy("k").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cand = cand.withColumn("cum", F.sum("c").over(w))
+    hit = F.lit(False)
+    for t in targets:
+        lo, hi, below = state[t][:3]
+        i = bid[(lo, hi, below)]
+        hit = hit | ((F.col("k") == i) & (F.lit(below) + F.col("cum") - F.col("c") <= t) & (F.lit(t) < F.lit(below) + F.col("cum")))
+    rows = cand.where(hit).collect()
+    value_at = {}
+    for t in targets:
+        lo, hi, below = state[t][:3]
+        i = bid[(lo, hi, below)]
+        for r in rows:
+            if r["k"] == i and below + r["cum"] - r["c"] <= t < below + r["cum"]:
+                value_at[t] = r["__v"]
+    qs = [value_at[r] + f * (value_at[r1] - value_at[r]) for r, r1, f in ranks]
+    return spark.createDataFrame([(n, *qs)], out_schema)
+
+
 def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
                      accuracy: int = 10000) -> DataFrame:
     """Quantiles from one mergeable sketch pass: each result is a value of the data

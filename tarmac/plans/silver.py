@@ -153,7 +153,8 @@ def raw_to_silver(
     cleaned = repaired_frame(typed.drop(*dropped))
     fences = None
     if outlier_column in cleaned.columns:
-        q = exact_quantiles(cleaned, outlier_column, [0.25, 0.75], ["q1", "q3"]).first()
+        # The input is a projection of staged rows: cheap to re-read, so not staged again.
+        q = exact_quantiles(cleaned, outlier_column, [0.25, 0.75], ["q1", "q3"], stage_input=False).first()
         fences = Fences(q["q1"], q["q3"], multiplier)
     silver = finish(cleaned, fences, outlier_column, null_as_text, lenient_dates)
     return SilverRun(

@@ -10,6 +10,7 @@ over several writers instead of one.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,8 +72,16 @@ def save_table(df: DataFrame, namespace: str, table: str, partition_by: str | No
 
 
 def default_location(spark: SparkSession, namespace: str) -> str:
-    """Where a namespace created by these jobs lives when the caller names no place."""
-    return os.path.join(scratch_dir(spark), "warehouse", f"{namespace}.db")
+    """Where a namespace created by these jobs lives when the caller names no place.
+
+    A fresh folder per session: a session-scoped catalog forgets its tables when
+    the session ends, and a new table must not land on files it did not write.
+    """
+    base = spark.conf.get("tarmac.warehouse.dir", None)
+    if not base:
+        base = os.path.join(scratch_dir(spark), "tarmac", f"warehouse-{uuid.uuid4().hex}")
+        spark.conf.set("tarmac.warehouse.dir", base)
+    return os.path.join(base, f"{namespace}.db")
 
 
 def read_table(spark: SparkSession, name: str, columns: list[str] | None = None) -> DataFrame:
