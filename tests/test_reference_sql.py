@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.helpers import compare_with_sql, data_dir
-from tarmac.plans import cleaning, loading, profiling, quality, reports, sketches
+from tarmac.plans import cleaning, loading, profiling, quality, reports, sketches, streams
 
 # (name, job, reference SQL, compare in order)
 CASES = [
@@ -52,6 +52,8 @@ CASES = [
     ("incremental_file_ingest", loading.incremental_file_ingest, loading.INCREMENTAL_FILE_INGEST_SQL, False),
     ("silver_catalog_load", loading.silver_catalog_load, loading.SILVER_CATALOG_LOAD_SQL, False),
     ("exact_quartiles_large", sketches.exact_quartiles_large, sketches.EXACT_QUARTILES_LARGE_SQL, False),
+    ("stream_raw_to_silver", streams.stream_raw_to_silver, streams.STREAM_RAW_TO_SILVER_SQL, False),
+    ("stream_monthly_counts", streams.stream_monthly_counts, streams.STREAM_MONTHLY_COUNTS_SQL, False),
 ]
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(data_dir(f))]
