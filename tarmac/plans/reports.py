@@ -93,6 +93,28 @@ def month_anomaly_flags(spark: SparkSession, data_dir: str, threshold: float = 3
         "is_anomaly", F.coalesce(F.abs("z") > threshold, F.lit(False)))
 
 
+def grouped_outlier_fences(spark: SparkSession, data_dir: str, by: str = "carrier",
+                           multiplier: float = schema.IQR_MULTIPLIER) -> DataFrame:
+    """Interquartile fences of cleaned ``arr_delay`` per carrier (NULL is a group), with
+    the number of rows strictly outside them.
+
+    Exact per-group quartiles come from the grouped rank-bracket refinement, so a
+    carrier holding a third of all rows never sorts in one task; the fences (one
+    row per group) are joined back NULL-safely to count the outliers.
+    """
+    col = schema.OUTLIER_COLUMN
+    values = stage(silver_rows(spark, data_dir).select(by, col), "group-fence-values")
+    q = exact_quantiles(values, col, [0.25, 0.75], ["q1", "q3"], by=[by], stage_input=False)
+    iqr = F.col("q3") - F.col("q1")
+    fences = q.select(F.col(by).alias("__g"), F.col("n").alias("n_rows"), "q1", "q3",
+                      (F.col("q1") - F.lit(multiplier) * iqr).alias("lower"),
+                      (F.col("q3") + F.lit(multiplier) * iqr).alias("upper"))
+    j = values.join(fences, values[by].eqNullSafe(fences["__g"]), "inner")
+    out = j.groupBy(by, "n_rows", "q1", "q3", "lower", "upper").agg(
+        F.count_if((F.col(col) < F.col("lower")) | (F.col(col) > F.col("upper"))).alias("n_outliers"))
+    return out.select(by, "n_rows", "q1", "q3", "lower", "upper", "n_outliers")
+
+
 def delay_rate_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
     """Forecast each carrier's monthly delay rate for the ``horizon`` months after its
     last reported month: a least-squares trend over its monthly history plus the
@@ -208,3 +230,12 @@ SELECT d.carrier, d.year, d.month, d.delay_rate,
   COALESCE(abs(CASE WHEN mad.mad = 0 THEN NULL ELSE 0.6745 * (d.delay_rate - d.med) / mad.mad END) > 3.5, false) AS is_anomaly
 FROM d JOIN mad USING (carrier)
 """).replace(")\n\n, r AS", "), r AS")
+
+GROUPED_OUTLIER_FENCES_SQL = with_silver("""
+, q AS (SELECT carrier, count(*) AS n_rows, quantile_cont(arr_delay, 0.25) AS q1, quantile_cont(arr_delay, 0.75) AS q3
+        FROM silver GROUP BY carrier)
+SELECT q.carrier, n_rows, q1, q3, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper,
+  (SELECT count(*) FROM silver s WHERE s.carrier IS NOT DISTINCT FROM q.carrier
+     AND (s.arr_delay < q1 - 1.5 * (q3 - q1) OR s.arr_delay > q3 + 1.5 * (q3 - q1))) AS n_outliers
+FROM q
+""").replace(")\n\n, q AS", "), q AS")

@@ -34,6 +34,7 @@ CASES = [
     ("airport_coverage_changes", reports.airport_coverage_changes, reports.AIRPORT_COVERAGE_CHANGES_SQL, False),
     ("region_delay_rate", reports.region_delay_rate, reports.REGION_DELAY_RATE_SQL, False),
     ("month_anomaly_flags", reports.month_anomaly_flags, reports.MONTH_ANOMALY_FLAGS_SQL, False),
+    ("grouped_outlier_fences", reports.grouped_outlier_fences, reports.GROUPED_OUTLIER_FENCES_SQL, False),
     ("natural_key_conflicts", quality.natural_key_conflicts, quality.NATURAL_KEY_CONFLICTS_SQL, False),
     ("delay_sum_mismatch", quality.delay_sum_mismatch, quality.DELAY_SUM_MISMATCH_SQL, False),
     ("code_name_conflicts", quality.code_name_conflicts, quality.CODE_NAME_CONFLICTS_SQL, False),
