@@ -152,3 +152,21 @@ def typed_scan(scanned: DataFrame, types: dict[str, str]) -> DataFrame:
     return scanned.select(*[
         (F.col(f"`{c}`") if t == "string" else F.col(f"`{c}`").try_cast(t)).alias(c) for c, t in types.items()
     ])
+
+
+def read_landing_files(spark, paths) -> DataFrame:
+    """Raw lines of CSV files on disk as (file_name, line_no, line bytes).
+
+    Each file arrives whole as one binary record (one task per file, which suits
+    monthly delivery files), is mapped byte-for-byte onto text through Latin-1 so
+    that no byte sequence can fail, split on line feeds and mapped back to the
+    original bytes.  The result feeds ``decoded_lines`` like the lines table does.
+    """
+    files = spark.read.format("binaryFile").load(paths)
+    text = F.decode(F.col("content"), LATIN1)
+    lines = files.select(F.col("path").alias("file_name"), F.posexplode(F.split(text, "\n")).alias("i", "t"))
+    # A final line feed ends the last line; it does not start an empty one.
+    last = F.max("i").over(Window.partitionBy("file_name"))
+    lines = lines.withColumn("__last", last).where(~((F.col("i") == F.col("__last")) & (F.col("t") == "")))
+    return lines.select("file_name", (F.col("i") + 1).cast("bigint").alias("line_no"),
+                        F.encode(F.col("t"), LATIN1).alias("line"))
