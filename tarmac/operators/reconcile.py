@@ -84,7 +84,7 @@ def upsert_by_key(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFram
     """
     new = new.select(*[quoted(f.name).cast(f.dataType).alias(f.name) for f in stored.schema.fields])
     keys = new.select(*key).where(F.greatest(*[F.col(k).isNull() for k in key]) == F.lit(False)).distinct()
-    kept = stored.join(keys, key, "left_anti")
+    kept = stored.join(keys, key, "left_anti").select(*[quoted(c) for c in stored.columns])
     return kept.unionByName(new)
 
 

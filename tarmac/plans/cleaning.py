@@ -10,7 +10,7 @@ from tarmac.operators import clean
 from tarmac.operators.clean import quoted
 from tarmac.operators.quantiles import exact_quantiles
 from tarmac.plans.common import FILE_ID, RAW_TABLE, raw_rows, silver_run, silver_rows
-from tarmac.plans.reference_sql import SILVER_SQL, nan_null, with_silver
+from tarmac.plans.reference_sql import SILVER_SQL, cleaning_ctes, nan_null, with_silver
 from tarmac.sources.tables import load_table
 
 
@@ -124,3 +124,31 @@ SELECT d.*, CAST(CASE WHEN d.arr_delay IS NULL OR isnan(d.arr_delay) THEN NULL
   AS is_outlier_arr_delay
 FROM delay_stats d, f
 """
+
+DROP_EMPTY_COLUMNS_SQL = "SELECT column_name FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({nan_null(c) if c not in ('year', 'month', 'carrier', 'carrier_name', 'airport', 'airport_name', 'arr_cancelled') else c}) AS n, count(*) AS rows FROM delay_stats"
+    for c in (*schema.RAW_COLUMNS, "file_id")) + ") WHERE n = 0 AND rows > 0"
+
+_FILLED = " + ".join(f"CAST((SELECT count(*) FROM typed WHERE {c} IS NULL) > 0 AS BIGINT)" for c in schema.MEASURE_COLUMNS)
+_CLAMPED = " + ".join(f"CAST((SELECT count(*) FROM typed WHERE {c} < 0) > 0 AS BIGINT)" for c in schema.MEASURE_COLUMNS)
+AUDIT_SUMMARY_SQL = cleaning_ctes() + f""", silver AS ({SILVER_SQL})
+SELECT * FROM (VALUES
+  ('rows_in', (SELECT count(*) FROM delay_stats)),
+  ('rows_out', (SELECT count(*) FROM dedup)),
+  ('duplicates_removed', (SELECT count(*) FROM delay_stats) - (SELECT count(*) FROM dedup)),
+  ('columns_in', 22),
+  ('columns_out', 23),
+  ('columns_dropped', CAST((SELECT count(unnamed_21) FROM dedup) = 0 AS BIGINT)),
+  ('outliers', (SELECT sum(is_outlier_arr_delay) FROM silver)),
+  ('columns_null_filled', {_FILLED}),
+  ('columns_negative_fixed', {_CLAMPED})
+) t(metric, value)
+"""
+
+AUDIT_BY_COLUMN_SQL = cleaning_ctes() + """
+SELECT 'dropped' AS step, 'unnamed_21' AS column_name, (SELECT count(*) FROM dedup) AS affected
+WHERE (SELECT count(unnamed_21) FROM dedup) = 0 AND (SELECT count(*) FROM dedup) > 0
+""" + "".join(
+    f"UNION ALL SELECT 'filled', '{c}', count(*) FROM typed WHERE {c} IS NULL HAVING count(*) > 0\n"
+    f"UNION ALL SELECT 'clamped', '{c}', count(*) FROM typed WHERE {c} < 0 HAVING count(*) > 0\n"
+    for c in schema.MEASURE_COLUMNS)

@@ -228,3 +228,25 @@ LATEST_REVISION_SILVER_SQL = _LATEST + f", silver AS ({silver_sql('kept')})\nSEL
 INCREMENTAL_FILE_INGEST_SQL = ("WITH loaded AS (SELECT * FROM delay_stats WHERE file_id IN (SELECT file_id FROM raw_files)), "
                                f"silver AS ({silver_sql('loaded')})\nSELECT * FROM silver")
 SILVER_CATALOG_LOAD_SQL = with_silver("SELECT * FROM silver")
+
+_STORE_COLS = ", ".join(c for c in schema.SILVER_COLUMNS if c != "flight_date")
+_STORE_CAST = ", ".join(
+    f"CAST({c} AS INTEGER) AS {c}" if t == "bigint" else c for c, t in schema.SILVER_TYPES if c != "flight_date")
+SILVER_UPSERT_BY_KEY_SQL = with_silver(f"""
+, new AS (SELECT {_STORE_CAST} FROM silver),
+keys AS (SELECT DISTINCT year, month, carrier, airport FROM new
+         WHERE year IS NOT NULL AND month IS NOT NULL AND carrier IS NOT NULL AND airport IS NOT NULL)
+SELECT {_STORE_COLS} FROM silver_store s
+WHERE NOT EXISTS (SELECT 1 FROM keys k WHERE k.year = s.year AND k.month = s.month AND k.carrier = s.carrier AND k.airport = s.airport)
+UNION ALL SELECT {_STORE_COLS} FROM new
+""").replace(")\n\n, new AS", "), new AS")
+
+RECONCILE_COLUMNS_SQL = f"""
+WITH src AS (SELECT unnest([{", ".join(repr(c) for c in schema.SILVER_COLUMNS)}]) AS column_name),
+tgt AS (SELECT column_name FROM (DESCRIBE silver_store))
+SELECT column_name, CASE WHEN column_name IN (SELECT column_name FROM tgt) THEN 'both' ELSE 'missing_in_target' END AS status,
+  {len(schema.SILVER_COLUMNS)} AS n_source, (SELECT count(*) FROM tgt) AS n_target FROM src
+UNION ALL
+SELECT column_name, 'extra_in_target', {len(schema.SILVER_COLUMNS)}, (SELECT count(*) FROM tgt) FROM tgt
+WHERE column_name NOT IN (SELECT column_name FROM src)
+"""

@@ -30,7 +30,7 @@ def text_number(expr: str) -> str:
 
 def _raw_select() -> str:
     cols = []
-    for c in schema.RAW_COLUMNS[:-1]:
+    for c in schema.RAW_COLUMNS:
         if c in ("year", "month", "carrier", "carrier_name", "airport", "airport_name", "arr_cancelled"):
             cols.append(c)
         else:
@@ -67,6 +67,16 @@ def _silver_select() -> str:
     return ", ".join(cols)
 
 
+def cleaning_ctes(source: str = "delay_stats") -> str:
+    """CTEs ``raw_nan``, ``dedup``, ``typed`` and ``repaired`` of the cleaning, for audits."""
+    return f"""
+WITH raw_nan AS (SELECT {_raw_select()} FROM {source}),
+dedup AS (SELECT DISTINCT * FROM raw_nan),
+typed AS (SELECT {_typed_select()} FROM dedup),
+repaired AS (SELECT {_repaired_select()} FROM typed)
+"""
+
+
 def silver_sql(source: str = "delay_stats") -> str:
     """A SELECT giving the silver rows of ``source`` (a table or CTE name)."""
     return f"""

@@ -54,6 +54,13 @@ CASES = [
     ("silver_catalog_load", loading.silver_catalog_load, loading.SILVER_CATALOG_LOAD_SQL, False),
     ("exact_quartiles_large", sketches.exact_quartiles_large, sketches.EXACT_QUARTILES_LARGE_SQL, False),
     ("stream_raw_to_silver", streams.stream_raw_to_silver, streams.STREAM_RAW_TO_SILVER_SQL, False),
+    ("drop_empty_columns", cleaning.drop_empty_columns, cleaning.DROP_EMPTY_COLUMNS_SQL, False),
+    ("audit_summary", cleaning.audit_summary, cleaning.AUDIT_SUMMARY_SQL, False),
+    ("audit_by_column", cleaning.audit_by_column, cleaning.AUDIT_BY_COLUMN_SQL, False),
+    ("yearly_trend_by_carrier", reports.yearly_trend_by_carrier, reports.YEARLY_TREND_BY_CARRIER_SQL, False),
+    ("top_airports_by_delay_minutes", reports.top_airports_by_delay_minutes, reports.TOP_AIRPORTS_BY_DELAY_MINUTES_SQL, False),
+    ("silver_upsert_by_key", loading.silver_upsert_by_key, loading.SILVER_UPSERT_BY_KEY_SQL, False),
+    ("reconcile_columns", loading.reconcile_columns, loading.RECONCILE_COLUMNS_SQL, False),
     ("stream_monthly_counts", streams.stream_monthly_counts, streams.STREAM_MONTHLY_COUNTS_SQL, False),
 ]
 
