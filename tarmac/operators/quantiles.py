@@ -174,24 +174,40 @@ def _join_long(df: DataFrame, long: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _pick(data: DataFrame, state: DataFrame, keys: list[str], nk: int) -> DataFrame:
-    """Read each needed order statistic off the distinct values of its bracket."""
-    j = _join_state(data, state, keys)
+    """Read each needed order statistic off the distinct values of its bracket.
+
+    Targets of a group whose brackets coincide (all of them while a group fits in
+    one bracket) share one copy of the rows: each row is emitted once per distinct
+    bracket, not once per target.
+    """
+    def same(a: int, b: int) -> Column:
+        return ((F.col(f"lo{a}") == F.col(f"lo{b}")) & (F.col(f"hi{a}") == F.col(f"hi{b}"))
+                & (F.col(f"below{a}") == F.col(f"below{b}")))
+
+    reps = []
+    for k in range(nk):
+        rep = F.lit(k)
+        for j in reversed(range(k)):
+            rep = F.when(same(j, k), F.lit(j)).otherwise(rep)
+        reps.append(rep.alias(f"rep{k}"))
+    st = state.select("*", *reps)
+    j = _join_state(data, st, keys)
     v = F.col("__v")
-    items = [
-        F.when(v.between(F.col(f"lo{k}"), F.col(f"hi{k}")), F.lit(k))
-        for k in range(nk)
-    ]
+    items = [F.when((F.col(f"rep{k}") == k) & v.between(F.col(f"lo{k}"), F.col(f"hi{k}")), F.lit(k))
+             for k in range(nk)]
     ex = j.select(*keys, v, F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("k"))
     cand = ex.groupBy(*keys, "k", "__v").agg(F.count(F.lit(1)).alias("c"))
-    cand = _join_long(cand, _long_state(state, keys, nk), keys)
     w = Window.partitionBy(*keys, "k").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cand = cand.withColumn("cum", F.sum("c").over(w))
-    hit = cand.where((F.col("below") + F.col("cum") - F.col("c") <= F.col("t")) & (F.col("t") < F.col("below") + F.col("cum")))
-    xs = hit.groupBy(*keys).agg(*[F.max(F.when(F.col("k") == k, F.col("__v"))).alias(f"x{k}") for k in range(nk)])
+    cand = _join_state(cand, st, keys)
+    k, c, cum = F.col("k"), F.col("c"), F.col("cum")
+    hits = []
+    for t in range(nk):
+        below, target = F.col(f"below{t}"), F.col(f"t{t}")
+        hit = (k == F.col(f"rep{t}")) & (below + cum - c <= target) & (target < below + cum)
+        hits.append(F.max(F.when(hit, v)).alias(f"x{t}"))
     fcols = ["n"] + [c for c in state.columns if c.startswith("f")]
-    st = state.select(*[F.col(k).alias(f"__p_{k}") for k in keys], *fcols)
-    cond = [xs[k].eqNullSafe(st[f"__p_{k}"]) for k in keys]
-    return xs.join(st, on=cond, how="inner").drop(*[f"__p_{k}" for k in keys])
+    return cand.groupBy(*keys, *fcols).agg(*hits)
 
 
 def _global_quantiles(data: DataFrame, probs, names, max_bracket, buckets, max_rounds) -> DataFrame:
