@@ -225,3 +225,62 @@ CORRELATION_MATRIX_SQL = _corr_sql("TRUE")
 CORRELATION_PAIRS_SQL = "SELECT * FROM (" + _corr_sql("pa < pb") + ") WHERE corr IS NOT NULL"
 TOP_CORRELATIONS_SQL = ("SELECT col_a, col_b, corr, abs(corr) AS abs_corr FROM (" + CORRELATION_PAIRS_SQL
                         + ") ORDER BY abs(corr) DESC, col_a, col_b LIMIT 10")
+
+
+def _raw_type(c: str) -> str:
+    if c in ("year", "month"):
+        return "bigint"
+    return "string" if c in _TEXT else "double"
+
+
+def _profile_rows(label: str, cols: list[tuple[str, str]], table: str, nan_cols: set[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{label}' AS stage, CAST({i} AS BIGINT) AS position, '{c}' AS column_name, '{t}' AS dtype, "
+        f"count({nan_null(c) if c in nan_cols else c}) AS non_null, count(*) AS n_rows, CAST({len(cols)} AS BIGINT) AS n_columns FROM {table}"
+        for i, (c, t) in enumerate(cols))
+
+
+TABLE_PROFILE_SQL = with_silver(
+    _profile_rows("raw", [(c, _raw_type(c)) for c in _RAW], "delay_stats", {c for c in _RAW if _raw_type(c) == "double"})
+    + " UNION ALL " + _profile_rows("silver", list(schema.SILVER_TYPES), "silver", set()))
+
+
+def _drift_sql() -> str:
+    silver_numeric = [c for c, t in schema.SILVER_TYPES if t in ("bigint", "double")]
+    raw_numeric = set(_RAW_NUMERIC)
+    pairs = [(a, b) for i, a in enumerate(silver_numeric) for b in silver_numeric[i + 1:]]
+    raw_items = ", ".join(
+        f"{{'a': '{a}', 'b': '{b}', 'c': {f'corr({nan_null(b)}, {nan_null(a)})' if a in raw_numeric and b in raw_numeric else 'CAST(NULL AS DOUBLE)'}}}"
+        for a, b in pairs)
+    silver_items = ", ".join(f"{{'a': '{a}', 'b': '{b}', 'c': corr({b}, {a})}}" for a, b in pairs)
+    return with_silver(f"""
+, r AS (SELECT unnest(l, recursive := true) FROM (SELECT [{raw_items}] AS l FROM delay_stats)),
+s AS (SELECT unnest(l, recursive := true) FROM (SELECT [{silver_items}] AS l FROM silver)),
+j AS (SELECT r.a AS col_a, r.b AS col_b, CASE WHEN isnan(r.c) THEN NULL ELSE r.c END AS corr_raw,
+             CASE WHEN isnan(s.c) THEN NULL ELSE s.c END AS corr_silver FROM r JOIN s ON r.a = s.a AND r.b = s.b)
+SELECT col_a, col_b, corr_raw, corr_silver, corr_silver - corr_raw AS delta FROM j
+WHERE corr_raw IS NOT NULL OR corr_silver IS NOT NULL
+""").replace(")\n\n, r AS", "), r AS")
+
+
+RAW_SILVER_CORRELATION_DRIFT_SQL = _drift_sql()
+
+
+def _density_sql(log: bool) -> str:
+    u = "log10(arr_flights)" if log else "arr_flights"
+    cond = "arr_flights > 0" if log else "TRUE"
+    x = "pow(10.0, gx)" if log else "gx"
+    return f"""
+SELECT '{'log' if log else 'linear'}' AS scale, point, {x} AS x, density, density * n * (hi - lo) / 50 AS scaled FROM (
+  SELECT g.range AS point, lo + g.range * (hi - lo) / 199 AS gx, n, lo, hi,
+         sum(exp(-pow(lo + g.range * (hi - lo) / 199 - u, 2) / (2 * h * h))) / (n * h * sqrt(2 * pi())) AS density
+  FROM (SELECT {u} AS u FROM delay_stats WHERE arr_flights IS NOT NULL AND NOT isnan(arr_flights) AND {cond}) v,
+       (SELECT count(*) AS n, min({u}) AS lo, max({u}) AS hi, stddev_samp({u}) * pow(count(*), -0.2) AS h
+        FROM delay_stats WHERE arr_flights IS NOT NULL AND NOT isnan(arr_flights) AND {cond}) st,
+       range(200) g
+  WHERE n >= 2 AND h > 0
+  GROUP BY g.range, n, lo, hi, h)
+"""
+
+
+DENSITY_CURVE_SQL = _density_sql(False) + " UNION ALL " + _density_sql(True)

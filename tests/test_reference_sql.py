@@ -55,6 +55,9 @@ CASES = [
     ("exact_quartiles_large", sketches.exact_quartiles_large, sketches.EXACT_QUARTILES_LARGE_SQL, False),
     ("stream_raw_to_silver", streams.stream_raw_to_silver, streams.STREAM_RAW_TO_SILVER_SQL, False),
     ("drop_empty_columns", cleaning.drop_empty_columns, cleaning.DROP_EMPTY_COLUMNS_SQL, False),
+    ("table_profile", profiling.table_profile, profiling.TABLE_PROFILE_SQL, False),
+    ("raw_silver_correlation_drift", profiling.raw_silver_correlation_drift, profiling.RAW_SILVER_CORRELATION_DRIFT_SQL, False),
+    ("density_curve", profiling.density_curve, profiling.DENSITY_CURVE_SQL, False),
     ("audit_summary", cleaning.audit_summary, cleaning.AUDIT_SUMMARY_SQL, False),
     ("audit_by_column", cleaning.audit_by_column, cleaning.AUDIT_BY_COLUMN_SQL, False),
     ("yearly_trend_by_carrier", reports.yearly_trend_by_carrier, reports.YEARLY_TREND_BY_CARRIER_SQL, False),
