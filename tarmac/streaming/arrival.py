@@ -2,16 +2,18 @@
 and monthly totals where a re-delivered key replaces its earlier values.
 
 The landing folder holds one Parquet file per delivered file, with modification
-times in arrival order; the file stream takes one file per micro-batch.  Each
-micro-batch writes its outputs under its batch id with overwrite, so a batch
-replayed after a failure rewrites the same folders (exactly-once results).
+times in arrival order; the file stream takes the oldest unprocessed files, a few
+per micro-batch, and inside a micro-batch the files are ordered by the manifest's
+arrival time (ties by file id), so results equal processing one file at a time.
+Each micro-batch writes its outputs under its batch id with overwrite, so a
+batch replayed after a failure rewrites the same folders (exactly-once results).
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.clean import period_date
@@ -26,36 +28,48 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _watermark(spark: SparkSession, state: str, batch_id: int, delay_months: int):
-    """Latest event date of all earlier batches minus the allowed delay, or None."""
+def _previous_max(spark: SparkSession, state: str, batch_id: int):
+    """Latest event date over all earlier micro-batches, or None."""
     if not _exists(spark, state):
         return None
-    prev = spark.read.parquet(state).where(F.col("batch_id") < batch_id).agg(F.max("max_event")).first()[0]
-    if prev is None:
-        return None
-    return spark.range(1).select(F.add_months(F.lit(prev), -delay_months)).first()[0]
+    return spark.read.parquet(state).where(F.col("batch_id") < batch_id).agg(F.max("max_event")).first()[0]
+
+
+def _file_order(batch: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The batch's files with their arrival rank inside the batch."""
+    files = batch.select("file_id").distinct().join(manifest.select("file_id", "received_at"), "file_id")
+    return files.withColumn("__rank", F.row_number().over(Window.orderBy("received_at", "file_id")))
 
 
-def late_rows(spark: SparkSession, landing: str, out: str, checkpoint: str, delay_months: int = 3) -> DataFrame:
+def late_rows(spark: SparkSession, landing: str, manifest: DataFrame, out: str, checkpoint: str,
+              delay_months: int = 3, files_per_batch: int = 8) -> DataFrame:
     """Rows whose event month is before the watermark when their file is processed.
 
-    Late rows go to their own output (``out/late``) instead of being dropped; the
-    per-batch maximum event dates are kept in ``out/state``.
+    A file's watermark is the latest event date of every file processed before it
+    minus ``delay_months``.  Late rows go to their own output (``out/late``)
+    instead of being dropped; per-batch maximum event dates are kept in ``out/state``.
     """
     state, late_dir = os.path.join(out, "state"), os.path.join(out, "late")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        wm = _watermark(s, state, batch_id, delay_months)
+        prev = _previous_max(s, state, batch_id)
         ev = period_date(F.col("year"), F.col("month"), lenient=True)
-        if wm is not None:
-            (batch.where(ev < F.lit(wm))
-             .select("file_id", "year", "month", "carrier", "airport", F.lit(wm).cast("date").alias("watermark"))
-             .write.mode("overwrite").parquet(os.path.join(late_dir, f"batch_id={batch_id}")))
-        batch.agg(F.max(ev).alias("max_event")).select(F.lit(batch_id).alias("batch_id"), "max_event").write.mode(
+        rows = batch.withColumn("__ev", ev)
+        per_file = rows.groupBy("file_id").agg(F.max("__ev").alias("__max")).join(
+            _file_order(batch, manifest), "file_id")
+        before = Window.orderBy("__rank").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = F.max("__max").over(before)
+        if prev is not None:
+            earlier = F.greatest(earlier, F.lit(prev))
+        wm = per_file.select("file_id", F.add_months(earlier, -delay_months).alias("watermark"))
+        (rows.join(wm, "file_id").where(F.col("__ev") < F.col("watermark"))
+         .select("file_id", "year", "month", "carrier", "airport", F.col("watermark").cast("date").alias("watermark"))
+         .write.mode("overwrite").parquet(os.path.join(late_dir, f"batch_id={batch_id}")))
+        rows.agg(F.max("__ev").alias("max_event")).select(F.lit(batch_id).alias("batch_id"), "max_event").write.mode(
             "overwrite").parquet(os.path.join(state, f"b={batch_id}"))
 
-    q = (parquet_stream(spark, landing, max_files_per_trigger=1).writeStream
+    q = (parquet_stream(spark, landing, max_files_per_trigger=files_per_batch).writeStream
          .option("checkpointLocation", checkpoint).foreachBatch(handle).trigger(availableNow=True).start())
     q.awaitTermination()
     if not _exists(spark, late_dir):
@@ -63,7 +77,8 @@ def late_rows(spark: SparkSession, landing: str, out: str, checkpoint: str, dela
     return spark.read.parquet(late_dir).drop("batch_id")
 
 
-def latest_month_totals(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
+def latest_month_totals(spark: SparkSession, landing: str, manifest: DataFrame, out: str, checkpoint: str,
+                        files_per_batch: int = 8) -> DataFrame:
     """Per carrier and month totals of the current rows, kept as files stream in.
 
     Current rows are stored partitioned by (year, month); a file's rows replace the
@@ -82,7 +97,12 @@ def latest_month_totals(spark: SparkSession, landing: str, out: str, checkpoint:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        new = key(batch.drop("file_id")).withColumn("__batch", F.lit(batch_id))
+        # Inside the batch, a key keeps only the rows of its last-arriving file.
+        ranked = key(batch).join(_file_order(batch, manifest).select("file_id", "__rank"), "file_id")
+        k4 = ["year", "month", "__kc", "__ka"]
+        last = ranked.groupBy(*k4).agg(F.max("__rank").alias("__last"))
+        cond = [ranked[c].eqNullSafe(last[c]) for c in k4] + [ranked["__rank"] == last["__last"]]
+        new = ranked.join(last, cond, "left_semi").drop("file_id", "__rank").withColumn("__batch", F.lit(batch_id))
         months = new.select("year", "month").distinct()
         if _exists(s, current):
             old = _read_months(s, current).join(months, ["year", "month"], "left_semi")
@@ -101,7 +121,7 @@ def latest_month_totals(spark: SparkSession, landing: str, out: str, checkpoint:
         month_totals(touched.drop("__kc", "__ka", "__batch")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(totals)
 
-    q = (parquet_stream(spark, landing, max_files_per_trigger=1).writeStream
+    q = (parquet_stream(spark, landing, max_files_per_trigger=files_per_batch).writeStream
          .option("checkpointLocation", checkpoint).foreachBatch(handle).trigger(availableNow=True).start())
     q.awaitTermination()
     t = spark.read.parquet(totals)
