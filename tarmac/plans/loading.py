@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tarmac import schema
 from tarmac.operators import clean, profile, quality, reconcile
 from tarmac.plans.common import RAW_TABLE, raw_rows, silver_rows, silver_run
-from tarmac.plans.reference_sql import nan_null, silver_sql, ustrip, with_silver
+from tarmac.plans.reference_sql import silver_sql, ustrip, with_silver
 from tarmac.plans.silver import raw_to_silver as clean_to_silver
 from tarmac.session import scratch_dir, stage
 from tarmac.sinks import catalog, jdbc

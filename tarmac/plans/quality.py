@@ -4,7 +4,6 @@ reference lists."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac import schema
 from tarmac.operators import quality

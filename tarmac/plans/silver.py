@@ -95,11 +95,6 @@ class SilverRun:
         return rows
 
 
-def typed_frame(df: DataFrame) -> DataFrame:
-    """Cast rule applied to every column (periods, counts, delays)."""
-    return clean.cast_types(df)
-
-
 def repaired_frame(df: DataFrame) -> DataFrame:
     """Nulls filled, then negatives clamped, in the repair-rule columns."""
     return clean.clamp_negatives(clean.fill_null_measures(df))
