@@ -91,16 +91,19 @@ def drop_empty_columns(df: DataFrame) -> tuple[DataFrame, list[str]]:
     return df.drop(*empty), empty
 
 
-def count_copies(df: DataFrame, copies: str = "copies") -> DataFrame:
+def count_copies(df: DataFrame, copies: str = "copies", nan_is_null: bool = False) -> DataFrame:
     """One row per distinct row, with the number of input rows equal to it.
 
     Rows compare on every column exactly as read: NULLs equal each other, NaN
-    equals NaN, text must match exactly.  Map-side partial aggregation collapses
-    repeated rows before the shuffle, so a row repeated millions of times costs
-    one record per input partition, not a hot reducer.
+    equals NaN, text must match exactly (``nan_is_null`` first turns NaN into
+    NULL, for cleaners that treat NaN as missing).  Map-side partial aggregation
+    collapses repeated rows before the shuffle, so a row repeated millions of
+    times costs one record per input partition, not a hot reducer.
     """
+    if nan_is_null:
+        df = nan_as_null(df)
     cols = [quoted(c) for c in df.columns]
-    return nan_as_null(df).groupBy(*cols).agg(F.count(F.lit(1)).alias(copies))
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(copies))
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:

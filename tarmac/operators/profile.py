@@ -77,8 +77,11 @@ def null_profile(df: DataFrame, k: int | None = 10) -> DataFrame:
 
 
 def duplicate_summary(df: DataFrame) -> DataFrame:
-    """Distinct rows against surplus copies: three equal rows are 1 unique and 2 duplicates."""
-    groups = nan_as_null(df).groupBy(*[quoted(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
+    """Distinct rows against surplus copies: three equal rows are 1 unique and 2 duplicates.
+
+    Rows compare as read: NULLs equal each other and NaN equals NaN.
+    """
+    groups = df.groupBy(*[quoted(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
     return groups.agg(
         F.count(F.lit(1)).alias("unique_rows"),
         F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),

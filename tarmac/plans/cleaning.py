@@ -108,12 +108,7 @@ LIMIT 5
 """)
 
 DROP_DUPLICATE_ROWS_SQL = f"""
-SELECT {", ".join(schema.RAW_COLUMNS)}, COUNT(*) AS copies FROM (
-  SELECT year, month, carrier, carrier_name, airport, airport_name,
-  {", ".join(nan_null(c) + " AS " + c for c in schema.RAW_COLUMNS[6:13])}, arr_cancelled,
-  {", ".join(nan_null(c) + " AS " + c for c in schema.RAW_COLUMNS[14:])}
-  FROM delay_stats)
-GROUP BY ALL
+SELECT {", ".join(schema.RAW_COLUMNS)}, COUNT(*) AS copies FROM delay_stats GROUP BY ALL
 """
 
 FLAG_OUTLIERS_SQL = """

@@ -154,8 +154,7 @@ MISSING_PROFILE_SQL = "SELECT column_name, missing, 100.0 * missing / rows AS pc
 
 DUPLICATE_SUMMARY_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS unique_rows, CAST(COALESCE(sum(n - 1), 0) AS BIGINT) AS duplicate_rows
-FROM (SELECT count(*) AS n FROM (SELECT {", ".join(c if c in _TEXT or c in ("year", "month") else nan_null(c) + " AS " + c for c in _RAW)} FROM delay_stats)
-      GROUP BY {", ".join(_RAW)})
+FROM (SELECT count(*) AS n FROM delay_stats GROUP BY {", ".join(_RAW)})
 """
 
 COLUMN_MEAN_SQL = """

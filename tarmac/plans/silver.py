@@ -122,7 +122,7 @@ def raw_to_silver(
     if standardize:
         raw = clean.standardize_headers(raw)
     columns_in = len(raw.columns)
-    deduped = stage(clean.count_copies(raw, copies="__copies"), "silver-dedup")
+    deduped = stage(clean.count_copies(raw, copies="__copies", nan_is_null=True), "silver-dedup")
     data_fields = [f for f in deduped.schema.fields if f.name != "__copies"]
     typed = clean.cast_types(deduped.drop("__copies"))
     measured = clean.repair_columns(typed)

@@ -211,3 +211,11 @@ def test_upsert_in_place_replaces_matching_keys(spark, tmp_path):
     once = sorted(tuple(r) for r in spark.read.parquet(path).collect())
     upsert_in_place(spark, path, complete, key)
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == once
+
+
+def test_copies_compare_nan_as_a_value(spark):
+    nan = float("nan")
+    df = spark.createDataFrame([(1.0, nan), (1.0, nan), (1.0, None)], "a double, b double")
+    got = sorted((r["copies"], r["b"] is None) for r in clean.count_copies(df).collect())
+    assert got == [(1, True), (2, False)]
+    assert sorted(r["copies"] for r in clean.count_copies(df, nan_is_null=True).collect()) == [3]
