@@ -5,8 +5,8 @@ State lives in a folder of its own:
 * ``bronze/batch=<id>/`` holds the raw rows of the files a batch loaded,
 * ``ledger/batch=<id>/`` records which files that batch loaded, written only after
   its bronze rows are complete,
-* ``silver/`` holds the silver table, rebuilt from every recorded batch after each
-  run, so outlier quartiles always cover all loaded rows.
+* ``silver/v-<n>/`` holds the silver table, rebuilt from every recorded batch as a
+  new version after each run, so outlier quartiles always cover all loaded rows.
 
 A batch id is derived from the files it holds, and both writes of a batch
 overwrite their folder, so a run that stops anywhere can simply be started
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import quality
 from tarmac.plans.silver import SilverRun, raw_to_silver
+from tarmac.sinks import versioned
 
 
 @dataclass
@@ -84,16 +85,13 @@ def loaded_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rebuild_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Recompute silver over all loaded rows and replace the stored silver folder."""
+    """Recompute silver over all loaded rows and store it as the next silver version."""
     run: SilverRun = raw_to_silver(loaded_rows(spark, root).drop("file_id"))
-    path = os.path.join(root, "silver")
-    run.silver.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(versioned.write_version(run.silver, os.path.join(root, "silver")))
 
 
 def read_silver(spark: SparkSession, root: str) -> DataFrame | None:
-    path = os.path.join(root, "silver")
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    return versioned.read_current(spark, os.path.join(root, "silver"))
 
 
 def ingest_all(spark: SparkSession, root: str, rows: DataFrame, files: DataFrame,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 
@@ -14,13 +15,15 @@ from tarmac.plans.common import RAW_TABLE, raw_rows, silver_rows, silver_run
 from tarmac.plans.reference_sql import silver_sql, ustrip, with_silver
 from tarmac.plans.silver import raw_to_silver as clean_to_silver
 from tarmac.session import scratch_dir, stage
-from tarmac.sinks import catalog, jdbc
+from tarmac.sinks import catalog, jdbc, versioned
 from tarmac.sources.tables import load_table
 
 SILVER_NAMESPACE = "silver"
 SILVER_TABLE = "silver_airline_on_time"
 STORED_TABLE = "silver_store"
 
+log = logging.getLogger(__name__)
+
 
 def silver_columns(spark: SparkSession, data_dir: str) -> list[str]:
     """The column names raw-to-silver produces, from one aggregate over the raw rows."""
@@ -133,27 +136,32 @@ def silver_upsert_by_key(spark: SparkSession, data_dir: str, target: str | None
     """Merge newly cleaned rows into the stored table by natural key and return the merged table.
 
     Stored rows of matched keys are replaced, new keys inserted, the rest kept.  The
-    merged table is written to ``target`` (by default a new folder under the scratch
-    space) and read back.
+    stored table is taken from ``data_dir`` into ``target`` (by default a new folder
+    under the scratch space, since the input folder is read-only), merged there in
+    place, and read back; the counts of rows replaced, kept and inserted are logged.
     """
-    stored = load_table(spark, data_dir, STORED_TABLE)
+    target = target or os.path.join(scratch_dir(spark), "tarmac", f"silver-store-{uuid.uuid4().hex}")
+    if versioned.current_path(spark, target) is None:
+        versioned.write_version(load_table(spark, data_dir, STORED_TABLE), target)
     new = silver_run(spark, data_dir).silver.drop("flight_date")
-    merged = reconcile.upsert_by_key(stored, new, list(schema.NATURAL_KEY))
-    target = target or os.path.join(scratch_dir(spark), "tarmac", f"silver-merged-{uuid.uuid4().hex}")
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    counts = merge_into_store(spark, target, new, list(schema.NATURAL_KEY)).first()
+    log.info("merge by key: %s", counts.asDict())
+    return versioned.read_current(spark, target)
 
 
-def upsert_in_place(spark: SparkSession, table_path: str, new: DataFrame, key: list[str]) -> DataFrame:
-    """Merge ``new`` into the Parquet table at ``table_path`` and replace it with the result.
+def merge_into_store(spark: SparkSession, root: str, new: DataFrame, key: list[str]) -> DataFrame:
+    """Merge ``new`` into the versioned table at ``root``: the merge becomes its next version.
 
-    The merge is staged first, since Spark cannot overwrite a path it is reading.
-    Returns the counts of rows replaced, kept and inserted.
+    Readers of the store see the merged rows once the new version is complete;
+    earlier versions stay untouched.  Returns the counts of rows replaced, kept
+    and inserted.
     """
-    stored = spark.read.parquet(table_path)
+    stored = versioned.read_current(spark, root)
+    if stored is None:
+        raise ValueError(f"no stored table under {root}")
+    new = stage(new, "merge-new")
     counts = reconcile.upsert_counts(stored, new, key).collect()
-    merged = stage(reconcile.upsert_by_key(stored, new, key), "upsert")
-    merged.write.mode("overwrite").parquet(table_path)
+    versioned.write_version(reconcile.upsert_by_key(stored, new, key), root)
     return spark.createDataFrame(counts)
 
 

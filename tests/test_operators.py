@@ -189,28 +189,29 @@ def test_trim_headers_and_select_by_type(spark):
     assert clean.select_by_type(trimmed, "categorical").columns == ["carrier"]
 
 
-def test_upsert_in_place_replaces_matching_keys(spark, tmp_path):
-    from tarmac.plans.loading import upsert_in_place
+def test_merge_into_store_replaces_matching_keys(spark, tmp_path):
+    from tarmac.plans.loading import merge_into_store as upsert_in_place
+    from tarmac.sinks import versioned
 
     key = ["year", "month", "carrier", "airport"]
     ddl = "year int, month int, carrier string, airport string, arr_flights int"
     stored = spark.createDataFrame([(2020, 1, "AA", "JFK", 1), (2020, 1, "AA", "JFK", 2), (2020, 2, "NAN", "SEA", 3),
                                     (2020, 3, None, "ORD", 4)], ddl)
     path = str(tmp_path / "store")
-    stored.write.parquet(path)
+    versioned.write_version(stored, path)
     new = spark.createDataFrame([(2020, 1, "AA", "JFK", 9), (2020, 3, None, "ORD", 8), (2021, 1, "BB", "LAX", 7)], ddl)
     counts = upsert_in_place(spark, path, new, key).first()
     assert (counts["rows_replaced"], counts["rows_kept"], counts["rows_inserted"]) == (2, 2, 3)
-    merged = sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    merged = sorted(tuple(r) for r in versioned.read_current(spark, path).collect())
     assert merged == sorted([(2020, 2, "NAN", "SEA", 3), (2020, 3, None, "ORD", 4), (2020, 1, "AA", "JFK", 9),
                              (2020, 3, None, "ORD", 8), (2021, 1, "BB", "LAX", 7)], key=str)
     # With every key present, merging the same rows again changes nothing; a row with a
     # NULL key never matches, so it would be inserted once more.
     complete = new.where("carrier IS NOT NULL")
     upsert_in_place(spark, path, complete, key)
-    once = sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    once = sorted(tuple(r) for r in versioned.read_current(spark, path).collect())
     upsert_in_place(spark, path, complete, key)
-    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == once
+    assert sorted(tuple(r) for r in versioned.read_current(spark, path).collect()) == once
 
 
 def test_copies_compare_nan_as_a_value(spark):
