@@ -156,3 +156,47 @@ def yearly_trend(silver: DataFrame, key: str = "carrier") -> DataFrame:
         F.regr_slope("r", x).alias("slope"),
         F.regr_intercept("r", x).alias("intercept"),
         F.regr_r2("r", x).alias("r2"))
+
+
+def monthly_rates(silver: DataFrame, key: str = "carrier") -> DataFrame:
+    """Per key and month with flights: the delay rate and a consecutive month index ``t``."""
+    return (silver.where(F.col(key).isNotNull())
+            .groupBy(key, "year", "month").agg(F.sum("arr_flights").alias("f"), F.sum("arr_del15").alias("d"))
+            .withColumn("rate", rate(F.col("d"), F.col("f")))
+            .where(F.col("rate").isNotNull())
+            .select(key, "year", "month", "rate",
+                    month_index(F.col("year"), F.col("month")).cast("double").alias("t")))
+
+
+def forecast_rates(monthly: DataFrame, horizon: int = 12, key: str = "carrier") -> DataFrame:
+    """Forecast the next ``horizon`` monthly rates per key with a least-squares linear
+    trend and one level per calendar month (seasonal fixed effects), clipped to [0, 1].
+
+    The slope is the pooled within-month slope, sum of the per-month co-moments
+    over sum of the per-month time variances; each calendar month's level is its
+    mean rate at its mean time.  Everything is a grouped aggregate per (key, month)
+    and per key; forecast months come from ``sequence`` per key.  A key without
+    repeated months has no trend (slope 0); a month never seen uses the key's
+    overall mean.
+    """
+    per_month = monthly.groupBy(key, "month").agg(
+        F.avg("t").alias("tm"), F.avg("rate").alias("rm"),
+        F.regr_sxy("rate", "t").alias("sxy"), F.regr_sxx("rate", "t").alias("sxx"))
+    totals = monthly.groupBy(key).agg(
+        F.avg("rate").alias("mean_rate"), F.avg("t").alias("mean_t"), F.max("t").alias("last_t"),
+        F.count(F.lit(1)).alias("n_months"))
+    slopes = per_month.groupBy(key).agg(
+        F.coalesce(F.try_divide(F.sum("sxy"), F.sum("sxx")), F.lit(0.0)).alias("slope"))
+    trend = totals.join(slopes, key)
+    ahead = trend.select(key, "slope", "mean_rate", "mean_t", "n_months", "last_t",
+                         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    ahead = ahead.withColumn("t", F.col("last_t") + F.col("step"))
+    ahead = ahead.withColumn("year", F.floor(F.col("t") / 12).cast("bigint")).withColumn(
+        "month", (F.col("t") - F.col("year") * 12 + 1).cast("bigint"))
+    out = ahead.join(per_month.select(key, "month", "tm", "rm"), [key, "month"], "left")
+    trend_value = F.col("mean_rate") + F.col("slope") * (F.col("t") - F.col("mean_t"))
+    level = F.coalesce(F.col("rm") + F.col("slope") * (F.col("t") - F.col("tm")), trend_value)
+    return out.select(key, "year", "month", F.col("step").cast("bigint").alias("step"),
+                      trend_value.alias("trend"), (level - trend_value).alias("seasonal"),
+                      F.least(F.greatest(level, F.lit(0.0)), F.lit(1.0)).alias("forecast_rate"),
+                      F.col("n_months").cast("bigint").alias("n_months"))

@@ -117,38 +117,9 @@ def grouped_outlier_fences(spark: SparkSession, data_dir: str, by: str = "carrie
 
 def delay_rate_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
     """Forecast each carrier's monthly delay rate for the ``horizon`` months after its
-    last reported month: a least-squares trend over its monthly history plus the
-    mean residual of each calendar month (additive seasonality).
-
-    Everything is grouped per carrier: one pass for monthly rates, one aggregate for
-    the trend lines, one for the seasonal offsets; forecast months are generated
-    per carrier with ``sequence``.
-    """
-    monthly = stage(
-        silver_rows(spark, data_dir).where(F.col("carrier").isNotNull())
-        .groupBy("carrier", "year", "month").agg(F.sum("arr_flights").alias("f"), F.sum("arr_del15").alias("d"))
-        .withColumn("rate", analytics.rate(F.col("d"), F.col("f")))
-        .where(F.col("rate").isNotNull())
-        .withColumn("t", analytics.month_index(F.col("year"), F.col("month")).cast("double")),
-        "forecast-monthly")
-    trend = monthly.groupBy("carrier").agg(
-        F.regr_slope("rate", "t").alias("slope"), F.regr_intercept("rate", "t").alias("intercept"),
-        F.avg("rate").alias("mean_rate"), F.max("t").alias("last_t"), F.count(F.lit(1)).alias("n_months"))
-    fitted = F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("mean_rate"))
-    seasonal = (monthly.join(trend, "carrier")
-                .groupBy("carrier", "month").agg(F.avg(F.col("rate") - fitted).alias("seasonal")))
-    ahead = trend.select("carrier", "slope", "intercept", "mean_rate", "n_months",
-                         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"),
-                         "last_t").withColumn("t", F.col("last_t") + F.col("step"))
-    ahead = ahead.withColumn("year", F.floor(F.col("t") / 12).cast("bigint")).withColumn(
-        "month", (F.col("t") - F.col("year") * 12 + 1).cast("bigint"))
-    out = ahead.join(seasonal, ["carrier", "month"], "left")
-    trend_value = F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("mean_rate"))
-    forecast = trend_value + F.coalesce(F.col("seasonal"), F.lit(0.0))
-    return out.select("carrier", "year", "month", F.col("step").cast("bigint").alias("step"),
-                      trend_value.alias("trend"), F.coalesce("seasonal", F.lit(0.0)).alias("seasonal"),
-                      F.least(F.greatest(forecast, F.lit(0.0)), F.lit(1.0)).alias("forecast_rate"),
-                      F.col("n_months").cast("bigint").alias("n_months"))
+    last reported month (least-squares trend with calendar-month levels)."""
+    monthly = stage(analytics.monthly_rates(silver_rows(spark, data_dir)), "forecast-monthly")
+    return analytics.forecast_rates(monthly, horizon)
 
 
 # Reference SQL (DuckDB) stating what the jobs above return.
