@@ -20,10 +20,16 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct (carrier, airport) pairs with arriving flights, per year."""
+    """Estimated distinct (carrier, airport) pairs with arriving flights, per year.
+
+    HyperLogLog++ at 1% relative standard error (2^14 registers per year): a 3%
+    allowance is three standard errors, and small counts are estimated by linear
+    counting, nearly exactly.  Halving the error quadruples the registers and
+    about triples the cost of merging the per-partition sketches.
+    """
     s = silver_rows(spark, data_dir).where(
         F.col("carrier").isNotNull() & F.col("airport").isNotNull() & (F.col("arr_flights") > 0))
-    return sketches.approx_distinct(s, ["year"], ["carrier", "airport"], rsd=0.005).select(
+    return sketches.approx_distinct(s, ["year"], ["carrier", "airport"], rsd=0.01).select(
         "year", F.col("n").alias("n_pairs"))
 
 
