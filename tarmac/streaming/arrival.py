@@ -81,9 +81,10 @@ def latest_month_totals(spark: SparkSession, landing: str, manifest: DataFrame,
                         files_per_batch: int = 8) -> DataFrame:
     """Per carrier and month totals of the current rows, kept as files stream in.
 
-    Current rows are stored partitioned by (year, month); a file's rows replace the
-    stored rows of the natural keys it delivers, and only the months it touches
-    are rewritten (dynamic partition overwrite), then their totals recomputed.
+    Current rows are stored partitioned by year; a file's rows replace the stored
+    rows of the natural keys it delivers, and only the years it touches are
+    rewritten (dynamic partition overwrite), then their totals recomputed.  Rows
+    are spread over writers by (year, month), so a large year is not one task.
     """
     current, totals = os.path.join(out, "current"), os.path.join(out, "totals")
 
@@ -103,9 +104,9 @@ def latest_month_totals(spark: SparkSession, landing: str, manifest: DataFrame,
         last = ranked.groupBy(*k4).agg(F.max("__rank").alias("__last"))
         cond = [ranked[c].eqNullSafe(last[c]) for c in k4] + [ranked["__rank"] == last["__last"]]
         new = ranked.join(last, cond, "left_semi").drop("file_id", "__rank").withColumn("__batch", F.lit(batch_id))
-        months = new.select("year", "month").distinct()
+        years = new.select("year").distinct()
         if _exists(s, current):
-            old = _read_months(s, current).join(months, ["year", "month"], "left_semi")
+            old = _read_months(s, current).join(years, "year", "left_semi")
             nk = new.select("year", "month", "__kc", "__ka").distinct()
             cond = [old[c].eqNullSafe(nk[c]) for c in ("year", "month", "__kc", "__ka")]
             kept = old.join(nk, cond, "left_anti")
@@ -115,11 +116,12 @@ def latest_month_totals(spark: SparkSession, landing: str, manifest: DataFrame,
         staged = os.path.join(out, "staging", f"batch_id={batch_id}")
         merged.write.mode("overwrite").parquet(staged)
         merged = s.read.parquet(staged)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "month").parquet(current))
-        touched = _read_months(s, current).join(months, ["year", "month"], "left_semi")
+        writers = int(s.conf.get("spark.sql.shuffle.partitions"))
+        (merged.repartition(writers, "year", "month").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(current))
+        touched = _read_months(s, current).join(years, "year", "left_semi")
         month_totals(touched.drop("__kc", "__ka", "__batch")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(totals)
+            "partitionOverwriteMode", "dynamic").partitionBy("year").parquet(totals)
 
     q = (parquet_stream(spark, landing, max_files_per_trigger=files_per_batch).writeStream
          .option("checkpointLocation", checkpoint).foreachBatch(handle).trigger(availableNow=True).start())
