@@ -168,24 +168,32 @@ def clamp_negatives(df: DataFrame) -> DataFrame:
     ])
 
 
-def normalize_codes(df: DataFrame, null_as_text: bool = False) -> DataFrame:
-    """Codes stripped of Unicode white space and upper-cased; names stripped, case kept.
+def _map_columns(df: DataFrame, names, fn) -> DataFrame:
+    return df.select(*[fn(quoted(f.name)).alias(f.name) if f.name in names else quoted(f.name)
+                       for f in df.schema.fields])
 
-    NULL stays NULL; ``null_as_text=True`` writes missing codes as 'NAN' and
-    missing names as 'nan', as a text-casting cleaner would.
-    """
-    out = []
-    for f in df.schema.fields:
-        c = quoted(f.name)
-        if f.name in schema.CODE_COLUMNS:
-            v = F.upper(ustrip(c.cast("string")))
-            out.append((F.coalesce(v, F.lit("NAN")) if null_as_text else v).alias(f.name))
-        elif f.name in schema.NAME_COLUMNS:
-            v = ustrip(c.cast("string"))
-            out.append((F.coalesce(v, F.lit("nan")) if null_as_text else v).alias(f.name))
-        else:
-            out.append(c)
-    return df.select(*out)
+
+def upper_codes(df: DataFrame, null_as_text: bool = False) -> DataFrame:
+    """Codes as text, stripped of Unicode white space and upper-cased; NULL stays NULL
+    (``null_as_text=True`` writes 'NAN', as a text-casting cleaner would)."""
+    def fn(c):
+        v = F.upper(ustrip(c.cast("string")))
+        return F.coalesce(v, F.lit("NAN")) if null_as_text else v
+    return _map_columns(df, schema.CODE_COLUMNS, fn)
+
+
+def trim_names(df: DataFrame, null_as_text: bool = False) -> DataFrame:
+    """Names as text, stripped of Unicode white space, case kept; NULL stays NULL
+    (``null_as_text=True`` writes 'nan')."""
+    def fn(c):
+        v = ustrip(c.cast("string"))
+        return F.coalesce(v, F.lit("nan")) if null_as_text else v
+    return _map_columns(df, schema.NAME_COLUMNS, fn)
+
+
+def normalize_codes(df: DataFrame, null_as_text: bool = False) -> DataFrame:
+    """Codes stripped and upper-cased, names stripped: both categorical normalizations."""
+    return trim_names(upper_codes(df, null_as_text), null_as_text)
 
 
 def period_date(year: Column, month: Column, lenient: bool = False) -> Column:

@@ -220,3 +220,12 @@ def test_copies_compare_nan_as_a_value(spark):
     got = sorted((r["copies"], r["b"] is None) for r in clean.count_copies(df).collect())
     assert got == [(1, True), (2, False)]
     assert sorted(r["copies"] for r in clean.count_copies(df, nan_is_null=True).collect()) == [3]
+
+
+def test_codes_and_names_normalized_separately(spark):
+    df = spark.createDataFrame([(" aa ", "  Alpha Air\t", "x"), (None, None, " y ")],
+                               "carrier string, carrier_name string, other string")
+    assert [tuple(r) for r in clean.upper_codes(df).collect()] == [("AA", "  Alpha Air\t", "x"), (None, None, " y ")]
+    assert [tuple(r) for r in clean.trim_names(df).collect()] == [(" aa ", "Alpha Air", "x"), (None, None, " y ")]
+    assert [tuple(r) for r in clean.normalize_codes(df, null_as_text=True).collect()] == [
+        ("AA", "Alpha Air", "x"), ("NAN", "nan", " y ")]
