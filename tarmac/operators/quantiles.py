@@ -54,6 +54,7 @@ def exact_quantiles(
     buckets: int = 4096,
     max_rounds: int = 200,
     stage_input: bool = True,
+    known: tuple[int, float, float] | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``by``.
 
@@ -64,7 +65,9 @@ def exact_quantiles(
 
     With ``stage_input`` the narrow (group, value) table is written once to the
     scratch folder, so the passes below never recompute an expensive input
-    (a deduplicating shuffle, say); turn it off for a plain table scan.
+    (a deduplicating shuffle, say); turn it off for a plain table scan.  Without
+    groups, ``known`` = (count, min, max) of the values, taken from an aggregate
+    the caller runs anyway, saves the first pass.
     """
     by = list(by)
     names = list(names or [f"q{i}" for i in range(len(probs))])
@@ -73,7 +76,7 @@ def exact_quantiles(
     if stage_input:
         data = stage(data, "quantile-values")
     if not by:
-        return _global_quantiles(data, probs, names, max_bracket, buckets, max_rounds)
+        return _global_quantiles(data, probs, names, max_bracket, buckets, max_rounds, known)
     nk = 2 * len(probs)
 
     stats = data.groupBy(*keys).agg(
@@ -210,7 +213,7 @@ def _pick(data: DataFrame, state: DataFrame, keys: list[str], nk: int) -> DataFr
     return cand.groupBy(*keys, *fcols).agg(*hits)
 
 
-def _global_quantiles(data: DataFrame, probs, names, max_bracket, buckets, max_rounds) -> DataFrame:
+def _global_quantiles(data: DataFrame, probs, names, max_bracket, buckets, max_rounds, known=None) -> DataFrame:
     """The ungrouped case: the bracket state is a handful of numbers kept as literals.
 
     Targets that share a bracket (all of them, while the whole input fits in one)
@@ -218,7 +221,10 @@ def _global_quantiles(data: DataFrame, probs, names, max_bracket, buckets, max_r
     """
     spark = data.sparkSession
     v = F.col("__v")
-    st = data.agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("mn"), F.max(v).alias("mx")).first()
+    if known is not None:
+        st = dict(zip(("n", "mn", "mx"), known))
+    else:
+        st = data.agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("mn"), F.max(v).alias("mx")).first()
     n = st["n"]
     out_schema = "n bigint, " + ", ".join(f"`{q}` double" for q in names)
     if n == 0:

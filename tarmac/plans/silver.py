@@ -134,10 +134,16 @@ def raw_to_silver(
     for c in measured:
         t = typed_cols[c]
         repair += [F.count_if(t.isNull()).alias(f"filled:{c}"), F.count_if(t < 0).alias(f"clamped:{c}")]
+    # Range of the repaired outlier column, for the quantile search (saves it a pass).
+    spread = []
+    if outlier_column in typed_cols:
+        t = typed_cols[outlier_column]
+        r = F.when(F.coalesce(t, F.lit(0)) < 0, F.lit(0)).otherwise(F.coalesce(t, F.lit(0))).cast("double")
+        spread = [F.count(r).alias("q:n"), F.min(r).alias("q:min"), F.max(r).alias("q:max")]
     row = deduped.agg(
         F.coalesce(F.sum("__copies"), F.lit(0)).alias("rows_in"),
         F.count(F.lit(1)).alias("rows_out"),
-        *nn, *repair,
+        *nn, *repair, *spread,
     ).first()
     rows_out = row["rows_out"]
     dropped = [f.name for f in data_fields if rows_out > 0 and row[f"nn:{f.name}"] == 0]
@@ -149,7 +155,8 @@ def raw_to_silver(
     fences = None
     if outlier_column in cleaned.columns:
         # The input is a projection of staged rows: cheap to re-read, so not staged again.
-        q = exact_quantiles(cleaned, outlier_column, [0.25, 0.75], ["q1", "q3"], stage_input=False).first()
+        q = exact_quantiles(cleaned, outlier_column, [0.25, 0.75], ["q1", "q3"], stage_input=False,
+                            known=(row["q:n"], row["q:min"], row["q:max"])).first()
         fences = Fences(q["q1"], q["q3"], multiplier)
     silver = finish(cleaned, fences, outlier_column, null_as_text, lenient_dates)
     return SilverRun(
