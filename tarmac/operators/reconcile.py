@@ -49,27 +49,23 @@ def measure_ranges(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     return agg.select(F.explode(F.array(*agg.columns)).alias("e")).select("e.*")
 
 
-def _content(df: DataFrame, key: list[str], measures: list[str]) -> DataFrame:
-    return df.select(*[quoted(k) for k in key], *[quoted(m).cast("double").alias(m) for m in measures]).distinct()
-
-
 def load_changes(old: DataFrame, new: DataFrame, key: list[str], measures: list[str]) -> DataFrame:
     """Per key, whether a new load adds, removes, changes or keeps it, counted per year.
 
-    A key's content is its set of distinct measure tuples.  Distinct (key, tuple)
-    rows of both sides meet in one full outer join; per key, a tuple seen on one
-    side only means a change.
+    A key's content is its set of distinct measure tuples (compared as numbers).
+    Both sides are tagged and unioned, and one aggregate over (key, tuple) tells
+    which side each distinct tuple is on; no join is needed, NULL keys group
+    together, and a repeated tuple costs one record per partition before the
+    shuffle.  Per key, a tuple seen on one side only means a change.
     """
-    o = _content(old, key, measures).withColumn("__old", F.lit(True))
-    n = _content(new, key, measures).withColumn("__new", F.lit(True))
-    cols = key + measures
-    on = [o[c].eqNullSafe(n[c]) for c in cols]
-    j = o.join(n, on, "full_outer").select(
-        *[F.coalesce(o[c], n[c]).alias(c) if c in measures else F.when(o["__old"].isNotNull(), o[c]).otherwise(n[c]).alias(c)
-          for c in cols],
-        F.coalesce(o["__old"], F.lit(False)).alias("in_old"), F.coalesce(n["__new"], F.lit(False)).alias("in_new"))
-    per_key = j.groupBy(*key).agg(
-        F.max(F.col("in_old").cast("int")).alias("has_old"), F.max(F.col("in_new").cast("int")).alias("has_new"),
+    def side(df: DataFrame, is_old: bool) -> DataFrame:
+        return df.select(*[quoted(k) for k in key], *[quoted(m).cast("double").alias(m) for m in measures],
+                         F.lit(is_old).alias("__old"))
+
+    tuples = side(old, True).unionByName(side(new, False)).groupBy(*key, *measures).agg(
+        F.max(F.col("__old").cast("int")).alias("in_old"), F.max((~F.col("__old")).cast("int")).alias("in_new"))
+    per_key = tuples.groupBy(*key).agg(
+        F.max("in_old").alias("has_old"), F.max("in_new").alias("has_new"),
         F.max((F.col("in_old") != F.col("in_new")).cast("int")).alias("differs"))
     status = (F.when(F.col("has_old") == 0, "added").when(F.col("has_new") == 0, "removed")
               .when(F.col("differs") == 1, "changed").otherwise("unchanged"))
