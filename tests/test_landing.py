@@ -93,3 +93,43 @@ def test_files_to_silver_matches_silver_of_scan(spark, brute):
     assert out.columns[-2:] == ["is_outlier_arr_delay", "flight_date"]
     n_unique = len({tuple(sorted((k, v) for k, v in r.items())) for r in b["rows"].values()})
     assert out.count() == n_unique or out.count() <= len(b["rows"])
+
+
+def _lines_frame(spark, files):
+    rows = [(name, i + 1, bytearray(line)) for name, lines in files.items() for i, line in enumerate(lines)]
+    return spark.createDataFrame(rows, "file_name string, line_no bigint, line binary")
+
+
+def test_hand_built_files(spark):
+    from tarmac.plans.landing import read_landing
+    from tarmac.sources import landing as src
+
+    # Made-up landing files: CR line ends, a Latin-1 file with a non-ASCII name, quoting,
+    # missing-value tokens, a blank line, a short and an over-long row.
+    files = {
+        "a.csv": [b"Year, Carrier Name,airport,\r", b'2020,"Alpha, ""A"" Air",JFK,\r', b"\r",
+                  b"2021,NA,LAX\r", b"2022,x,y,z,w\r"],
+        "são.csv": ["year,carrier_name,airport,".encode("latin-1"), "2020,São Air,GRU,".encode("latin-1"),
+                    b"2021,#N/A"],
+    }
+    r = read_landing(_lines_frame(spark, files))
+    enc = {row["file_name"]: row["encoding"] for row in src.file_encodings(_lines_frame(spark, files)).collect()}
+    assert enc == {"a.csv": "UTF-8", "são.csv": "ISO-8859-1"}
+    assert r.columns == ["year", "carrier_name", "airport", "unnamed_3"]
+    rows = {(x["file_name"], x["line_no"]): x for x in src.scan(r.decoded, r.headers, r.width, r.columns).collect()}
+    assert set(rows) == {("a.csv", 2), ("a.csv", 4), ("são.csv", 2), ("são.csv", 3)}
+    assert rows[("a.csv", 2)]["carrier_name"] == 'Alpha, "A" Air' and rows[("a.csv", 2)]["unnamed_3"] is None
+    assert rows[("a.csv", 4)]["carrier_name"] is None
+    assert rows[("são.csv", 2)]["carrier_name"] == "São Air"
+    assert rows[("são.csv", 3)]["carrier_name"] is None and rows[("são.csv", 3)]["airport"] is None
+    bad = {(x["file_name"], x["line_no"]): x["kind"] for x in src.malformed_rows(r.decoded, r.headers).collect()}
+    assert bad == {("a.csv", 4): "short", ("a.csv", 5): "long", ("são.csv", 3): "short"}
+
+
+def test_colliding_headers_fail(spark):
+    from tarmac.sources import landing as src
+
+    files = {"c.csv": [b"A b,a_b,x", b"1,2,3"]}
+    fields, _ = src.headers(src.decoded_lines(_lines_frame(spark, files)))
+    with pytest.raises(Exception):
+        src.checked_headers(fields).collect()
