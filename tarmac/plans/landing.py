@@ -26,8 +26,12 @@ class LandingRead:
 
 
 def read_landing(lines: DataFrame) -> LandingRead:
-    """Decode the lines once (staged) and settle the header names of every file."""
-    decoded = stage(landing.decoded_lines(lines), "landing-decoded")
+    """Settle the header names of every file (staged: they are small and read often).
+
+    The decoded lines stay lazy: re-deriving them is a scan plus a per-file
+    aggregate, cheaper than writing a full copy of the text.
+    """
+    decoded = landing.decoded_lines(lines)
     fields, width = landing.headers(decoded)
     fields = landing.checked_headers(fields)
     fields = stage(fields, "landing-headers")
