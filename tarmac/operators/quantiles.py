@@ -18,8 +18,8 @@ each needed order statistic is found by rank-bracket refinement:
    reads the ranked value off a running sum.
 
 No step holds more than ``max_bracket`` distinct values, or ``buckets`` rows, of
-one group in one task, and the per-group state is a small staged table that is
-joined back by key.
+one group in one task.  Per group, the state is a small staged table joined back
+by key; without groups it is a handful of numbers applied as literals.
 """
 
 from __future__ import annotations
@@ -71,12 +71,12 @@ def exact_quantiles(
     """
     by = list(by)
     names = list(names or [f"q{i}" for i in range(len(probs))])
-    keys = by or [_GROUP]
     data = _values(df, value, by)
     if stage_input:
         data = stage(data, "quantile-values")
     if not by:
         return _global_quantiles(data, probs, names, max_bracket, buckets, max_rounds, known)
+    keys = by
     nk = 2 * len(probs)
 
     stats = data.groupBy(*keys).agg(
@@ -108,9 +108,6 @@ def exact_quantiles(
         raise RuntimeError("quantile brackets did not converge")
 
     picked = _pick(data, state, keys, nk)
-    if not by:
-        base = df.sparkSession.range(1).select(F.lit(0).alias(_GROUP))
-        picked = base.join(picked, on=_GROUP, how="left").withColumn("n", F.coalesce("n", F.lit(0).cast("bigint")))
     out = [*[F.col(k) for k in by], F.col("n")]
     for i, name in enumerate(names):
         lo, hi, f = F.col(f"x{2 * i}"), F.col(f"x{2 * i + 1}"), F.col(f"f{i}")
