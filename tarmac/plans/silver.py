@@ -172,11 +172,15 @@ def clean_rows(raw: DataFrame, standardize: bool = True) -> DataFrame:
     For reports that aggregate silver measures: it deduplicates, types, repairs
     and normalizes exactly as ``raw_to_silver`` does, but needs neither the
     empty-column check nor the quartile passes.  Columns of the raw table that
-    happen to be empty are kept (all NULL) rather than dropped.
+    happen to be empty are kept (all NULL) rather than dropped.  The period check
+    is kept in every plan (a filter on the date), so an invalid or NULL period
+    fails a report just as it fails the silver table, even when the report does
+    not select the date.
     """
     if standardize:
         raw = clean.standardize_headers(raw)
     df = repaired_frame(clean.cast_types(clean.drop_duplicate_rows(raw)))
     df = clean.normalize_codes(df)
-    return clean.derive_period_date(df)
+    df = clean.derive_period_date(df)
+    return df.where(F.col("flight_date").isNotNull())
 

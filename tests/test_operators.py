@@ -229,3 +229,11 @@ def test_codes_and_names_normalized_separately(spark):
     assert [tuple(r) for r in clean.trim_names(df).collect()] == [(" aa ", "Alpha Air", "x"), (None, None, " y ")]
     assert [tuple(r) for r in clean.normalize_codes(df, null_as_text=True).collect()] == [
         ("AA", "Alpha Air", "x"), ("NAN", "nan", " y ")]
+
+
+def test_reports_fail_on_an_invalid_period(spark):
+    from tarmac.plans.silver import clean_rows
+
+    raw = spark.createDataFrame([(2020, 13, "AA", 10.0, 1.0)], "year bigint, month bigint, carrier string, arr_flights double, arr_del15 double")
+    with pytest.raises(Exception):
+        clean_rows(raw).groupBy("carrier").count().collect()
