@@ -50,6 +50,9 @@ def scratch_dir(spark: SparkSession) -> str:
     return path
 
 
+_STAGED: list[str] = []
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under the scratch folder and read it back.
 
@@ -59,5 +62,25 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = os.path.join(scratch_dir(spark), "tarmac", f"{label}-{uuid.uuid4().hex}")
+    _STAGED.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def release_staged(spark: SparkSession) -> int:
+    """Delete the staged folders this process wrote, and nothing else.
+
+    Call it once the results that read them have been consumed (written or
+    collected): DataFrames built on a released folder can no longer run.
+    Returns how many folders were removed.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _STAGED:
+        p = jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            fs.delete(p, True)
+            removed += 1
+    return removed

@@ -237,3 +237,18 @@ def test_reports_fail_on_an_invalid_period(spark):
     raw = spark.createDataFrame([(2020, 13, "AA", 10.0, 1.0)], "year bigint, month bigint, carrier string, arr_flights double, arr_del15 double")
     with pytest.raises(Exception):
         clean_rows(raw).groupBy("carrier").count().collect()
+
+
+def test_release_staged_removes_only_own_folders(spark, tmp_path):
+    import os
+
+    from tarmac.session import release_staged, stage
+
+    keep = tmp_path / "keep"
+    keep.mkdir()
+    staged = stage(spark.range(5).toDF("x"), "release-test")
+    assert staged.count() == 5
+    path = staged.inputFiles()[0].replace("file:", "").rsplit("/", 1)[0]
+    assert os.path.isdir(path)
+    assert release_staged(spark) >= 1
+    assert not os.path.exists(path) and keep.exists()
