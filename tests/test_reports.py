@@ -39,3 +39,19 @@ def test_raw_profile_report_sections_equal_the_single_jobs(spark):
     top = report.where("section = 'top_correlations' AND metric = 'corr'").count()
     assert top == profiling.top_correlations(spark, d).count()
     assert report.where(F.col("value").isNull()).count() == 0
+
+
+def test_forecast_beats_carrier_mean_on_held_out_months(spark):
+    from tarmac.plans.common import silver_rows
+
+    monthly = analytics.monthly_rates(silver_rows(spark, data_dir("sf0.01")))
+    last = monthly.groupBy("carrier").agg(F.max("t").alias("lt"))
+    j = monthly.join(last, "carrier")
+    train = j.where(F.col("t") <= F.col("lt") - 12).drop("lt")
+    held = j.where(F.col("t") > F.col("lt") - 12).drop("lt")
+    forecast = analytics.forecast_rates(train, 12).select("carrier", "year", "month", "forecast_rate")
+    mean = train.groupBy("carrier").agg(F.avg("rate").alias("mean"))
+    scored = held.join(forecast, ["carrier", "year", "month"]).join(mean, "carrier").agg(
+        F.avg(F.abs(F.col("rate") - F.col("forecast_rate"))).alias("model"),
+        F.avg(F.abs(F.col("rate") - F.col("mean"))).alias("baseline"), F.count(F.lit(1)).alias("n")).first()
+    assert scored["n"] > 0 and scored["model"] < scored["baseline"]
