@@ -200,3 +200,15 @@ def forecast_rates(monthly: DataFrame, horizon: int = 12, key: str = "carrier")
                       trend_value.alias("trend"), (level - trend_value).alias("seasonal"),
                       F.least(F.greatest(level, F.lit(0.0)), F.lit(1.0)).alias("forecast_rate"),
                       F.col("n_months").cast("bigint").alias("n_months"))
+
+
+def disruption_rates(silver: DataFrame, keys: list[str]) -> DataFrame:
+    """Cancelled and diverted flights per group, as counts and as shares of the
+    scheduled arrivals (arriving flights, which include both), NULL without flights."""
+    g = silver.groupBy(*keys).agg(
+        F.sum("arr_flights").cast("bigint").alias("flights"),
+        F.sum("arr_cancelled").cast("bigint").alias("cancelled"),
+        F.sum("arr_diverted").cast("bigint").alias("diverted"))
+    return g.select(*keys, "flights", "cancelled", "diverted",
+                    rate(F.col("cancelled"), F.col("flights")).alias("cancel_rate"),
+                    rate(F.col("diverted"), F.col("flights")).alias("divert_rate"))

@@ -24,6 +24,11 @@ def airport_month_delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.delay_rate_by(silver_rows(spark, data_dir), ["airport", "year", "month"])
 
 
+def cancellation_rate_by_carrier_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier and year: cancelled and diverted flights and their shares of arrivals."""
+    return analytics.disruption_rates(silver_rows(spark, data_dir), ["carrier", "year"])
+
+
 def cause_share_by_carrier_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per carrier, year and cause: late flights, minutes and share of the minutes."""
     return analytics.cause_shares(silver_rows(spark, data_dir), ["carrier", "year"])
@@ -224,3 +229,11 @@ SELECT year, rank, airport, delay_minutes, flights FROM (
          row_number() OVER (PARTITION BY year ORDER BY sum(arr_delay) DESC, airport NULLS LAST) AS rank
   FROM silver GROUP BY year, airport) WHERE rank <= 10
 """)
+
+CANCELLATION_RATE_BY_CARRIER_YEAR_SQL = with_silver("""
+SELECT carrier, year, CAST(sum(arr_flights) AS BIGINT) AS flights, CAST(sum(arr_cancelled) AS BIGINT) AS cancelled,
+  CAST(sum(arr_diverted) AS BIGINT) AS diverted,
+  CASE WHEN sum(arr_flights) = 0 THEN NULL ELSE sum(arr_cancelled) / sum(arr_flights) END AS cancel_rate,
+  CASE WHEN sum(arr_flights) = 0 THEN NULL ELSE sum(arr_diverted) / sum(arr_flights) END AS divert_rate
+FROM silver GROUP BY carrier, year
+""")

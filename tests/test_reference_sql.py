@@ -28,6 +28,8 @@ CASES = [
     ("airport_month_delay_rate", reports.airport_month_delay_rate, reports.AIRPORT_MONTH_DELAY_RATE_SQL, False),
     ("cause_share_by_carrier_year", reports.cause_share_by_carrier_year, reports.CAUSE_SHARE_BY_CARRIER_YEAR_SQL, False),
     ("seasonality_by_month", reports.seasonality_by_month, reports.SEASONALITY_BY_MONTH_SQL, False),
+    ("cancellation_rate_by_carrier_year", reports.cancellation_rate_by_carrier_year,
+     reports.CANCELLATION_RATE_BY_CARRIER_YEAR_SQL, False),
     ("rolling_12m_delay_rate", reports.rolling_12m_delay_rate, reports.ROLLING_12M_DELAY_RATE_SQL, False),
     ("carrier_rank_by_year", reports.carrier_rank_by_year, reports.CARRIER_RANK_BY_YEAR_SQL, False),
     ("delay_totals_rollup", reports.delay_totals_rollup, reports.DELAY_TOTALS_ROLLUP_SQL, False),
