@@ -42,7 +42,7 @@ def _file_order(batch: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def late_rows(spark: SparkSession, landing: str, manifest: DataFrame, out: str, checkpoint: str,
-              delay_months: int = 3, files_per_batch: int = 8) -> DataFrame:
+              delay_months: int = 3, files_per_batch: int = 16) -> DataFrame:
     """Rows whose event month is before the watermark when their file is processed.
 
     A file's watermark is the latest event date of every file processed before it
@@ -78,7 +78,7 @@ def late_rows(spark: SparkSession, landing: str, manifest: DataFrame, out: str,
 
 
 def latest_month_totals(spark: SparkSession, landing: str, manifest: DataFrame, out: str, checkpoint: str,
-                        files_per_batch: int = 8) -> DataFrame:
+                        files_per_batch: int = 16) -> DataFrame:
     """Per carrier and month totals of the current rows, kept as files stream in.
 
     Current rows are stored partitioned by year; a file's rows replace the stored
