@@ -7,13 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import length_buckets, quality_rules, rule_ensemble
+from tarmac.llm import chat_format, length_buckets, quality_rules, rule_ensemble, url_rules
 from tarmac.llm.frames import held_out
 from tarmac.session import stage
 from tarmac.sources.tables import load_table
 
 GOOD_SCORE = 0.7
 
+SITE_RULES = [
+    url_rules.SiteRule("allow", "com"),
+    url_rules.SiteRule("block", "example.com", "/en/"),
+    url_rules.SiteRule("allow", "www.example.com", "/en/"),
+    url_rules.SiteRule("block", "net", "/es/"),
+    url_rules.SiteRule("block", "net", "/fr/"),
+]
+
 
 def vocabulary_file() -> str:
     """The byte-pair ranks in the folder that ``TOKENIZER_DIR`` names."""
@@ -42,3 +50,37 @@ def length_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     count = length_buckets.token_counter(spark, vocabulary_file())
     counted = load_table(spark, data_dir, "documents").select("doc_id", count(F.col("text")).alias("n_tokens"))
     return length_buckets.pack(stage(counted, "token-counts"), "n_tokens")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by the longest site rule that fits, else by mined token rules.
+
+    The number in a page's path names its document; pages of low-quality documents are unwanted.
+    """
+    pages = load_table(spark, data_dir, "pages").select("page_id", "url")
+    labels = load_table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 0).alias("unwanted"))
+    named = pages.withColumn("doc_id", F.regexp_extract(F.col("url"), r"://[^?#]*/(\d{1,18})\b", 1).try_cast("long"))
+    judged = url_rules.match_rules(pages, url_rules.mine_rules(named.join(labels, "doc_id")))
+    host, path = url_rules.host_and_path(F.col("url"))
+    rule, verdict = url_rules.longest_rule(F.col("host"), F.col("path"), SITE_RULES)
+    mined = F.when(F.col("confidence").isNotNull(), "block").otherwise("allow")
+    parts = judged.select("page_id", host.alias("host"), path.alias("path"), "confidence")
+    return parts.select("page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, mined).alias("verdict"), "confidence")
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Formats each chat record and digests what can be read back from the training text.
+
+    ``records`` has ``conv_id`` and ``record`` (JSON).
+    """
+    chats = chat_format.format_chats(records).select("conv_id", "formatted", "pieces")
+    learned = F.array_join(F.transform(F.filter("pieces", lambda p: p["loss"]), lambda p: chat_format.unescape(p["text"])), "")
+    read = chats.select("conv_id", chat_format.read_turns(F.col("formatted")).alias("turns"), learned.alias("learned"), F.length("formatted").cast("long").alias("formatted_chars"))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
