@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import chat_format, length_buckets, quality_rules, rule_ensemble, url_rules
+from tarmac.llm import chat_format, length_buckets, quality_rules, rule_ensemble, secrets, simhash, url_rules
 from tarmac.llm.frames import held_out
 from tarmac.session import stage
 from tarmac.sources.tables import load_table
@@ -84,3 +84,26 @@ def chat_digests(records: DataFrame) -> DataFrame:
         F.sha2("learned", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts by kind, where they are, and how many look live."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "source", secrets.scan(F.col("text")).alias("spans"))
+    judged = secrets.judge(docs, "spans", "doc_id", "source")
+    named = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of = lambda field, *values: F.filter("spans", lambda s: s[field].isin(*values))
+    return judged.select(
+        "doc_id",
+        *[F.size(of("kind", kind)).cast("long").alias(f"n_{kind}") for kind in secrets.BASE],
+        F.sha2(named(of("kind", *secrets.BASE)), 256).alias("base_sha256"),
+        named(F.col("spans")).alias("spans"),
+        F.size(of("verdict", "live")).cast("long").alias("n_live"),
+        F.size(of("verdict", "copied")).cast("long").alias("n_copied"),
+    )
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and the smallest document id among its near-duplicates."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", simhash.fingerprint(F.col("text")).alias("print"))
+    grouped = simhash.with_component(stage(docs, "fingerprints"), "doc_id")
+    return grouped.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), F.col("component").alias("component_id"))
