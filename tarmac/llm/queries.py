@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import chat_format, length_buckets, quality_rules, rule_ensemble, secrets, simhash, url_rules
+from tarmac.llm import chat_format, class_model, decontaminate, length_buckets, quality_rules, rule_ensemble, secrets, simhash, url_rules
 from tarmac.llm.frames import held_out
 from tarmac.session import stage
 from tarmac.sources.tables import load_table
@@ -107,3 +107,18 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_table(spark, data_dir, "documents").select("doc_id", simhash.fingerprint(F.col("text")).alias("print"))
     grouped = simhash.with_component(stage(docs, "fingerprints"), "doc_id")
     return grouped.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, once per item, with score and overlaps."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontaminate.leaks(docs, load_table(spark, data_dir, "benchmark")).select("doc_id", F.explode("leaks").alias("hit"))
+    return found.select("doc_id", F.col("hit.item").alias("item_id"), "hit.score", F.col("hit.question").alias("question_overlap"), F.col("hit.answer").alias("answer_overlap"))
+
+
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document by word classes and by word shares, learned without the held-out fold."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", held_out(F.col("doc_id"), 7).alias("held_out"), "text")
+    model = class_model.fit(docs.filter(~F.col("held_out")))
+    scored = class_model.score(docs, "text", model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
