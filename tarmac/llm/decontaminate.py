@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -110,7 +111,7 @@ def _sums(passages: np.ndarray, terms: np.ndarray, lists: tuple[np.ndarray, np.n
 def search(text: str, index: Index) -> list[dict]:
     """Verified items in a text, each once, with its best passage (in words)."""
     words = _WORD.findall(text.lower())
-    ids = np.fromiter((index.numbers.get(w, -1) for w in words), np.int64, len(words))
+    ids = np.fromiter(map(index.numbers.get, words, repeat(-1)), np.int64, len(words))
     (known,) = (ids >= 0).nonzero()
     if not len(known):
         return []
@@ -118,7 +119,8 @@ def search(text: str, index: Index) -> list[dict]:
     count = max(1, -(-len(words) // step) - 1)
     first = known // step  # a word lies in the passage that begins in its half, and in the one before
     keys = np.concatenate([np.minimum(first, count - 1) * terms + ids[known], np.maximum(first - 1, 0) * terms + ids[known]])
-    keys = np.unique(keys)
+    keys.sort()
+    keys = keys[np.append(True, keys[1:] != keys[:-1])]
     found: dict[int, dict] = {}
     for low in range(0, count, 512):  # bounds the tables of a very long text
         high = min(low + 512, count)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import chat_format, class_model, decontaminate, length_buckets, quality_rules, rule_ensemble, secrets, simhash, url_rules
+from tarmac.llm import chat_format, class_model, decontaminate, length_buckets, long_repeats, quality_rules, rule_ensemble, secrets, simhash, url_rules
 from tarmac.llm.frames import held_out
 from tarmac.session import stage
 from tarmac.sources.tables import load_table
@@ -122,3 +122,9 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = class_model.fit(docs.filter(~F.col("held_out")))
     scored = class_model.score(docs, "text", model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def long_repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    kept = long_repeats.remove_repeats(load_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
