@@ -95,11 +95,10 @@ def rank_by_rate(silver: DataFrame, key: str = "carrier", within: str = "year")
 
 def top_by_minutes(silver: DataFrame, key: str = "airport", within: str = "year", k: int = 10) -> DataFrame:
     """Per period, the ``k`` keys with the most delay minutes (ties by key)."""
-    g = silver.groupBy(within, key).agg(F.sum("arr_delay").alias("delay_minutes"),
-                                        F.sum("arr_flights").cast("bigint").alias("flights"))
+    g = silver.groupBy(within, key).agg(F.sum("arr_delay").alias("delay_minutes"))
     w = Window.partitionBy(within).orderBy(F.col("delay_minutes").desc(), F.col(key).asc_nulls_last())
     return g.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= k).select(
-        within, "rank", key, "delay_minutes", "flights")
+        within, "rank", key, "delay_minutes")
 
 
 def totals_rollup(silver: DataFrame) -> DataFrame:
@@ -146,16 +145,16 @@ def region_rates(silver: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def yearly_trend(silver: DataFrame, key: str = "carrier") -> DataFrame:
-    """Per key, the least-squares line of its yearly delay rate against the year."""
+    """Per key, the least-squares slope of its yearly delay rate against the year."""
     y = (silver.where(F.col(key).isNotNull()).groupBy(key, "year")
          .agg(F.sum("arr_flights").alias("f"), F.sum("arr_del15").alias("d"))
          .withColumn("r", rate(F.col("d"), F.col("f"))).where(F.col("r").isNotNull()))
     x = F.col("year").cast("double")
     return y.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_years"),
-        F.regr_slope("r", x).alias("slope"),
-        F.regr_intercept("r", x).alias("intercept"),
-        F.regr_r2("r", x).alias("r2"))
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.regr_slope("r", x).alias("slope"))
 
 
 def monthly_rates(silver: DataFrame, key: str = "carrier") -> DataFrame:

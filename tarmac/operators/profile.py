@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -17,7 +17,7 @@ from tarmac.functions import nan_to_null, ustrip
 from tarmac.operators.clean import nan_as_null, quoted
 
 
-def table_profile(df: DataFrame, label: str) -> DataFrame:
+def table_profile(df: DataFrame) -> DataFrame:
     """Row and column counts, and per column its type and non-null count (NaN is missing)."""
     fields = df.schema.fields
     counts = nan_as_null(df).agg(
@@ -26,12 +26,12 @@ def table_profile(df: DataFrame, label: str) -> DataFrame:
     items = [(f.name, (F.lit(f.dataType.simpleString()), F.col(f"c{i}"))) for i, f in enumerate(fields)]
     structs = [
         F.struct(F.lit(i).cast("bigint").alias("position"), F.lit(n).alias("column_name"),
-                 dtype.alias("dtype"), nn.alias("non_null"))
+                 dtype.alias("data_type"), nn.alias("non_null"))
         for i, (n, (dtype, nn)) in enumerate(items)
     ]
     return counts.select("__rows", F.explode(F.array(*structs)).alias("e")).select(
         "e.*", "__rows").select(
-        F.lit(label).alias("stage"), "position", "column_name", "dtype", "non_null",
+        "position", "column_name", "data_type", "non_null",
         F.col("__rows").alias("n_rows"), F.lit(len(fields)).cast("bigint").alias("n_columns"),
     )
 
@@ -59,6 +59,11 @@ def missing_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def ranked(rows: DataFrame, order: list[Column]) -> DataFrame:
+    """Puts ``rank``, the position from 1, before the columns of a short list of rows."""
+    return rows.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"), "*").orderBy("rank")
+
+
 def null_profile(df: DataFrame, k: int | None = 10) -> DataFrame:
     """Columns with the most NULLs (NaN counts, blank text does not), with percent;
     columns with none are left out; ties broken by name."""
@@ -306,11 +311,9 @@ def correlation_pairs(matrix: DataFrame) -> DataFrame:
 
 def top_correlations(pairs: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` pairs with the largest absolute correlation, sign kept; ties by names."""
-    return (
-        pairs.withColumn("abs_corr", F.abs("corr"))
-        .orderBy(F.col("abs_corr").desc(), "col_a", "col_b")
-        .limit(k)
-    )
+    order = [F.col("abs_corr").desc(), F.col("col_a"), F.col("col_b")]
+    top = pairs.withColumn("abs_corr", F.abs("corr")).orderBy(*order).limit(k)
+    return ranked(top, order)
 
 
 def box_summary(df: DataFrame, column: str, multiplier: float = 1.5) -> DataFrame:

@@ -81,7 +81,7 @@ def name_mismatch(silver: DataFrame, carriers: DataFrame) -> DataFrame:
                           "valid_from", "valid_to")
     cond = ((reported["carrier"] == ref["__code"]) & (ref["valid_from"] <= reported["flight_date"])
             & (ref["valid_to"].isNull() | (reported["flight_date"] < ref["valid_to"])))
-    j = reported.join(F.broadcast(ref), cond, "left")
+    j = reported.join(ref, cond, "left")
     return (j.where(F.col("__name").isNull() | (F.col("carrier_name") != F.col("__name")))
             .groupBy("carrier", F.col("carrier_name").alias("reported_name"), F.col("__name").alias("expected_name"))
             .agg(F.sum("n").cast("bigint").alias("n_rows")))

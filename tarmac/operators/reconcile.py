@@ -34,11 +34,10 @@ def column_differences(spark: SparkSession, source_columns: list[str], target_co
     return spark.createDataFrame(out, "column_name string, status string, n_source bigint, n_target bigint")
 
 
-def range_check_columns(df: DataFrame, limit: int = 5) -> list[str]:
-    """The first ``limit`` numeric columns whose names put them under the range check."""
-    cols = [f.name for f in df.schema.fields
+def range_check_columns(df: DataFrame) -> list[str]:
+    """The numeric columns whose names put them under the range check."""
+    return [f.name for f in df.schema.fields
             if isinstance(f.dataType, NumericType) and schema.is_range_check_column(f.name)]
-    return cols[:limit]
 
 
 def measure_ranges(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

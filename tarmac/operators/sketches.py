@@ -50,4 +50,4 @@ def stratified_sample(df: DataFrame, stratum: str, p: float = 0.01, m: int = 100
     drawn = stage(large.unionByName(small), "stratified-sample")
     kept = drawn.groupBy(stratum).agg(F.count(F.lit(1)).alias("__k"))
     out = drawn.join(kept, drawn[stratum].eqNullSafe(kept[stratum]), "inner").drop(kept[stratum])
-    return out.withColumn("weight", F.col("__n").cast("double") / F.col("__k")).drop("__n", "__k", "__r")
+    return out.select(*df.columns, (F.col("__n").cast("double") / F.col("__k")).alias("weight"))

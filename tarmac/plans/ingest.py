@@ -65,10 +65,12 @@ def ingest_run(spark: SparkSession, root: str, rows: DataFrame, files: DataFrame
         pend = pend.limit(max_files)
     batch_files = pend.collect()  # one row per file of this batch: a per-file summary
     orphans = quality.manifest_orphans(rows, files).where(F.col("issue") == "rows_without_manifest")
+    orphans.write.mode("overwrite").parquet(os.path.join(root, "orphans"))
     if not batch_files:
-        return IngestRun([], None, read_silver(spark, root), orphans)
+        return IngestRun([], None, rebuild_silver(spark, root) if uncovered_batches(spark, root) else read_silver(spark, root), orphans)
     ids = [r["file_id"] for r in batch_files]
     batch = hashlib.sha1(",".join(map(str, ids)).encode()).hexdigest()[:16]
+    batch = f"b{batch}"  # else an id such as 12e9012 is read back as a number
     chosen = spark.createDataFrame(batch_files, "file_id bigint, received_at timestamp")
     batch_rows = rows.join(chosen.select("file_id"), "file_id", "left_semi")
     batch_rows.write.mode("overwrite").parquet(os.path.join(root, "bronze", f"batch={batch}"))
@@ -85,9 +87,25 @@ def loaded_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rebuild_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Recompute silver over all loaded rows and store it as the next silver version."""
+    """Recompute silver over all loaded rows and store it as the next silver version.
+
+    The batches it covers are recorded afterwards: a run that stops before that
+    leaves them open, and the next run rebuilds silver even if no file is pending.
+    """
+    covered = recorded_files(spark, root).select("batch").distinct().collect()
     run: SilverRun = raw_to_silver(loaded_rows(spark, root).drop("file_id"))
-    return spark.read.parquet(versioned.write_version(run.silver, os.path.join(root, "silver")))
+    silver = spark.read.parquet(versioned.write_version(run.silver, os.path.join(root, "silver")))
+    spark.createDataFrame(covered, "batch string").write.mode("append").parquet(os.path.join(root, "covered"))
+    return silver
+
+
+def uncovered_batches(spark: SparkSession, root: str) -> bool:
+    """Whether the ledger records batches that no finished silver version covers."""
+    recorded = recorded_files(spark, root).select("batch")
+    if not _exists(spark, os.path.join(root, "covered")):
+        return bool(recorded.head(1))
+    covered = spark.read.parquet(os.path.join(root, "covered"))
+    return bool(recorded.join(covered, "batch", "left_anti").head(1))
 
 
 def read_silver(spark: SparkSession, root: str) -> DataFrame | None:

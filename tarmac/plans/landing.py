@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac import schema
+from tarmac.operators.reconcile import row_counts
 from tarmac.plans.silver import SilverRun, raw_to_silver
 from tarmac.session import stage
 from tarmac.sinks import catalog
@@ -85,28 +87,38 @@ def load_landing(lines: DataFrame, namespace: str = "silver", table: str = LANDI
 
     Over-long rows are set aside (``malformed``), the raw table is typed by the
     inferred column types, cleaned, written over the target table (rows and
-    schema), read back and reconciled; a shortfall fails the load.
+    schema), read back and reconciled; a shortfall fails the load.  Beside the table
+    stand ``<table>_set_aside`` (over-long rows by file and line), ``<table>_audit``
+    and ``<table>_audit_by_column`` (what cleaning changed).
     """
     spark = lines.sparkSession
     r = read_landing(lines)
+    place = location or catalog.default_location(spark, namespace)
     if not r.columns:
-        empty = spark.createDataFrame([], schema.SILVER_DDL)
-        return LandingLoad(empty, None, None, None)
+        stored = catalog.save_table(spark.createDataFrame([], schema.SILVER_DDL), namespace, table, location=place)
+        return LandingLoad(stored.table, None, None, stored.ddl)
     scanned = stage(landing.scan(r.decoded, r.headers, r.width, r.columns), "landing-scan")
     types = {row["column_name"]: row["inferred_type"] for row in landing.infer_types(scanned, r.columns).collect()}
     raw = landing.typed_scan(scanned, types)
     run = raw_to_silver(raw, standardize=False)
-    stored = catalog.save_table(run.silver, namespace, table,
-                                location=location or catalog.default_location(spark, namespace))
-    from tarmac.operators.reconcile import row_counts
-
-    check = row_counts(run.silver, stored.table).first()
+    silver = run.silver.select(*schema.SILVER_COLUMNS)
+    stored = catalog.save_table(silver, namespace, table, location=place)
+    check = row_counts(silver, stored.table).first()
     if not check["matches"]:
         raise RuntimeError(f"stored table holds {check['target_rows']} rows, expected {check['source_rows']}")
-    missing = set(run.silver.columns) ^ set(stored.table.columns)
+    missing = set(schema.SILVER_COLUMNS) ^ set(spark.table(f"{namespace}.{table}").columns)
     if missing:
         raise RuntimeError(f"stored table columns differ: {sorted(missing)}")
-    return LandingLoad(stored.table, run, landing.malformed_rows(r.decoded, r.headers), stored.ddl)
+    malformed = landing.malformed_rows(r.decoded, r.headers)
+    reports = {
+        "set_aside": malformed.where("kind = 'long'"),
+        "audit": spark.createDataFrame(run.summary(), "metric string, value bigint"),
+        "audit_by_column": spark.createDataFrame(run.by_column(), "step string, column_name string, affected bigint"),
+    }
+    for name, report in reports.items():
+        path = os.path.join(place, f"{table}_{name}") if place else None
+        report.write.mode("overwrite").saveAsTable(f"{namespace}.{table}_{name}", path=path)
+    return LandingLoad(stored.table, run, malformed, stored.ddl)
 
 
 def csv_files_to_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,12 +55,17 @@ def reconcile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten cleaned columns with the most NULLs, with percent (blank text is not NULL)."""
-    return profile.null_profile(silver_without_flag(spark, data_dir), 10)
+    top = profile.null_profile(silver_without_flag(spark, data_dir), 10)
+    return profile.ranked(top, [F.col("nulls").desc(), F.col("column_name")])
+
+
+#: The count columns whose ranges are reported.
+RANGE_COLUMNS = ("arr_flights", "carrier_ct", "weather_ct", "nas_ct", "security_ct")
 
 
 def measure_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum and maximum of the range-checked count columns of the cleaned rows."""
-    return reconcile.measure_ranges(silver_without_flag(spark, data_dir))
+    return reconcile.measure_ranges(silver_without_flag(spark, data_dir), list(RANGE_COLUMNS))
 
 
 def validate_load(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -110,12 +115,9 @@ def silver_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store silver in the catalog, read it back, and check the stored table against the source."""
-    silver = silver_run(spark, data_dir).silver
-    source = stage(silver, "validate-source")
-    stored = catalog.save_table(source, SILVER_NAMESPACE, SILVER_TABLE,
-                                location=catalog.default_location(spark, SILVER_NAMESPACE))
-    return validate_load(source, stored.table)
+    """Check the table stored by an earlier load against the newly cleaned rows; nothing is written."""
+    source = stage(silver_run(spark, data_dir).silver, "validate-source")
+    return validate_load(source, load_table(spark, data_dir, STORED_TABLE))
 
 
 def silver_jdbc_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +201,7 @@ MEASURE_RANGES_SQL = with_silver(" UNION ALL ".join(
     for c in ("arr_flights", "carrier_ct", "weather_ct", "nas_ct", "security_ct")))
 
 TOP_NULL_COLUMNS_SQL = with_silver(
-    "SELECT column_name, nulls, 100.0 * nulls / rows AS pct FROM ("
+    "SELECT row_number() OVER (ORDER BY nulls DESC, column_name) AS rank, column_name, nulls, 100.0 * nulls / rows AS pct FROM ("
     + " UNION ALL ".join(f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, count(*) AS rows FROM silver"
                          for c in schema.SILVER_COLUMNS)
     + ") WHERE nulls > 0 ORDER BY nulls DESC, column_name LIMIT 10")

@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from tarmac import schema
 from tarmac.operators import profile
-from tarmac.plans.common import raw_rows, silver_rows, silver_run
+from tarmac.plans.common import RAW_TABLE, raw_rows, silver_rows, silver_run
 from tarmac.plans.reference_sql import nan_null, ustrip, with_silver
 from tarmac.session import stage
+from tarmac.sources.tables import load_table
 
 HIST_COLUMN = "arr_flights"
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shape, and per column type and non-null count, of the raw and the silver table."""
-    raw = profile.table_profile(raw_rows(spark, data_dir), "raw")
-    silver = profile.table_profile(silver_run(spark, data_dir).silver, "silver")
-    return raw.unionByName(silver)
+    """Shape of the delivered table, and per column its type and non-null count."""
+    return profile.table_profile(load_table(spark, data_dir, RAW_TABLE))
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +103,7 @@ def raw_silver_correlation_drift(spark: SparkSession, data_dir: str) -> DataFram
 def raw_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw profile in one long table (section, item, metric, value): missing values,
     duplicates, the box of ``arr_delay``, both ``arr_flights`` histograms, its mean, and
-    the strongest correlations."""
+    the correlation of every pair of numeric columns."""
     raw = raw_rows(spark, data_dir)
 
     def long(df: DataFrame, section: str, item: str, metrics: list[str]) -> DataFrame:
@@ -123,9 +122,8 @@ def raw_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
         long(profile.histogram(raw, HIST_COLUMN, 50, log=True), "histogram_log", "bin",
              ["lo_edge", "hi_edge", "n", "n_excluded"]),
         long(profile.column_mean(raw, HIST_COLUMN), "mean", "column_name", ["n", "mean"]),
-        long(profile.top_correlations(profile.correlation_pairs(profile.correlation_matrix(raw)))
-             .withColumn("pair", F.concat_ws(" ~ ", "col_a", "col_b")), "top_correlations", "pair",
-             ["corr", "abs_corr"]),
+        long(profile.correlation_pairs(profile.correlation_matrix(raw))
+             .withColumn("pair", F.concat_ws(" ~ ", "col_a", "col_b")), "correlations", "pair", ["corr"]),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -222,7 +220,7 @@ SELECT col_a, col_b, CASE WHEN isnan(corr) THEN NULL ELSE corr END AS corr FROM
 
 CORRELATION_MATRIX_SQL = _corr_sql("TRUE")
 CORRELATION_PAIRS_SQL = "SELECT * FROM (" + _corr_sql("pa < pb") + ") WHERE corr IS NOT NULL"
-TOP_CORRELATIONS_SQL = ("SELECT col_a, col_b, corr, abs(corr) AS abs_corr FROM (" + CORRELATION_PAIRS_SQL
+TOP_CORRELATIONS_SQL = ("SELECT row_number() OVER (ORDER BY abs(corr) DESC, col_a, col_b) AS rank, col_a, col_b, corr, abs(corr) AS abs_corr FROM (" + CORRELATION_PAIRS_SQL
                         + ") ORDER BY abs(corr) DESC, col_a, col_b LIMIT 10")
 
 
@@ -232,16 +230,15 @@ def _raw_type(c: str) -> str:
     return "string" if c in _TEXT else "double"
 
 
-def _profile_rows(label: str, cols: list[tuple[str, str]], table: str, nan_cols: set[str]) -> str:
+def _profile_rows(cols: list[tuple[str, str]], table: str, nan_cols: set[str]) -> str:
     return " UNION ALL ".join(
-        f"SELECT '{label}' AS stage, CAST({i} AS BIGINT) AS position, '{c}' AS column_name, '{t}' AS dtype, "
+        f"SELECT CAST({i} AS BIGINT) AS position, '{c}' AS column_name, '{t}' AS data_type, "
         f"count({nan_null(c) if c in nan_cols else c}) AS non_null, count(*) AS n_rows, CAST({len(cols)} AS BIGINT) AS n_columns FROM {table}"
         for i, (c, t) in enumerate(cols))
 
 
-TABLE_PROFILE_SQL = with_silver(
-    _profile_rows("raw", [(c, _raw_type(c)) for c in _RAW], "delay_stats", {c for c in _RAW if _raw_type(c) == "double"})
-    + " UNION ALL " + _profile_rows("silver", list(schema.SILVER_TYPES), "silver", set()))
+TABLE_PROFILE_SQL = _profile_rows(
+    [*((c, _raw_type(c)) for c in _RAW), ("file_id", "bigint")], "delay_stats", {c for c in _RAW if _raw_type(c) == "double"})
 
 
 def _drift_sql() -> str:

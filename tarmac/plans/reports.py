@@ -217,15 +217,15 @@ FROM q
 """).replace(")\n\n, q AS", "), q AS")
 
 YEARLY_TREND_BY_CARRIER_SQL = with_silver("""
-SELECT carrier, count(*) AS n_years, regr_slope(r, year) AS slope, regr_intercept(r, year) AS intercept, regr_r2(r, year) AS r2
+SELECT carrier, count(*) AS n_years, min(year) AS first_year, max(year) AS last_year, regr_slope(r, year) AS slope
 FROM (SELECT carrier, year, sum(arr_del15) / sum(arr_flights) AS r FROM silver WHERE carrier IS NOT NULL
       GROUP BY carrier, year HAVING sum(arr_flights) <> 0)
 GROUP BY carrier
 """)
 
 TOP_AIRPORTS_BY_DELAY_MINUTES_SQL = with_silver("""
-SELECT year, rank, airport, delay_minutes, flights FROM (
-  SELECT year, airport, sum(arr_delay) AS delay_minutes, CAST(sum(arr_flights) AS BIGINT) AS flights,
+SELECT year, rank, airport, delay_minutes FROM (
+  SELECT year, airport, sum(arr_delay) AS delay_minutes,
          row_number() OVER (PARTITION BY year ORDER BY sum(arr_delay) DESC, airport NULLS LAST) AS rank
   FROM silver GROUP BY year, airport) WHERE rank <= 10
 """)

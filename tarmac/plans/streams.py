@@ -38,9 +38,9 @@ _RAW_NAN = ", ".join(
     else f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in schema.RAW_COLUMNS)
 
 STREAM_MONTHLY_COUNTS_SQL = f"""
-SELECT year, month, count(*) AS n_records FROM (SELECT DISTINCT {_RAW_NAN} FROM delay_stats) GROUP BY year, month
+SELECT year, month, count(*) AS total FROM (SELECT DISTINCT {_RAW_NAN} FROM delay_stats) GROUP BY year, month
 """
 
 STREAM_RAW_TO_SILVER_SQL = with_silver(
     "SELECT " + ", ".join(c for c in schema.SILVER_COLUMNS if c not in ("is_outlier_arr_delay", "flight_date"))
-    + ", CAST(NULL AS DOUBLE) AS unnamed_21, flight_date FROM silver")
+    + ", flight_date FROM silver")

@@ -71,12 +71,14 @@ def save_table(df: DataFrame, namespace: str, table: str, partition_by: str | No
     return StoredTable(full, ddl, back)
 
 
-def default_location(spark: SparkSession, namespace: str) -> str:
+def default_location(spark: SparkSession, namespace: str) -> str | None:
     """Where a namespace created by these jobs lives when the caller names no place.
 
-    A fresh folder per session: a session-scoped catalog forgets its tables when
-    the session ends, and a new table must not land on files it did not write.
+    A persistent catalog uses its own warehouse (None).  A catalog in memory forgets its
+    tables when the session ends, but not their files, so each session gets a fresh folder.
     """
+    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") != "in-memory":
+        return None
     base = spark.conf.get("tarmac.warehouse.dir", None)
     if not base:
         base = os.path.join(scratch_dir(spark), "tarmac", f"warehouse-{uuid.uuid4().hex}")

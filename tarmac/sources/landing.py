@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from tarmac.functions import NA_TOKENS, na_to_null, standard_name_col
 
 UTF8, LATIN1 = "UTF-8", "ISO-8859-1"
-_QUOTED = r'"(?:[^"]|"")*"'
+#: A comma and the field behind it; only a field that begins with a quote may hold commas.
+_FIELD = r',(?:"[^"]*(?:""[^"]*)*"[^,]*|[^,]*)'
 # Type literals as the CSV reader infers them.
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -45,9 +46,8 @@ def decoded_lines(lines: DataFrame) -> DataFrame:
 
 
 def field_count(text: Column) -> Column:
-    """Number of comma-separated fields, commas inside double quotes not counting."""
-    unquoted = F.regexp_replace(text, _QUOTED, "")
-    return (F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1).cast("bigint")
+    """Number of comma-separated fields, commas inside double-quoted fields not counting."""
+    return F.regexp_count(F.concat(F.lit(","), text), F.lit(_FIELD)).cast("bigint")
 
 
 def split_fields(text: Column, width: int) -> Column:

@@ -128,7 +128,7 @@ def latest_month_totals(spark: SparkSession, landing: str, manifest: DataFrame,
     q.awaitTermination()
     t = spark.read.parquet(totals)
     return t.select("carrier", F.col("year").cast("bigint").alias("year"), F.col("month").cast("bigint").alias("month"),
-                    "flights", "delayed", "delay_minutes", "n_rows")
+                    "flights", "delayed", "delay_minutes")
 
 
 def month_totals(rows: DataFrame) -> DataFrame:
@@ -137,5 +137,4 @@ def month_totals(rows: DataFrame) -> DataFrame:
     return silver.groupBy("carrier", "year", "month").agg(
         F.sum("arr_flights").cast("bigint").alias("flights"),
         F.sum("arr_del15").cast("bigint").alias("delayed"),
-        F.sum("arr_delay").alias("delay_minutes"),
-        F.count(F.lit(1)).alias("n_rows"))
+        F.sum("arr_delay").alias("delay_minutes"))

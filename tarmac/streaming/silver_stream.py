@@ -29,7 +29,7 @@ def clean_stream(raw: DataFrame) -> DataFrame:
     deduped = clean.nan_as_null(raw).dropDuplicates()
     df = repaired_frame(clean.cast_types(deduped))
     df = clean.normalize_codes(df)
-    return clean.derive_period_date(df)
+    return clean.derive_period_date(df).drop("unnamed_21")
 
 
 def stream_to_silver(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
@@ -45,7 +45,7 @@ def monthly_record_counts(raw: DataFrame) -> DataFrame:
     """Running count of distinct raw records per reporting month."""
     if "file_id" in raw.columns:
         raw = raw.drop("file_id")
-    return clean.nan_as_null(raw).dropDuplicates().groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_records"))
+    return clean.nan_as_null(raw).dropDuplicates().groupBy("year", "month").agg(F.count(F.lit(1)).alias("total"))
 
 
 def stream_monthly_counts(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
@@ -66,5 +66,5 @@ def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
     """The newest count of each month over all update batches written so far."""
     updates = spark.read.parquet(sink)
     latest = updates.groupBy("year", "month").agg(
-        F.max(F.struct("batch_id", "n_records")).getField("n_records").alias("n_records"))
+        F.max(F.struct("batch_id", "total")).getField("total").alias("total"))
     return latest

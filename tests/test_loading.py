@@ -64,11 +64,18 @@ def test_reload_replaces_schema(spark):
     assert back.columns == ["year", "renamed"] and [tuple(r) for r in back.collect()] == [(2021, "c")]
 
 
-def test_validate_load_report_all_ok(spark):
-    report = loading.validate_load_report(spark, data_dir(FOLDER)).collect()
-    assert report and all(r["ok"] for r in report)
-    checks = {r["check"] for r in report}
-    assert checks == {"row_count", "column", "nulls", "range_min", "range_max"}
+def test_validation_passes_an_equal_table_and_reports_damage(spark):
+    source = loading.silver_run(spark, data_dir(FOLDER)).silver.cache()
+    assert all(r["ok"] for r in loading.validate_load(source, source).collect())
+    damaged = source.where("month <> 1").drop("airport_name").withColumn("carrier_ct", source["carrier_ct"] + 1)
+    wrong = {(r["check"], r["item"]) for r in loading.validate_load(source, damaged).collect() if not r["ok"]}
+    assert {("row_count", None), ("column", "airport_name"), ("range_min", "carrier_ct")} <= wrong
+    source.unpersist()
+
+
+def test_validation_leaves_the_stored_table_alone(spark):
+    report = {r["check"]: r for r in loading.validate_load_report(spark, data_dir(FOLDER)).where("check = 'row_count'").collect()}
+    assert report["row_count"]["target_value"] == spark.read.parquet(f"{data_dir(FOLDER)}/silver_store.parquet").count()
 
 
 def test_type_inference_brute_force(spark):
