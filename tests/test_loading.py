@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, data_dir, duck
@@ -39,6 +40,22 @@ def test_ingest_survives_a_stop_between_bronze_and_ledger(spark):
     assert again.loaded_files == []
 
 
+def test_ingest_survives_a_stop_between_ledger_and_silver(spark, monkeypatch):
+    d = data_dir(FOLDER)
+    rows, files = load_table(spark, d, "delay_stats"), load_table(spark, d, "raw_files")
+    root = tempfile.mkdtemp(prefix="ingest-test-")
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(ingest, "rebuild_silver", stop)
+        with pytest.raises(InterruptedError):
+            ingest.ingest_run(spark, root, rows, files)
+    silver = ingest.ingest_all(spark, root, rows, files)  # no file is pending any more
+    assert_same_rows(silver.collect(), _expected_ingest(d), columns=silver.columns)
+
+
 def test_catalog_load_twice_and_year_lookup(spark):
     d = data_dir(FOLDER)
     first = loading.silver_catalog_load(spark, d).collect()
