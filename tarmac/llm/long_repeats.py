@@ -5,8 +5,8 @@ of 200-byte windows that share their smallest 32-byte string, about one byte in
 windows share that string, so no match is lost.  Suffixes are ordered by fingerprints of that
 string and of the run's whole text.  New batches of texts get an array of their own, are scanned
 against each level of existing arrays, and levels of equal size merge, so that an index of n
-batches has about log n levels.  Where a repeat begins or ends inside a run, its windows are
-compared one by one.
+batches has about log n levels.  Where a repeat begins or ends inside a run, the run is compared
+in short stretches, and only the stretch that holds the end window by window.
 """
 
 from __future__ import annotations
@@ -30,6 +30,11 @@ PIECE = 1 << 20
 _PLACE = np.uint64(PIECE * 4 - 1)
 #: A table given as a whole is added in so many batches.
 BATCHES = 3
+#: Windows that are compared together where a repeat begins or ends.
+STRETCH = 16
+
+NAMES = ["text_key", "start", "windows", "lead", "core", "context"]
+SUFFIX = ", ".join(f"{name} long" for name in NAMES)
 
 _random = np.random.default_rng(2024)
 _BYTES = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -71,8 +76,8 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(ahead[:n], behind[width - 1 : width - 1 + n])
 
 
-def _runs(data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, number of windows, core and context prints of each run; ``room``: where a window may start."""
+def _runs(data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start, number of windows, distance to the core, core and context prints of each run; ``room``: where a window may start."""
     prints = _Prints(data)
     n = len(data) - CORE + 1
     cores = prints(slice(0, n), slice(CORE, None))
@@ -80,12 +85,12 @@ def _runs(data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     (starts,) = room[: len(smallest)].nonzero()
     if not len(starts):
         none = np.zeros(0, np.int64)
-        return none, none, none, none
+        return none, none, none, none, none
     at = smallest[starts].astype(np.int64)
     new = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (starts[1:] != starts[:-1] + 1)))
     count = np.diff(np.append(new, len(starts)))
     first = starts[new]
-    return first, count, cores[at[new]].view(np.int64), prints(first, first + count - 1 + LENGTH).view(np.int64)
+    return first, count, at[new] - first, cores[at[new]].view(np.int64), prints(first, first + count - 1 + LENGTH).view(np.int64)
 
 
 def _pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -115,19 +120,26 @@ def _pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def suffixes(texts: DataFrame) -> DataFrame:
-    """One row per run of windows in ``text``: ``text_key``, ``start``, ``windows``, ``core``, ``context``."""
+    """One row per run of windows in ``text``: ``text_key``, ``start``, ``windows``, ``lead`` (bytes from start to core), ``core``, ``context``."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy(zero_copy_only=False)
             for data, room, ends, places in _pieces(batch.column(1)):
-                first, count, core, context = _runs(data, room)
+                first, *others = _runs(data, room)
                 part = np.searchsorted(ends, first, side="right")
                 begin = np.append(0, ends)[part]
-                columns = [keys[places[part, 0]], first - begin + places[part, 1], count, core, context]
-                yield pa.RecordBatch.from_arrays([pa.array(np.asarray(c, dtype=np.int64)) for c in columns], names=["text_key", "start", "windows", "core", "context"])
+                columns = [keys[places[part, 0]], first - begin + places[part, 1], *others]
+                yield pa.RecordBatch.from_arrays([pa.array(np.asarray(c, dtype=np.int64)) for c in columns], names=NAMES)
+
+    return texts.select("text_key", F.col("text").cast("binary")).mapInArrow(found, SUFFIX)
+
 
-    return texts.select("text_key", F.col("text").cast("binary")).mapInArrow(found, "text_key long, start long, windows long, core long, context long")
+def _contexts(counted: DataFrame) -> DataFrame:
+    """``context``, how often it occurs, and whether its core has others, from counts by core and context."""
+    held = stage(counted, "contexts")
+    mixed = held.groupBy("core").agg((F.count("*") > 1).alias("mixed"))
+    return held.join(mixed.filter("mixed"), "core", "left").select("context", "n", F.coalesce("mixed", F.lit(False)).alias("mixed"))
 
 
 @dataclass
@@ -153,36 +165,73 @@ class Levels:
         every = self.levels[0][1]
         for _, level in self.levels[1:]:
             every = every.unionByName(level)
-        held = stage(every.join(cores, "core", "left_semi").groupBy("core", "context").agg(F.sum("n").alias("n")), "repeated-contexts")
-        mixed = held.groupBy("core").agg((F.count("*") > 1).alias("mixed"))
-        return held.join(mixed, "core").select("context", "n", "mixed")
+        return _contexts(every.join(cores, "core", "left_semi").groupBy("core", "context").agg(F.sum("n").alias("n")))
 
 
-def _windows(marked: DataFrame) -> DataFrame:
-    """The print of every window in runs whose ``state`` asks for it; of equal texts one is read."""
+def _prints_of(texts: DataFrame, width: int) -> DataFrame:
+    """Prints of the ``asked`` places of each text, in stretches of up to ``width`` windows.
+
+    A place has its first window, its number of windows, and how far the string that aligns equal
+    windows lies behind the first.  ``core`` is what all windows of a full stretch share, ``context``
+    all that they cover.  A task reads one of equal texts.
+    """
+
+    def stretches(data: np.ndarray, first: np.ndarray, count: np.ndarray, lead: np.ndarray) -> tuple[np.ndarray, ...]:
+        low, high = (lead - count + 1) // width, lead // width
+        number = high - low + 1
+        of = np.repeat(np.arange(len(first)), number)
+        block = (np.arange(len(of)) - np.repeat(np.cumsum(number) - number, number) + low[of]) * width
+        anchor = (first + lead)[of]
+        begin = anchor - np.minimum(lead[of], block + width - 1)
+        last = anchor - np.maximum((lead - count + 1)[of], block)
+        prints = _Prints(data)
+        core = prints(anchor - block, anchor - block + LENGTH - width + 1)
+        return begin, last - begin + 1, anchor - begin, core.view(np.int64), prints(begin, last + LENGTH).view(np.int64)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
-            for key, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
+            for key, text, asked in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+                if key in seen:
+                    continue
+                seen.add(key)
                 data = np.frombuffer(text.as_buffer(), dtype=np.uint8)
-                out = []
-                for run in runs:
-                    begin, count = run["start"], run["windows"]
-                    prints = _Prints(data[begin : begin + count - 1 + LENGTH])(slice(0, count), slice(LENGTH, None))
-                    out.append((np.full(count, key), np.arange(begin, begin + count), np.full(count, run["context"]), np.full(count, run["state"]), prints.view(np.int64)))
-                columns = [np.concatenate(c) for c in zip(*out, strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=["text_key", "start", "context", "state", "print"])
+                first, count, lead = (c.to_numpy(zero_copy_only=False) for c in asked.values.flatten())
+                for part in np.unique(first // PIECE):
+                    mine, offset = first // PIECE == part, int(part) * PIECE
+                    begin, *others = stretches(data[offset : offset + PIECE + 2 * LENGTH], first[mine] - offset, count[mine], lead[mine])
+                    columns = [np.full(len(begin), key), begin + offset, *others]
+                    yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=NAMES)
+
+    return texts.select("text_key", F.col("text").cast("binary"), "asked").mapInArrow(found, SUFFIX)
+
+
+def _sort_out(places: DataFrame, contexts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Places whose windows all occur elsewhere, and places to look at more closely.
+
+    The latter are seen once but share their core with others; one copy of each of those
+    others comes along to be compared with.
+    """
+    marks = stage(places.drop("core").join(contexts.filter("n > 1 or mixed"), "context"), "repeated-places")
+    place = ["text_key", "start", "windows", "lead"]
+    copies = marks.filter("mixed and n > 1").groupBy("context").agg(F.min(F.struct(*place)).alias("one")).select("one.*")
+    return marks.filter("n > 1").select(*place), marks.filter("n = 1").select(*place).unionByName(copies)
+
 
-    asked = marked.withColumn("runs", F.filter("runs", lambda r: r["state"] > 0)).filter(F.size("runs") > 0).dropDuplicates(["text_key"])
-    return asked.select("text_key", F.col("text").cast("binary"), "runs").mapInArrow(found, "text_key long, start long, context long, state long, print long")
+def _merged(begins: pd.Series, counts: pd.Series) -> pd.DataFrame:
+    """Maximal runs of bytes under the windows of each text."""
+    rows = []
+    for begin, count in zip(begins, counts, strict=True):
+        order = np.argsort(begin, kind="stable")
+        begin, end = begin[order], np.maximum.accumulate((begin + count - 1 + LENGTH)[order])
+        new = np.flatnonzero(np.append(True, begin[1:] > end[:-1]))
+        rows.append((begin[new], end[np.append(new[1:], len(end)) - 1]))
+    return pd.DataFrame(rows, columns=["begins", "ends"])
 
 
-def _kept(data: bytes, begins: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]:
-    """What the spans leave of the data, and the number of maximal runs that they cover."""
-    n = len(data) + 1
-    covered = np.cumsum(np.bincount(begins, minlength=n) - np.bincount(ends, minlength=n))[:-1] > 0
-    runs = int(np.count_nonzero(covered[1:] & ~covered[:-1])) + int(covered[:1].any())
-    return np.frombuffer(data, dtype=np.uint8)[~covered].tobytes(), runs
+def _kept(data: bytes, begins: np.ndarray, ends: np.ndarray) -> bytes:
+    """What separate, ordered spans leave of the data."""
+    return b"".join(data[a:b] for a, b in zip([0, *ends], [*begins, len(data)], strict=True))
 
 
 def remove_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
@@ -191,40 +240,30 @@ def remove_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     ``n_spans`` counts the maximal removed runs.  Strings are judged on the whole input, so all
     copies go, the first one too.  A null text is empty.  Texts are matched by 64-bit prints.
     """
-    text = docs.withColumn("text", whole(F.col("text")))
     key = fresh(docs, "text_key")
-    keyed = text.withColumn(key, F.xxhash64("text"))
-    found = stage(suffixes(keyed.filter(F.octet_length("text") >= LENGTH).select(F.col(key).alias("text_key"), "text")), "suffixes")
+    keyed = docs.withColumn("text", whole(F.col("text"))).withColumn(key, F.xxhash64("text"))
+    texts = keyed.filter(F.octet_length("text") >= LENGTH).select(F.col(key).alias("text_key"), "text")
+    found = stage(suffixes(texts), "suffixes")
     levels, cores = Levels(), None
     for batch in range(batches):
         hits = levels.add(found.filter(F.pmod("text_key", F.lit(batches)) == batch))
         cores = hits if cores is None else cores.unionByName(hits)
-    contexts = stage(levels.contexts(stage(cores.distinct(), "repeated-cores")), "contexts")
-    # a context seen once is compared window by window, against one copy of each other context of its core
-    marks = stage(found.select("text_key", "start", "windows", "context").join(contexts.filter("n > 1 or mixed"), "context"), "repeated-runs")
-    chosen = marks.filter("mixed and n > 1").groupBy("context").agg(F.min(F.struct("text_key", "start")).alias("one")).select("one.*", F.lit(2).alias("copy"))
-    state = F.when(F.col("n") == 1, 1).otherwise(F.coalesce("copy", F.lit(0)))
-    run = F.struct("start", "windows", "context", state.alias("state"))
-    by_text = marks.join(chosen, ["text_key", "start"], "left").groupBy("text_key").agg(F.collect_set(run).alias("runs"))
-    run_lists = stage(by_text.withColumnRenamed("text_key", key), "runs-by-text")
-    runs, more = fresh(docs, "runs"), fresh(docs, "starts")
-    marked = stage(keyed.join(run_lists.withColumnRenamed("runs", runs), key, "left"), "marked-texts")
-    windows = stage(_windows(marked.filter(F.col(runs).isNotNull()).select(F.col(key).alias("text_key"), "text", F.col(runs).alias("runs"))), "windows")
-    twice = windows.groupBy("print").agg((F.min("context") != F.max("context")).alias("twice")).filter("twice").select("print")
-    starts = windows.filter("state = 1").join(stage(twice, "repeated-windows"), "print").groupBy(F.col("text_key").alias(key)).agg(F.collect_set("start").alias(more))
-
-    def cut(texts: pd.Series, begins: pd.Series, ends: pd.Series, single: pd.Series) -> pd.DataFrame:
-        rows = []
-        for data, begin, end, alone in zip(texts, begins, ends, single, strict=True):
-            alone = np.asarray(alone, dtype=np.int64)
-            rows.append(_kept(data, np.concatenate([np.asarray(begin, dtype=np.int64), alone]), np.concatenate([np.asarray(end, dtype=np.int64), alone + LENGTH])))
-        return pd.DataFrame(rows, columns=["kept", "spans"])
-
-    left = fresh(docs, "left")
-    whole_runs = F.filter(runs, lambda r: r["state"] != 1)
-    places = [F.transform(whole_runs, lambda r: r["start"]), F.transform(whole_runs, lambda r: r["start"] + r["windows"] - 1 + LENGTH), F.coalesce(more, F.array().cast("array<long>"))]
-    cut_text = F.pandas_udf(cut, "kept binary, spans long")(F.col("text").cast("binary"), *places)
+    repeated, unclear = _sort_out(found, levels.contexts(stage(cores.distinct(), "repeated-cores")))
+    for width in (STRETCH, 1):
+        asked = unclear.groupBy("text_key").agg(F.collect_list(F.struct("start", "windows", "lead")).alias("asked"))
+        places = stage(_prints_of(texts.join(stage(asked, "unclear-places"), "text_key"), width), "stretches")
+        more, unclear = _sort_out(places, _contexts(places.groupBy("core", "context").agg(F.count("*").alias("n"))))
+        repeated = repeated.unionByName(more)
+
+    merged = F.pandas_udf(_merged, "begins array<long>, ends array<long>")
+    by_text = repeated.groupBy(F.col("text_key").alias(key)).agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("counts"))
+    spans = fresh(docs, "spans")
+    removed = stage(by_text.select(key, merged("starts", "counts").alias(spans)), "removed-spans")
+
+    def cut(data: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([t if a is None else _kept(t, a, b) for t, a, b in zip(data, begins, ends, strict=True)], dtype=object)
+
+    kept = F.pandas_udf(cut, "binary")(F.col("text").cast("binary"), F.col(spans)["begins"], F.col(spans)["ends"])
     others = [c for c in docs.columns if c not in ("text", "kept", "n_bytes", "n_spans")]
-    size = F.octet_length("text").cast("long").alias("n_bytes")
-    some = marked.filter(F.col(runs).isNotNull()).join(starts, key, "left").withColumn(left, cut_text).select(*others, F.col(left)["kept"].alias("kept"), size, F.col(left)["spans"].alias("n_spans"))
-    return marked.filter(F.col(runs).isNull()).select(*others, F.col("text").cast("binary").alias("kept"), size, F.lit(0).cast("long").alias("n_spans")).unionByName(some)
+    n_spans = F.coalesce(F.size(F.col(spans)["begins"]), F.lit(0)).cast("long")
+    return keyed.join(removed, key, "left").select(*others, kept.alias("kept"), F.octet_length("text").cast("long").alias("n_bytes"), n_spans.alias("n_spans"))
