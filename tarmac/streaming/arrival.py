@@ -1,12 +1,10 @@
-"""Per-file processing in arrival order: late rows against an event-time watermark,
+"""Delivered files in arrival order: late rows against an event-time watermark,
 and monthly totals where a re-delivered key replaces its earlier values.
 
-The landing folder holds one Parquet file per delivered file, with modification
-times in arrival order; the file stream takes the oldest unprocessed files, a few
-per micro-batch, and inside a micro-batch the files are ordered by the manifest's
-arrival time (ties by file id), so results equal processing one file at a time.
-Each micro-batch writes its outputs under its batch id with overwrite, so a
-batch replayed after a failure rewrites the same folders (exactly-once results).
+The stream reads the table of delivered rows; inside a micro-batch, files are ordered
+by the manifest's arrival time (ties by file id), and rows of files that the manifest
+does not know are left out.  Each micro-batch writes only folders named after its batch
+id, so a batch replayed after a failure rewrites the same folders and nothing else.
 """
 
 from __future__ import annotations
@@ -17,20 +15,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.clean import period_date
-from tarmac.operators.quality import normalized_code
+from tarmac.operators.quality import latest_delivery
 from tarmac.plans.silver import clean_rows
-from tarmac.streaming.sources import parquet_stream
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from tarmac.streaming.sources import parquet_stream, path_status
 
 
 def _previous_max(spark: SparkSession, state: str, batch_id: int):
     """Latest event date over all earlier micro-batches, or None."""
-    if not _exists(spark, state):
+    if path_status(spark, state) is None:
         return None
     return spark.read.parquet(state).where(F.col("batch_id") < batch_id).agg(F.max("max_event")).first()[0]
 
@@ -41,13 +33,14 @@ def _file_order(batch: DataFrame, manifest: DataFrame) -> DataFrame:
     return files.withColumn("__rank", F.row_number().over(Window.orderBy("received_at", "file_id")))
 
 
-def late_rows(spark: SparkSession, landing: str, manifest: DataFrame, out: str, checkpoint: str,
-              delay_months: int = 3, files_per_batch: int = 16) -> DataFrame:
+def late_rows(spark: SparkSession, source: str, manifest: DataFrame, out: str, checkpoint: str,
+              delay_months: int = 3, files_per_batch: int | None = None) -> DataFrame:
     """Rows whose event month is before the watermark when their file is processed.
 
     A file's watermark is the latest event date of every file processed before it
     minus ``delay_months``.  Late rows go to their own output (``out/late``)
     instead of being dropped; per-batch maximum event dates are kept in ``out/state``.
+    ``source`` must offer its files in arrival order, since earlier batches set the watermark.
     """
     state, late_dir = os.path.join(out, "state"), os.path.join(out, "late")
 
@@ -55,7 +48,7 @@ def late_rows(spark: SparkSession, landing: str, manifest: DataFrame, out: str,
         s = batch.sparkSession
         prev = _previous_max(s, state, batch_id)
         ev = period_date(F.col("year"), F.col("month"), lenient=True)
-        rows = batch.withColumn("__ev", ev)
+        rows = batch.join(manifest.select("file_id"), "file_id", "left_semi").withColumn("__ev", ev)
         per_file = rows.groupBy("file_id").agg(F.max("__ev").alias("__max")).join(
             _file_order(batch, manifest), "file_id")
         before = Window.orderBy("__rank").rowsBetween(Window.unboundedPreceding, -1)
@@ -69,66 +62,42 @@ def late_rows(spark: SparkSession, landing: str, manifest: DataFrame, out: str,
         rows.agg(F.max("__ev").alias("max_event")).select(F.lit(batch_id).alias("batch_id"), "max_event").write.mode(
             "overwrite").parquet(os.path.join(state, f"b={batch_id}"))
 
-    q = (parquet_stream(spark, landing, max_files_per_trigger=files_per_batch).writeStream
+    q = (parquet_stream(spark, source, max_files_per_trigger=files_per_batch).writeStream
          .option("checkpointLocation", checkpoint).foreachBatch(handle).trigger(availableNow=True).start())
     q.awaitTermination()
-    if not _exists(spark, late_dir):
+    if path_status(spark, late_dir) is None:
         return spark.createDataFrame([], "file_id bigint, year bigint, month bigint, carrier string, airport string, watermark date")
     return spark.read.parquet(late_dir).drop("batch_id")
 
 
-def latest_month_totals(spark: SparkSession, landing: str, manifest: DataFrame, out: str, checkpoint: str,
-                        files_per_batch: int = 16) -> DataFrame:
+def latest_month_totals(spark: SparkSession, source: str, manifest: DataFrame, out: str, checkpoint: str,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Per carrier and month totals of the current rows, kept as files stream in.
 
-    Current rows are stored partitioned by year; a file's rows replace the stored
-    rows of the natural keys it delivers, and only the years it touches are
-    rewritten (dynamic partition overwrite), then their totals recomputed.  Rows
-    are spread over writers by (year, month), so a large year is not one task.
+    Each batch appends its rows to ``out/delivered`` and recomputes the months that it
+    touches from the latest delivery of each natural key, whatever order files came in.
+    A month's totals are those of the last batch that touched it.
     """
-    current, totals = os.path.join(out, "current"), os.path.join(out, "totals")
-
-    def _read_months(s: SparkSession, path: str) -> DataFrame:
-        t = s.read.parquet(path)
-        return t.withColumn("year", F.col("year").cast("bigint")).withColumn("month", F.col("month").cast("bigint"))
-
-    def key(df: DataFrame) -> DataFrame:
-        return df.withColumn("__kc", normalized_code(F.col("carrier"))).withColumn(
-            "__ka", normalized_code(F.col("airport")))
+    delivered, totals = os.path.join(out, "delivered"), os.path.join(out, "totals")
+    month = ["year", "month"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        # Inside the batch, a key keeps only the rows of its last-arriving file.
-        ranked = key(batch).join(_file_order(batch, manifest).select("file_id", "__rank"), "file_id")
-        k4 = ["year", "month", "__kc", "__ka"]
-        last = ranked.groupBy(*k4).agg(F.max("__rank").alias("__last"))
-        cond = [ranked[c].eqNullSafe(last[c]) for c in k4] + [ranked["__rank"] == last["__last"]]
-        new = ranked.join(last, cond, "left_semi").drop("file_id", "__rank").withColumn("__batch", F.lit(batch_id))
-        years = new.select("year").distinct()
-        if _exists(s, current):
-            old = _read_months(s, current).join(years, "year", "left_semi")
-            nk = new.select("year", "month", "__kc", "__ka").distinct()
-            cond = [old[c].eqNullSafe(nk[c]) for c in ("year", "month", "__kc", "__ka")]
-            kept = old.join(nk, cond, "left_anti")
-            merged = kept.unionByName(new)
-        else:
-            merged = new
-        staged = os.path.join(out, "staging", f"batch_id={batch_id}")
-        merged.write.mode("overwrite").parquet(staged)
-        merged = s.read.parquet(staged)
-        writers = int(s.conf.get("spark.sql.shuffle.partitions"))
-        (merged.repartition(writers, "year", "month").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(current))
-        touched = _read_months(s, current).join(years, "year", "left_semi")
-        month_totals(touched.drop("__kc", "__ka", "__batch")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("year").parquet(totals)
-
-    q = (parquet_stream(spark, landing, max_files_per_trigger=files_per_batch).writeStream
+        mine = os.path.join(delivered, f"batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(mine)
+        touched = s.read.parquet(mine).select(*month).distinct()
+        so_far = s.read.parquet(delivered).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        rows = so_far.join(touched, [so_far[c].eqNullSafe(touched[c]) for c in month], "left_semi")
+        month_totals(latest_delivery(rows, manifest).drop("file_id")).write.mode("overwrite").parquet(
+            os.path.join(totals, f"batch_id={batch_id}"))
+
+    q = (parquet_stream(spark, source, max_files_per_trigger=files_per_batch).writeStream
          .option("checkpointLocation", checkpoint).foreachBatch(handle).trigger(availableNow=True).start())
     q.awaitTermination()
-    t = spark.read.parquet(totals)
-    return t.select("carrier", F.col("year").cast("bigint").alias("year"), F.col("month").cast("bigint").alias("month"),
-                    "flights", "delayed", "delay_minutes")
+    written = spark.read.parquet(totals)
+    last = written.groupBy(*month).agg(F.max("batch_id").alias("last"))
+    newest = [written[c].eqNullSafe(last[c]) for c in month] + [written["batch_id"] == last["last"]]
+    return written.join(last, newest, "left_semi").select("carrier", *month, "flights", "delayed", "delay_minutes")
 
 
 def month_totals(rows: DataFrame) -> DataFrame:

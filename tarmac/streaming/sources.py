@@ -8,6 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def path_status(spark: SparkSession, path: str):
+    """Hadoop's status of a path in any store, or None where nothing is there."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p) if fs.exists(p) else None
+
+
 def parquet_stream(spark: SparkSession, path: str, schema: StructType | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over ``path``: a folder of Parquet files, or a single file.
@@ -19,7 +26,8 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType | None = N
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path) or "://" in path and not path.endswith(".parquet"):
+    status = path_status(spark, path)
+    if status is None or status.isDirectory():
         return reader.parquet(path)
     # A single file: a one-file glob under its folder.
     folder, name = os.path.split(path.rstrip("/"))

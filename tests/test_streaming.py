@@ -5,9 +5,11 @@ import os
 import shutil
 import tempfile
 
-from tests.helpers import assert_same_rows, data_dir
-from tarmac.plans import cleaning
-from tarmac.streaming import silver_stream
+import pytest
+
+from tests.helpers import assert_same_rows, compare_with_sql, data_dir
+from tarmac.plans import cleaning, streams
+from tarmac.streaming import arrival, silver_stream
 
 
 def test_cleaning_stream_restarts_and_drops_repeats(spark):
@@ -43,3 +45,26 @@ def test_results_do_not_depend_on_shuffle_partitions(spark):
         assert_same_rows(results[0], results[1])
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_late_rows(spark, folder):
+    d = data_dir(folder)
+    compare_with_sql(streams.stream_late_rows(spark, d), streams.STREAM_LATE_ROWS_SQL, d)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_latest_month_totals(spark, folder):
+    d = data_dir(folder)
+    compare_with_sql(streams.stream_latest_month_totals(spark, d), streams.STREAM_LATEST_MONTH_TOTALS_SQL, d)
+
+
+def test_month_totals_restart_and_take_files_in_any_order(spark):
+    d, root = data_dir("sf0.001"), tempfile.mkdtemp(prefix="stream-test-")
+    raw, files = (spark.read.parquet(os.path.join(d, f"{name}.parquet")) for name in ("delay_stats", "raw_files"))
+    source, out, checkpoint = (os.path.join(root, x) for x in ("source", "out", "checkpoint"))
+    for part in (1, 0):
+        raw.where(raw["file_id"] % 2 == part).coalesce(1).write.mode("append").parquet(source)
+        arrival.latest_month_totals(spark, source, files, out, checkpoint)
+    restarted = arrival.latest_month_totals(spark, source, files, out, checkpoint)
+    compare_with_sql(restarted, streams.STREAM_LATEST_MONTH_TOTALS_SQL, d)
