@@ -138,18 +138,15 @@ def revision_changes(rows: DataFrame, files: DataFrame) -> DataFrame:
     j = with_manifest(nan_as_null(rows), files, ["received_at"])
     keyed = j.select(*normalized_key(j), "file_id", "received_at", *schema.MEASURE_COLUMNS)
     key = list(schema.NATURAL_KEY)
-    per_file = keyed.groupBy(*key, "file_id", "received_at").agg(F.count(F.lit(1)).alias("__n"))
+    measures = F.struct(*schema.MEASURE_COLUMNS)
+    per_file = keyed.groupBy(*key, "file_id", "received_at").agg(F.min(measures).alias("low"), F.max(measures).alias("high"))
     order = F.struct("received_at", "file_id")
-    files_per_key = per_file.groupBy(*key).agg(
+    per_key = per_file.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n_files"),
         F.min(order).getField("file_id").alias("first_file_id"),
-        F.max(order).getField("file_id").alias("last_file_id"))
-    tuples = keyed.select(*key, *schema.MEASURE_COLUMNS).distinct().groupBy(*key).agg(
-        F.count(F.lit(1)).alias("n_tuples"))
-    cond = [files_per_key[k].eqNullSafe(tuples[k]) for k in key]
-    out = files_per_key.where(F.col("n_files") >= 2).join(tuples, cond, "inner")
-    return out.select(*[files_per_key[k] for k in key], "n_files", "first_file_id", "last_file_id",
-                      (F.col("n_tuples") > 1).alias("changed"))
+        F.max(order).getField("file_id").alias("last_file_id"),
+        (~F.min("low").eqNullSafe(F.max("high"))).alias("changed"))
+    return per_key.where(F.col("n_files") >= 2)
 
 
 def latest_delivery(rows: DataFrame, files: DataFrame) -> DataFrame:
