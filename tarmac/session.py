@@ -49,18 +49,27 @@ def scratch_dir(spark: SparkSession) -> str:
 
 _STAGED: list[str] = []
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under the scratch folder and read it back.
 
     Cuts the lineage at an expensive point (a deduplicating shuffle, say) so that
     several later passes read the columns they need instead of recomputing it,
-    and so that a lost executor costs a re-read rather than a recompute.
+    and so that a lost executor costs a re-read rather than a recompute.  The written
+    table replaces the shuffle files behind it, so Spark drops those at once instead of
+    keeping them until the session's next garbage collection.
     """
     spark = df.sparkSession
     path = os.path.join(scratch_dir(spark), "tarmac", f"{label}-{uuid.uuid4().hex}")
     _STAGED.append(path)
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(_DROP_SHUFFLES, "false")
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
     return spark.read.parquet(path)
 
 
