@@ -99,9 +99,12 @@ def redact(docs: DataFrame, repository: str, owner: str) -> DataFrame:
 
     def mask(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
         def one(text, begin, end):
-            for a, b in sorted(zip(begin, end, strict=True), reverse=True):
-                text = text[:a] + "[secret]" + text[max(b, a) :] if b > a else text
-            return text
+            parts, done = [], 0
+            for a, b in sorted(zip(begin, end, strict=True)):
+                if a >= done:  # else it overlaps the value before, which several kinds may find
+                    parts += [text[done:a], "[secret]"]
+                done = max(done, b)
+            return "".join([*parts, text[done:]])
 
         return pd.Series([one(*x) for x in zip(texts, starts, ends, strict=True)], dtype=object)
 
