@@ -256,7 +256,8 @@ def remove_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
         repeated = repeated.unionByName(more)
 
     merged = F.pandas_udf(_merged, "begins array<long>, ends array<long>")
-    by_text = repeated.groupBy(F.col("text_key").alias(key)).agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("counts"))
+    once = repeated.select("text_key", "start", "windows").distinct()  # copies of a text have the same places
+    by_text = once.groupBy(F.col("text_key").alias(key)).agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("counts"))
     spans = fresh(docs, "spans")
     removed = stage(by_text.select(key, merged("starts", "counts").alias(spans)), "removed-spans")
 
