@@ -71,7 +71,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(records: DataFrame) -> DataFrame:
     """Formats each chat record and digests what can be read back from the training text.
 
-    ``records`` has ``conv_id`` and ``record`` (JSON).
+    ``records`` has ``conv_id`` and ``record`` (JSON).  ``turns_sha256`` covers each turn's role and
+    text, with a newline after either.
     """
     chats = chat_format.format_chats(records).select("conv_id", "formatted", "pieces")
     learned = F.array_join(F.transform(F.filter("pieces", lambda p: p["loss"]), lambda p: chat_format.unescape(p["text"])), "")
@@ -79,7 +80,7 @@ def chat_digests(records: DataFrame) -> DataFrame:
     return read.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
+        F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(t, F.lit("\n"))), ""), 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"),
         F.sha2("learned", 256).alias("loss_sha256"),
         "formatted_chars",
