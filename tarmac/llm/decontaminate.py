@@ -41,15 +41,13 @@ def _runs(words: list[str]) -> set[str]:
 
 
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
-    """Words before and after the last question mark or ``Answer:``, else the two halves.
+    """Words before and after the last question mark or ``Answer:``.
 
-    A part under five words is not checked alone: the whole item is then the question.
+    Without such a mark, or with a part under five words, the whole item is the question.
     """
     marks = list(_ANSWER.finditer(text))
-    question, answer = (_WORD.findall(part.lower()) for part in (text[: marks[-1].end()], text[marks[-1].end() :])) if marks else ([], [])
-    if not marks:
-        words = _WORD.findall(text.lower())
-        question, answer = words[: len(words) // 2], words[len(words) // 2 :]
+    cut = marks[-1].end() if marks else len(text)
+    question, answer = (_WORD.findall(part.lower()) for part in (text[:cut], text[cut:]))
     return (question, answer) if min(len(question), len(answer)) >= SHINGLE_WORDS else (question + answer, [])
 
 
