@@ -1,8 +1,9 @@
 """URL filters: stated host and path rules, and token combinations mined from labelled pages.
 
 Frequent-pattern growth finds sets of URL tokens that go with unwanted pages.  Rules with
-enough support and confidence are kept, unless a shorter rule says as much, and are indexed
-by their rarest token.  Matching looks up each distinct token set once, not each page.
+enough support and confidence are kept if they hold on other labelled pages too, unless a
+shorter rule says as much, and are indexed by their rarest token.  Matching looks up each
+distinct token set once, not each page.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.frames import fresh, whole
+from tarmac.llm.frames import fresh, held_out, whole
 from tarmac.session import stage
 
 UNWANTED = "label:unwanted"
 #: Share of the labelled pages that a token combination must occur in, and be right for.
 MIN_SUPPORT = 0.002
+#: So many of them at least, since a few pages agree by chance.
+MIN_PAGES = 10
 MIN_CONFIDENCE = 0.6
 
 
@@ -63,13 +66,23 @@ def tokens(url: Column) -> Column:
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules ``antecedent`` (token set), ``confidence`` and ``anchor`` (its rarest token).
 
-    ``labelled`` has ``url`` and ``unwanted`` (boolean; null counts as false).
+    ``labelled`` has ``url`` and ``unwanted`` (boolean; null counts as false).  Rules are mined
+    from three quarters of the URLs and must be as sure as ``min_confidence`` on the others too.
     """
-    known = labelled.select(tokens(F.col("url")).alias("t"), F.coalesce("unwanted", F.lit(False)).alias("unwanted"))
-    baskets = stage(known.select(F.when(F.col("unwanted"), F.array_append("t", UNWANTED)).otherwise(F.col("t")).alias("items")), "url-baskets")
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    found = model.associationRules.filter(F.col("consequent")[0] == UNWANTED).select(F.array_sort("antecedent").alias("antecedent"), "confidence")
-    found = stage(found, "url-rules")
+    known = labelled.select(tokens(F.col("url")).alias("t"), F.coalesce("unwanted", F.lit(False)).alias("unwanted"), held_out(F.col("url"), 4).alias("held_out"))
+    known = stage(known.withColumn("items", F.when(F.col("unwanted"), F.array_append("t", UNWANTED)).otherwise(F.col("t"))), "url-baskets")
+    baskets = known.filter(~F.col("held_out"))
+    pages = max(1, baskets.count())
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, max(min_support, MIN_PAGES / pages)), minConfidence=min_confidence).fit(baskets)
+    enough = F.round(F.col("support") * pages) >= MIN_PAGES
+    mined = stage(model.associationRules.filter((F.col("consequent")[0] == UNWANTED) & enough).select(F.array_sort("antecedent").alias("antecedent"), "confidence"), "url-rules")
+    frequency = baskets.select(F.explode("items").alias("token")).groupBy("token").count()
+    rarest = mined.withColumn("token", F.explode("antecedent")).join(frequency, "token").groupBy("antecedent", "confidence").agg(F.min_by("token", F.struct("count", "token")).alias("anchor"))
+    index = stage(rarest, "url-index")
+    others = known.filter("held_out").groupBy("t").agg(F.count("*").alias("n"), F.count_if("unwanted").alias("right"))
+    hits = others.withColumn("anchor", F.explode("t")).join(index, "anchor").filter(F.size(F.array_except("antecedent", "t")) == 0)
+    confirmed = hits.groupBy("antecedent").agg((F.sum("right") / F.sum("n")).alias("share")).filter(F.col("share") >= min_confidence)
+    found = stage(index.join(confirmed, "antecedent", "left_semi"), "url-confirmed")
     shorter = found.select(F.col("antecedent").alias("part"), F.col("confidence").alias("as_sure"), F.col("antecedent")[0].alias("token"))
     said = (
         found.withColumn("token", F.explode("antecedent"))
@@ -78,10 +91,7 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
         .select("antecedent")
         .distinct()
     )
-    kept = found.join(said, "antecedent", "left_anti")
-    frequency = baskets.select(F.explode("items").alias("token")).groupBy("token").count()
-    rarest = kept.withColumn("token", F.explode("antecedent")).join(frequency, "token").groupBy("antecedent", "confidence").agg(F.min_by("token", F.struct("count", "token")).alias("anchor"))
-    return stage(rarest, "url-index")
+    return stage(found.join(said, "antecedent", "left_anti"), "url-kept")
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
