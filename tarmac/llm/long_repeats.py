@@ -1,12 +1,12 @@
 """Long repeats: every byte inside a 200-byte string that starts at two or more places.
 
-A suffix array of every byte would be many times the input.  The index here holds one entry per run
-of 200-byte windows that share their smallest 32-byte string, about one byte in eighty; equal
+A suffix array of every byte would be many times the input.  The index here holds one entry per
+run of 200-byte windows that share their smallest 32-byte string, about one byte in eighty; equal
 windows share that string, so no match is lost.  Runs are matched by equal fingerprints of that
-string and of the run's whole text, so nothing is sorted as text.  New batches of texts get a table
-of their own, are joined with each level of existing tables, and levels of equal size merge, so
-that an index of n batches has about log n levels.  Where a repeat begins or ends inside a run, the run is compared
-in short stretches, and only the stretch that holds the end window by window.
+string and of the run's whole text.  New batches of texts get a table of their own, are joined
+with each level of existing tables, and levels of equal size merge, so that an index of n batches
+has about log n levels.  Where a repeat begins or ends inside a run, the run is compared in short
+stretches, and only the stretch that holds the end window by window.
 """
 
 from __future__ import annotations
