@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.session import stage
+
 #: White space between words: blank, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -53,3 +55,28 @@ def bounded_labels(labels: DataFrame, key: str, label: str, rows: int) -> DataFr
     """
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).dropna()
     return known.groupBy("key").agg(F.min("label").alias("label")).orderBy(F.xxhash64("key"), "key").limit(rows)
+
+
+def running_total(rows: DataFrame, group: list[str], order: list[str], amount: Column, before: str, total: str) -> DataFrame:
+    """Adds ``before``, the sum of ``amount`` over the rows ahead in the same group, and ``total``, the group's sum.
+
+    Groups may be of any size: rows are dealt out in order, each part adds up its own and a
+    part's start comes from the sums of the parts ahead.  Null group values form one group.
+    ``order`` should tell rows apart; equal ones come in any order.  The rows are stored once.
+    """
+    part, value, offset = fresh(rows, "part"), fresh(rows, "amount"), fresh(rows, "offset")
+    dealt = rows.withColumn(value, amount.cast("long")).repartitionByRange(*group, *order)
+    spread = stage(dealt.withColumn(part, F.spark_partition_id()), "in-order")
+    sums = spread.groupBy(part, *group).agg(F.sum(value).alias(offset))
+    whole_group = Window.partitionBy(*group)
+    ahead = (Window.unboundedPreceding, -1)
+    starts = sums.select(
+        F.col(part).alias("of_part"), *[F.col(g).alias(f"of_{g}") for g in group],
+        F.coalesce(F.sum(offset).over(whole_group.orderBy(part).rowsBetween(*ahead)), F.lit(0)).alias(offset),
+        F.sum(offset).over(whole_group).alias(total),
+    )
+    starts = stage(starts, "part-starts")
+    same = [F.col(part) == F.col("of_part"), *[F.col(g).eqNullSafe(F.col(f"of_{g}")) for g in group]]
+    inside = Window.partitionBy(part, *group).orderBy(*order).rowsBetween(*ahead)
+    joined = spread.join(starts, same)
+    return joined.withColumn(before, F.col(offset) + F.coalesce(F.sum(value).over(inside), F.lit(0))).select(*rows.columns, before, total)

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import chat_format, class_model, decontaminate, length_buckets, long_repeats, quality_rules, rule_ensemble, secrets, simhash, url_rules
-from tarmac.llm.frames import held_out
+from tarmac.llm import chat_format, class_model, decontaminate, length_buckets, long_repeats, manifest, periodic_runs, quality_rules, rule_ensemble, secrets, simhash, source_mix, url_rules
+from tarmac.llm.frames import held_out, running_total, whole, words
 from tarmac.session import stage
 from tarmac.sources.tables import load_table
 
@@ -129,3 +129,35 @@ def long_repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur more than once."""
     kept = long_repeats.remove_repeats(load_table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_mix_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which the sources weigh 1, 2, 3, 1, 2, 3 and so on."""
+    docs = load_table(spark, data_dir, "documents")
+    docs = docs.select("doc_id", "source", F.size(words(whole(F.col("text")))).cast("long").alias("size"))
+    names = load_table(spark, data_dir, "documents").select("source").distinct().withColumn("unnamed", F.col("source").isNull())
+    weights = running_total(names, [], ["unnamed", "source"], F.lit(1), "place", "places").select("source", (F.col("place") % 3 + 1).alias("weight"))
+    mixed = source_mix.mix(docs, weights, "doc_id")
+    taken = mixed.pieces.groupBy("mix_row").agg(F.sum(F.col("end") - F.col("begin")).alias("taken"))
+    return mixed.rows.join(taken, "mix_row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document the number of periodic runs, the longest one, and digests of all runs and of the collapsed text."""
+    found = docs.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("f"))
+    runs = F.col("f.runs")
+    best = F.array_max(F.transform(runs, lambda r: F.struct(r["length"], (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    listed = F.array_join(F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    part = found.select("doc_id", "f", best.alias("best"), listed.alias("listed"))
+    length, period = F.col("best.length"), -F.col("best.shorter")
+    return part.select(
+        "doc_id", F.size("f.runs").cast("long").alias("n_runs"), (-F.col("best.before")).alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"), F.sha2("listed", 256).alias("runs_sha256"), F.sha2("f.collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def manifest_checks(leaves: DataFrame) -> DataFrame:
+    """Builds the manifest of ``leaves`` (doc_id, lang, leaf) and checks each row's digest as ``found`` now."""
+    built = manifest.build(leaves, "lang", "doc_id")
+    folded = built.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.proof(F.col("path")), 256).alias("proof_sha256"), manifest.refold(F.col("found"), F.col("path")).alias("folded_root"))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
