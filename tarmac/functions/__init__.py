@@ -8,6 +8,7 @@ from tarmac.functions.text import (
     na_to_null,
     standard_name,
     standard_name_col,
+    trimmed_name_col,
     ustrip,
 )
 from tarmac.functions.numeric import (

@@ -69,3 +69,9 @@ def standard_name_col(raw: Column) -> Column:
     name = F.regexp_replace(name, "_+", "_")
     return F.regexp_replace(name, "^_+|_+$", "")
 
+
+def trimmed_name_col(raw: Column, position: Column) -> Column:
+    """A header's text without white space around it, for header rows held in a DataFrame;
+    a header without text is named by its position."""
+    name = ustrip(raw)
+    return F.when(name == "", F.concat(F.lit("Unnamed: "), position.cast("string"))).otherwise(name)

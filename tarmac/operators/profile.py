@@ -212,54 +212,52 @@ def numeric_column_names(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 
 
-def _comoment_partials(k: int, centers: list[float]):
-    """Per-partition pairwise sums of centred values, for ``mapInPandas``.
+def co_moments(x):
+    """Sums over the rows of ``x`` in which both columns of a pair have a value (NaN is none).
 
-    For every ordered pair (i, j) over the rows where both values are present:
-    the count, the sum and sum of squares of column i, the cross sum, and the
-    minimum and maximum of column i (an exact zero-variance test).  Four matrix
-    products per Arrow batch; one row per pair per partition comes out.
+    For every ordered pair (i, j): the count, the sum and sum of squares of column i, the
+    cross sum, and the minimum and maximum of column i (an exact zero-variance test).
     """
     import numpy as np
+
+    valid = ~np.isnan(x)
+    m, xs = valid.astype(float), np.where(valid, x, 0.0)
+    both = [valid & valid[:, [j]] for j in range(x.shape[1])]
+    low = np.stack([np.where(b, x, np.inf).min(axis=0, initial=np.inf) for b in both], axis=1)
+    high = np.stack([np.where(b, x, -np.inf).max(axis=0, initial=-np.inf) for b in both], axis=1)
+    return np.stack([m.T @ m, xs.T @ m, (xs * xs).T @ m, xs.T @ xs]), low, high
+
+
+def _comoment_partials(k: int, centers: list[float]):
+    """Per-partition `co_moments` of centred values, for ``mapInPandas``: one row per pair comes out."""
+    import numpy as np
     import pandas as pd
 
     c = np.asarray(centers, dtype=float)
 
     def run(batches):
-        n = np.zeros((k, k)); sa = np.zeros((k, k)); saa = np.zeros((k, k)); sab = np.zeros((k, k))
-        mn = np.full((k, k), np.inf); mx = np.full((k, k), -np.inf)
-        seen = False
+        sums, low, high = np.zeros((4, k, k)), np.full((k, k), np.inf), np.full((k, k), -np.inf)
         for pdf in batches:
-            x = pdf.to_numpy(dtype=float, na_value=np.nan)
-            if x.shape[0] == 0:
-                continue
-            seen = True
-            valid = ~np.isnan(x)
-            m = valid.astype(float)
-            xs = np.where(valid, x - c, 0.0)
-            n += m.T @ m
-            sa += xs.T @ m
-            saa += (xs * xs).T @ m
-            sab += xs.T @ xs
-            for j in range(k):
-                rows = valid[:, j]
-                if rows.any():
-                    sub = x[rows]
-                    ok = valid[rows]
-                    mn[:, j] = np.minimum(mn[:, j], np.where(ok, sub, np.inf).min(axis=0))
-                    mx[:, j] = np.maximum(mx[:, j], np.where(ok, sub, -np.inf).max(axis=0))
-        if not seen:
+            more, lo, hi = co_moments(pdf.to_numpy(dtype=float, na_value=np.nan) - c)
+            sums, low, high = sums + more, np.minimum(low, lo), np.maximum(high, hi)
+        if not sums[0].any():
             return
         ii, jj = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
         yield pd.DataFrame({
-            "i": ii.ravel().astype("int32"), "j": jj.ravel().astype("int32"), "n": n.ravel(),
-            "sa": sa.ravel(), "saa": saa.ravel(), "sab": sab.ravel(),
-            "mn": np.where(np.isinf(mn), np.nan, mn).ravel(), "mx": np.where(np.isinf(mx), np.nan, mx).ravel(),
+            "i": ii.ravel().astype("int32"), "j": jj.ravel().astype("int32"),
+            **{name: part.ravel() for name, part in zip(("n", "sa", "saa", "sab"), sums)},
+            "mn": np.where(np.isinf(low), np.nan, low).ravel(), "mx": np.where(np.isinf(high), np.nan, high).ravel(),
         })
 
     return run
 
 
+def coefficient(n: Column, sa: Column, sb: Column, saa: Column, sbb: Column, sab: Column, varied: Column) -> Column:
+    """Pearson's coefficient from the sums of a pair; NULL with fewer than two rows or a constant column."""
+    va, vb = saa - sa * sa / n, sbb - sb * sb / n
+    return F.when((n >= 2) & varied & (va > 0) & (vb > 0), (sab - sa * sb / n) / F.sqrt(va * vb))
+
+
 def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns, each pair over
     the rows where both values are present (NaN is missing).
@@ -291,12 +289,8 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
     t = sums.select(F.col("j").alias("ti"), F.col("i").alias("tj"), F.col("sa").alias("sb"),
                     F.col("saa").alias("sbb"), F.col("mn").alias("tmn"), F.col("mx").alias("tmx"))
     j = sums.join(t, (sums["i"] == t["ti"]) & (sums["j"] == t["tj"]), "inner")
-    n = F.col("n")
-    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
-    va = F.col("saa") - F.col("sa") * F.col("sa") / n
-    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    defined = (n >= 2) & (F.col("mn") < F.col("mx")) & (F.col("tmn") < F.col("tmx")) & (va > 0) & (vb > 0)
-    corr = F.when(defined, cov / F.sqrt(va * vb))
+    varied = (F.col("mn") < F.col("mx")) & (F.col("tmn") < F.col("tmx"))
+    corr = coefficient(*map(F.col, ("n", "sa", "sb", "saa", "sbb", "sab")), varied)
     grid = spark.range(k * k).select((F.col("id") / k).cast("int").alias("pa"), (F.col("id") % k).cast("int").alias("pb"))
     name_arr = F.array(*[F.lit(c) for c in cols])
     out = grid.join(j.select(F.col("i").alias("pa"), F.col("j").alias("pb"), corr.alias("corr")), ["pa", "pb"], "left")

@@ -6,8 +6,11 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac import schema
+from tarmac.functions import trimmed_name_col
+from tarmac.operators.file_profile import profile_files
 from tarmac.operators.reconcile import row_counts
 from tarmac.plans.silver import SilverRun, raw_to_silver
 from tarmac.session import stage
@@ -73,6 +76,14 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.infer_types(landing.scan(r.decoded, r.headers, r.width, r.columns), r.columns)
 
 
+def csv_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of each landing file as it stands, under its own trimmed headers."""
+    r = read_landing(_lines(spark, data_dir))
+    rows = stage(landing.row_values(r.decoded, r.headers, r.width), "landing-values")
+    columns = r.headers.withColumn("column_name", trimmed_name_col(F.col("raw_name"), F.col("position")))
+    return profile_files(rows, columns, spread=schema.OUTLIER_COLUMN, level="arr_flights")
+
+
 @dataclass
 class LandingLoad:
     table: DataFrame

@@ -123,26 +123,41 @@ def scan(decoded: DataFrame, header_fields: DataFrame, width: int, columns: list
     return d.select("file_name", "line_no", *cols)
 
 
+def row_values(decoded: DataFrame, header_fields: DataFrame, width: int) -> DataFrame:
+    """(file_name, line_no, fields): each data line's values in its own file's column order.
+
+    As in `scan`, over-long lines are left out, missing fields and missing-value tokens are NULL.
+    """
+    d = data_lines(decoded, header_fields).where(F.col("n_fields") <= F.col("expected"))
+    d = d.withColumn("__f", F.slice(split_fields(F.col("text"), width), F.lit(1), F.col("expected").cast("int")))
+    return d.select("file_name", "line_no", F.transform(
+        "__f", lambda v, i: F.when(i < F.col("n_fields"), na_to_null(v))).alias("fields"))
+
+
+def type_counts(v: Column) -> list[Column]:
+    """How many values there are, and how many of them break each candidate type: bigint, double, boolean."""
+    breaks = [v.rlike(INT_PATTERN) & v.try_cast("bigint").isNotNull(),
+              v.rlike(DECIMAL_PATTERN) | v.rlike(INFINITY_PATTERN), v.isin(*BOOLEAN_VALUES)]
+    return [F.count(v), *[F.count_if(v.isNotNull() & ~b) for b in breaks]]
+
+
+def type_of(n: Column, not_int: Column, not_decimal: Column, not_boolean: Column) -> Column:
+    """The type that follows from `type_counts`; without any value it is double."""
+    return (F.when(n == 0, "double").when(not_int == 0, "bigint").when(not_decimal == 0, "double")
+            .when(not_boolean == 0, "boolean").otherwise("string"))
+
+
 def infer_types(scanned: DataFrame, columns: list[str]) -> DataFrame:
     """One type per column over all files: bigint, double, boolean or string.
 
     One aggregate counts, per column, the values that break each candidate type;
     a column without any value is double, and one junk value makes it string.
     """
-    aggs = []
-    for c in columns:
-        v = F.col(f"`{c}`")
-        is_int = v.rlike(INT_PATTERN) & v.try_cast("bigint").isNotNull()
-        is_dec = v.rlike(DECIMAL_PATTERN) | v.rlike(INFINITY_PATTERN)
-        is_bool = v.isin(*BOOLEAN_VALUES)
-        aggs += [F.count(v).alias(f"{c}:n"), F.count_if(v.isNotNull() & ~is_int).alias(f"{c}:i"),
-                 F.count_if(v.isNotNull() & ~is_dec).alias(f"{c}:d"), F.count_if(v.isNotNull() & ~is_bool).alias(f"{c}:b")]
+    aggs = [count.alias(f"{c}:{k}") for c in columns for k, count in zip("nidb", type_counts(F.col(f"`{c}`")))]
     row = scanned.agg(*aggs) if aggs else None
     items = []
     for i, c in enumerate(columns):
-        n, bi, bd, bb = (F.col(f"`{c}:{k}`") for k in "nidb")
-        t = (F.when(n == 0, "double").when(bi == 0, "bigint").when(bd == 0, "double")
-             .when(bb == 0, "boolean").otherwise("string"))
+        t = type_of(*(F.col(f"`{c}:{k}`") for k in "nidb"))
         items.append(F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), t.alias("inferred_type")))
     return row.select(F.explode(F.array(*items)).alias("e")).select("e.column_name", "e.inferred_type")
 
