@@ -211,3 +211,34 @@ def disruption_rates(silver: DataFrame, keys: list[str]) -> DataFrame:
     return g.select(*keys, "flights", "cancelled", "diverted",
                     rate(F.col("cancelled"), F.col("flights")).alias("cancel_rate"),
                     rate(F.col("diverted"), F.col("flights")).alias("divert_rate"))
+
+
+def reporting_gaps(silver: DataFrame, series: list[str]) -> DataFrame:
+    """Runs of months without any row between two months that have one, per ``series``.
+
+    Series with a NULL in their key are left out.  Each series is sorted by its distinct
+    months, which partial aggregation finds before the shuffle.
+    """
+    months = silver.where(F.greatest(*[F.col(c).isNull() for c in series]) == F.lit(False)).select(*series, "flight_date").distinct()
+    after = F.lead("flight_date").over(Window.partitionBy(*series).orderBy("flight_date"))
+    number = lambda d: F.year(d).cast("bigint") * 12 + F.month(d)
+    gaps = months.withColumn("next", after).withColumn("n_months", number(F.col("next")) - number(F.col("flight_date")) - 1)
+    return gaps.where("n_months > 0").select(
+        *series, F.add_months("flight_date", 1).alias("gap_start"), F.add_months("next", -1).alias("gap_end"), "n_months")
+
+
+def rate_vs_expected(silver: DataFrame) -> DataFrame:
+    """Per carrier and year, late flights against those expected from where and when it flew.
+
+    A carrier's flights at an airport in a month are expected to be late as often as all
+    carriers' flights there and then (indirect standardisation).  Airport-months without
+    flights are left out; NULL codes are codes like any other.
+    """
+    cells = silver.groupBy("carrier", "airport", "year", "month").agg(
+        F.sum("arr_flights").alias("flights"), F.sum("arr_del15").alias("delayed"))
+    there = Window.partitionBy("airport", "year", "month")
+    rate = F.sum("delayed").over(there) / F.sum("flights").over(there)
+    cells = cells.withColumn("all_flights", F.sum("flights").over(there)).where("all_flights > 0").withColumn("rate", rate)
+    totals = cells.groupBy("carrier", "year").agg(
+        F.sum("flights").alias("flights"), F.sum("delayed").alias("delayed"), F.sum(F.col("flights") * F.col("rate")).alias("expected"))
+    return totals.withColumn("ratio", F.when(F.col("expected") != 0, F.col("delayed") / F.col("expected")))

@@ -127,6 +127,16 @@ def delay_rate_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -
     return analytics.forecast_rates(monthly, horizon)
 
 
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months missing inside each carrier and airport series."""
+    return analytics.reporting_gaps(silver_rows(spark, data_dir), ["carrier", "airport"])
+
+
+def carrier_rate_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's late flights per year against those usual at the same airports in the same months."""
+    return analytics.rate_vs_expected(silver_rows(spark, data_dir))
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 _SUMS = """CAST(sum(arr_flights) AS BIGINT) AS flights, CAST(sum(arr_del15) AS BIGINT) AS delayed,
 CAST(sum(arr_cancelled) AS BIGINT) AS cancelled, CAST(sum(arr_diverted) AS BIGINT) AS diverted,
@@ -237,3 +247,20 @@ SELECT carrier, year, CAST(sum(arr_flights) AS BIGINT) AS flights, CAST(sum(arr_
   CASE WHEN sum(arr_flights) = 0 THEN NULL ELSE sum(arr_diverted) / sum(arr_flights) END AS divert_rate
 FROM silver GROUP BY carrier, year
 """)
+
+REPORTING_GAPS_SQL = with_silver("""
+SELECT carrier, airport, CAST(flight_date + INTERVAL 1 MONTH AS DATE) AS gap_start,
+  CAST(following - INTERVAL 1 MONTH AS DATE) AS gap_end, date_diff('month', flight_date, following) - 1 AS n_months
+FROM (SELECT *, lead(flight_date) OVER (PARTITION BY carrier, airport ORDER BY flight_date) AS following
+      FROM (SELECT DISTINCT carrier, airport, flight_date FROM silver WHERE carrier IS NOT NULL AND airport IS NOT NULL))
+WHERE date_diff('month', flight_date, following) > 1
+""")
+
+CARRIER_RATE_VS_EXPECTED_SQL = with_silver("""
+, there AS (SELECT airport, year, month, sum(arr_del15) / sum(arr_flights) AS rate FROM silver
+            GROUP BY airport, year, month HAVING sum(arr_flights) > 0)
+SELECT s.carrier, s.year, CAST(sum(arr_flights) AS BIGINT) AS flights, CAST(sum(arr_del15) AS BIGINT) AS delayed,
+  sum(arr_flights * rate) AS expected, sum(arr_del15) / nullif(sum(arr_flights * rate), 0) AS ratio
+FROM silver s JOIN there t ON s.airport IS NOT DISTINCT FROM t.airport AND s.year = t.year AND s.month = t.month
+GROUP BY s.carrier, s.year
+""").replace(")\n\n, there AS", "), there AS")

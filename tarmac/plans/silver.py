@@ -184,3 +184,8 @@ def clean_rows(raw: DataFrame, standardize: bool = True) -> DataFrame:
     df = clean.derive_period_date(df)
     return df.where(F.col("flight_date").isNotNull())
 
+
+def clean_each_row(raw: DataFrame) -> DataFrame:
+    """Rows typed, repaired, normalized and dated, each by itself: repeated rows stay, none is flagged."""
+    df = repaired_frame(clean.cast_types(clean.nan_as_null(raw)))
+    return clean.derive_period_date(clean.normalize_codes(df))

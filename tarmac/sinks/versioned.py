@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,3 +54,23 @@ def write_version(df: DataFrame, root: str) -> str:
     path = os.path.join(root, f"v-{n:08d}")
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def write_tables(tables: dict[str, DataFrame], root: str,
+                 check: Callable[[dict[str, DataFrame]], None] = lambda written: None) -> dict[str, DataFrame]:
+    """Publish several tables together as the next version and return them read back.
+
+    Each table is a folder of the version.  The marker that makes the version count is
+    written last, so readers see either all of the new tables or all of the old ones.
+    ``check`` gets the written tables before that; if it raises, the version never counts.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    existing = versions(spark, root)
+    path = os.path.join(root, f"v-{existing[-1][0] + 1 if existing else 1:08d}")
+    for name, table in tables.items():
+        table.write.mode("errorifexists").parquet(os.path.join(path, name))
+    written = {name: spark.read.parquet(os.path.join(path, name)) for name in tables}
+    check(written)
+    marker, fs = _fs(spark, os.path.join(path, "_SUCCESS"))
+    fs.create(marker, False).close()
+    return written

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.helpers import compare_with_sql, data_dir
-from tarmac.plans import cleaning, loading, profiling, quality, reports, sketches, streams
+from tarmac.plans import cleaning, gold, loading, profiling, quality, reports, sketches, streams
 
 # (name, job, reference SQL, compare in order)
 CASES = [
@@ -66,6 +66,9 @@ CASES = [
     ("top_airports_by_delay_minutes", reports.top_airports_by_delay_minutes, reports.TOP_AIRPORTS_BY_DELAY_MINUTES_SQL, False),
     ("silver_upsert_by_key", loading.silver_upsert_by_key, loading.SILVER_UPSERT_BY_KEY_SQL, False),
     ("reconcile_columns", loading.reconcile_columns, loading.RECONCILE_COLUMNS_SQL, False),
+    ("reporting_gaps", reports.reporting_gaps, reports.REPORTING_GAPS_SQL, False),
+    ("carrier_rate_vs_expected", reports.carrier_rate_vs_expected, reports.CARRIER_RATE_VS_EXPECTED_SQL, False),
+    ("gold_star_schema", gold.gold_star_schema, gold.GOLD_STAR_SCHEMA_SQL, False),
     ("stream_monthly_counts", streams.stream_monthly_counts, streams.STREAM_MONTHLY_COUNTS_SQL, False),
 ]
 

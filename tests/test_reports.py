@@ -36,8 +36,9 @@ def test_raw_profile_report_sections_equal_the_single_jobs(spark):
     box = {r["metric"]: r["value"] for r in report.where("section = 'box_arr_delay'").collect()}
     b = profiling.box_summary(spark, d).first()
     assert all(math.isclose(box[k], float(b[k])) for k in ("q1", "median", "q3", "whisker_lo", "whisker_hi", "n_fliers"))
-    top = report.where("section = 'top_correlations' AND metric = 'corr'").count()
-    assert top == profiling.top_correlations(spark, d).count()
+    pairs = {r["item"]: r["value"] for r in report.where("section = 'correlations' AND metric = 'corr'").collect()}
+    single = {f"{r['col_a']} ~ {r['col_b']}": r["corr"] for r in profiling.correlation_pairs(spark, d).collect()}
+    assert pairs.keys() == single.keys() and all(math.isclose(pairs[k], single[k], abs_tol=1e-12) for k in pairs)
     assert report.where(F.col("value").isNull()).count() == 0
 
 
