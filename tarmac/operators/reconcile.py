@@ -71,22 +71,24 @@ def load_changes(old: DataFrame, new: DataFrame, key: list[str], measures: list[
     return per_key.groupBy("year", status.alias("status")).agg(F.count(F.lit(1)).alias("n_keys"))
 
 
+def _with_hit(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
+    """``stored`` with ``__hit``, true where ``new`` has a row of the same key (NULL equals NULL)."""
+    keys = new.select(*[quoted(k).alias(f"__new_{k}") for k in key]).distinct().withColumn("__hit", F.lit(True))
+    same = [quoted(k).eqNullSafe(F.col(f"__new_{k}")) for k in key]
+    return stored.join(keys, same, "left").select(*[quoted(c) for c in stored.columns], F.coalesce("__hit", F.lit(False)).alias("__hit"))
+
+
 def upsert_by_key(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
     """Stored rows whose key has no new row, plus every new row, in the stored schema.
 
-    Keys compare exactly and a NULL in a key never matches, so stored rows with a
-    NULL key are always kept.  Idempotent: merging the same rows again changes nothing.
+    Keys compare exactly and NULL equals NULL, so merging the same rows again changes nothing.
     """
     new = new.select(*[quoted(f.name).cast(f.dataType).alias(f.name) for f in stored.schema.fields])
-    keys = new.select(*key).where(F.greatest(*[F.col(k).isNull() for k in key]) == F.lit(False)).distinct()
-    kept = stored.join(keys, key, "left_anti").select(*[quoted(c) for c in stored.columns])
-    return kept.unionByName(new)
+    return _with_hit(stored, new, key).where("NOT __hit").drop("__hit").unionByName(new)
 
 
 def upsert_counts(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
     """How many stored rows a merge replaces, how many it keeps, and how many it inserts."""
-    new_keys = new.select(*key).distinct().withColumn("__hit", F.lit(1))
-    side = stored.select(*key).join(new_keys, key, "left").select(
-        F.when(F.col("__hit").isNotNull(), "replaced").otherwise("kept").alias("__what"))
+    side = _with_hit(stored.select(*key), new, key).select(F.when(F.col("__hit"), "replaced").otherwise("kept").alias("__what"))
     tagged = side.unionByName(new.select(F.lit("inserted").alias("__what")))
     return tagged.agg(*[F.count_if(F.col("__what") == w).alias(f"rows_{w}") for w in ("replaced", "kept", "inserted")])

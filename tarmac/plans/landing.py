@@ -87,6 +87,7 @@ def csv_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 @dataclass
 class LandingLoad:
     table: DataFrame
+    read: LandingRead
     run: SilverRun | None
     malformed: DataFrame | None
     ddl: str | None
@@ -107,12 +108,13 @@ def load_landing(lines: DataFrame, namespace: str = "silver", table: str = LANDI
     place = location or catalog.default_location(spark, namespace)
     if not r.columns:
         stored = catalog.save_table(spark.createDataFrame([], schema.SILVER_DDL), namespace, table, location=place)
-        return LandingLoad(stored.table, None, None, stored.ddl)
+        return LandingLoad(stored.table, r, None, None, stored.ddl)
     scanned = stage(landing.scan(r.decoded, r.headers, r.width, r.columns), "landing-scan")
     types = {row["column_name"]: row["inferred_type"] for row in landing.infer_types(scanned, r.columns).collect()}
     raw = landing.typed_scan(scanned, types)
     run = raw_to_silver(raw, standardize=False)
-    silver = run.silver.select(*schema.SILVER_COLUMNS)
+    # a column without any value was dropped; the stored table has it, all NULL
+    silver = run.silver.select(*[F.col(c) if c in run.silver.columns else F.lit(None).cast(t).alias(c) for c, t in schema.SILVER_TYPES])
     stored = catalog.save_table(silver, namespace, table, location=place)
     check = row_counts(silver, stored.table).first()
     if not check["matches"]:
@@ -129,9 +131,29 @@ def load_landing(lines: DataFrame, namespace: str = "silver", table: str = LANDI
     for name, report in reports.items():
         path = os.path.join(place, f"{table}_{name}") if place else None
         report.write.mode("overwrite").saveAsTable(f"{namespace}.{table}_{name}", path=path)
-    return LandingLoad(stored.table, run, malformed, stored.ddl)
+    return LandingLoad(stored.table, r, run, malformed, stored.ddl)
 
 
 def csv_files_to_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole load from the landing files to a stored, checked silver table (read back)."""
     return load_landing(_lines(spark, data_dir)).table
+
+
+def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole load again, and what it read, set aside, dropped, removed, filled and clamped.
+
+    The audit is stored beside the silver table as ``<table>_load_audit`` and read back.
+    """
+    lines = _lines(spark, data_dir)
+    load = load_landing(lines)
+    encodings = landing.file_encodings(lines).agg(F.count(F.lit(1)), F.count_if(F.col("encoding") == landing.LATIN1)).first()
+    wide = F.col("n_fields") - F.col("expected")
+    data = landing.data_lines(load.read.decoded, load.read.headers).agg(F.count(F.lit(1)), F.count_if(wide < 0), F.count_if(wide > 0)).first()
+    rows = [("read", item, n) for item, n in zip(("files", "latin1_files", "data_rows", "short_rows", "long_rows"), (*encodings, *data))]
+    if load.run:
+        rows += [("summary", metric, n) for metric, n in load.run.summary()] + load.run.by_column()
+    name = f"silver.{LANDING_TABLE}_load_audit"
+    place = catalog.default_location(spark, "silver")
+    audit = spark.createDataFrame(rows, "section string, item string, value bigint").coalesce(1)
+    audit.write.mode("overwrite").saveAsTable(name, path=os.path.join(place, f"{LANDING_TABLE}_load_audit") if place else None)
+    return spark.table(name)

@@ -144,7 +144,7 @@ def silver_upsert_by_key(spark: SparkSession, data_dir: str, target: str | None
     """
     target = target or os.path.join(scratch_dir(spark), "tarmac", f"silver-store-{uuid.uuid4().hex}")
     if versioned.current_path(spark, target) is None:
-        versioned.write_version(load_table(spark, data_dir, STORED_TABLE), target)
+        versioned.write_parts(load_table(spark, data_dir, STORED_TABLE), target, "year")
     new = silver_run(spark, data_dir).silver.drop("flight_date")
     counts = merge_into_store(spark, target, new, list(schema.NATURAL_KEY)).first()
     log.info("merge by key: %s", counts.asDict())
@@ -154,17 +154,25 @@ def silver_upsert_by_key(spark: SparkSession, data_dir: str, target: str | None
 def merge_into_store(spark: SparkSession, root: str, new: DataFrame, key: list[str]) -> DataFrame:
     """Merge ``new`` into the versioned table at ``root``: the merge becomes its next version.
 
-    Readers of the store see the merged rows once the new version is complete;
-    earlier versions stay untouched.  Returns the counts of rows replaced, kept
-    and inserted.
+    ``key`` includes ``year``, by which the table is stored in parts.  Only years with new rows
+    are read and written again; the new version refers to the last one for all others.
+    Readers see the merged rows once the version is complete.  Returns the counts of rows
+    replaced, kept and inserted.
     """
     stored = versioned.read_current(spark, root)
     if stored is None:
         raise ValueError(f"no stored table under {root}")
     new = stage(new, "merge-new")
-    counts = reconcile.upsert_counts(stored, new, key).collect()
-    versioned.write_version(reconcile.upsert_by_key(stored, new, key), root)
-    return spark.createDataFrame(counts)
+    names = {versioned.part_name(r["year"]) for r in new.select("year").distinct().collect()}
+    parts = versioned.current_parts(spark, root)
+    touched = [folder for name, folder in parts.items() if name in names]
+    old = spark.read.schema(stored.schema).parquet(*touched) if touched else stored.limit(0)
+    if not parts:  # stored in one piece so far: divided from now on
+        old = stored
+    counts = reconcile.upsert_counts(old, new, key).withColumn("rows_kept", F.col("rows_kept") + (stored.count() - old.count())).collect()
+    if names:
+        versioned.write_parts(catalog.lookup_layout(reconcile.upsert_by_key(old, new, key)), root, "year")
+    return spark.createDataFrame(counts, "rows_replaced bigint, rows_kept bigint, rows_inserted bigint")
 
 
 def incremental_file_ingest(spark: SparkSession, data_dir: str, runs: int = 3, root: str | None = None) -> DataFrame:
@@ -244,10 +252,10 @@ _STORE_CAST = ", ".join(
     f"CAST({c} AS INTEGER) AS {c}" if t == "bigint" else c for c, t in schema.SILVER_TYPES if c != "flight_date")
 SILVER_UPSERT_BY_KEY_SQL = with_silver(f"""
 , new AS (SELECT {_STORE_CAST} FROM silver),
-keys AS (SELECT DISTINCT year, month, carrier, airport FROM new
-         WHERE year IS NOT NULL AND month IS NOT NULL AND carrier IS NOT NULL AND airport IS NOT NULL)
+keys AS (SELECT DISTINCT year, month, carrier, airport FROM new)
 SELECT {_STORE_COLS} FROM silver_store s
-WHERE NOT EXISTS (SELECT 1 FROM keys k WHERE k.year = s.year AND k.month = s.month AND k.carrier = s.carrier AND k.airport = s.airport)
+WHERE NOT EXISTS (SELECT 1 FROM keys k WHERE k.year IS NOT DISTINCT FROM s.year AND k.month IS NOT DISTINCT FROM s.month
+  AND k.carrier IS NOT DISTINCT FROM s.carrier AND k.airport IS NOT DISTINCT FROM s.airport)
 UNION ALL SELECT {_STORE_COLS} FROM new
 """).replace(")\n\n, new AS", "), new AS")
 

@@ -8,6 +8,7 @@ import pytest
 from tests.helpers import data_dir, duck
 from tarmac.functions import NA_TOKENS, standard_name
 from tarmac.plans import landing
+from tarmac.schema import RAW_COLUMNS, SILVER_TYPES
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -92,7 +93,32 @@ def test_files_to_silver_matches_silver_of_scan(spark, brute):
     out = landing.csv_files_to_silver_table(spark, d)
     assert out.columns[-2:] == ["is_outlier_arr_delay", "flight_date"]
     n_unique = len({tuple(sorted((k, v) for k, v in r.items())) for r in b["rows"].values()})
-    assert out.count() == n_unique or out.count() <= len(b["rows"])
+    assert n_unique > 0 and out.count() == n_unique
+
+
+def test_load_audit_adds_up(spark, brute):
+    folder, b = brute
+    found = {(r["section"], r["item"]): r["value"] for r in landing.csv_load_audit(spark, data_dir(folder)).collect()}
+    read = {item: n for (section, item), n in found.items() if section == "read"}
+    kinds = [n > expected for n, expected in b["malformed"].values()]
+    assert read == {
+        "files": len(b["encodings"]), "latin1_files": sum(e != "UTF-8" for e in b["encodings"].values()),
+        "data_rows": len(b["rows"]) + sum(kinds), "short_rows": kinds.count(False), "long_rows": kinds.count(True)}
+    stored = spark.table(f"silver.{landing.LANDING_TABLE}")
+    assert found["summary", "rows_in"] == read["data_rows"] - read["long_rows"]
+    assert found["summary", "rows_out"] == found["summary", "rows_in"] - found["summary", "duplicates_removed"] == stored.count()
+    assert spark.table(f"silver.{landing.LANDING_TABLE}_load_audit").count() == len(found)
+    assert sum(section == "filled" for section, _ in found) == found["summary", "columns_null_filled"]
+
+
+def test_files_with_an_empty_measure_column_load(spark):
+    # Made-up file whose security_ct and carrier_name hold no value.
+    names = [c for c in RAW_COLUMNS if c != "unnamed_21"]
+    value = lambda c, month: {"year": "2020", "month": str(month), "carrier": "AA", "airport": "JFK", "security_ct": "", "carrier_name": "NA"}.get(c, "5")
+    lines = [",".join(names).encode() + b","] + [",".join(value(c, m) for c in names).encode() + b"," for m in (1, 2)]
+    table = landing.load_landing(_lines_frame(spark, {"a.csv": lines}), table="silver_empty_column").table
+    assert dict(table.dtypes) == dict(SILVER_TYPES)
+    assert [(r["month"], r["security_ct"], r["carrier_name"], r["weather_ct"]) for r in table.orderBy("month").collect()] == [(1, None, None, 5), (2, None, None, 5)]
 
 
 def _lines_frame(spark, files):

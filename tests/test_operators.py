@@ -201,17 +201,35 @@ def test_merge_into_store_replaces_matching_keys(spark, tmp_path):
     versioned.write_version(stored, path)
     new = spark.createDataFrame([(2020, 1, "AA", "JFK", 9), (2020, 3, None, "ORD", 8), (2021, 1, "BB", "LAX", 7)], ddl)
     counts = upsert_in_place(spark, path, new, key).first()
-    assert (counts["rows_replaced"], counts["rows_kept"], counts["rows_inserted"]) == (2, 2, 3)
-    merged = sorted(tuple(r) for r in versioned.read_current(spark, path).collect())
-    assert merged == sorted([(2020, 2, "NAN", "SEA", 3), (2020, 3, None, "ORD", 4), (2020, 1, "AA", "JFK", 9),
-                             (2020, 3, None, "ORD", 8), (2021, 1, "BB", "LAX", 7)], key=str)
-    # With every key present, merging the same rows again changes nothing; a row with a
-    # NULL key never matches, so it would be inserted once more.
-    complete = new.where("carrier IS NOT NULL")
-    upsert_in_place(spark, path, complete, key)
-    once = sorted(tuple(r) for r in versioned.read_current(spark, path).collect())
-    upsert_in_place(spark, path, complete, key)
-    assert sorted(tuple(r) for r in versioned.read_current(spark, path).collect()) == once
+    assert (counts["rows_replaced"], counts["rows_kept"], counts["rows_inserted"]) == (3, 1, 3)
+    once = rows(versioned.read_current(spark, path))
+    assert once == rows(new.union(stored.where("month = 2")))
+    for _ in range(2):  # NULL equals NULL, so merging the same rows again changes nothing
+        again = upsert_in_place(spark, path, new, key).first()
+        assert tuple(again) == (3, 1, 3) and rows(versioned.read_current(spark, path)) == once
+
+
+def test_merge_writes_only_the_years_it_touches(spark, tmp_path):
+    from tarmac.plans.loading import merge_into_store
+    from tarmac.sinks import versioned
+
+    ddl, path = "year int, month int, carrier string, airport string, arr_flights int", str(tmp_path / "store")
+    stored = spark.createDataFrame([(y, m, "AA", "JFK", m) for y in (2019, 2020, None) for m in (1, 2)], ddl)
+    versioned.write_parts(stored.limit(0), path, "year")
+    assert versioned.read_current(spark, path).collect() == [] and versioned.read_current(spark, path).dtypes == stored.dtypes
+    merge_into_store(spark, path, stored, ["year", "month", "carrier", "airport"])
+    before = versioned.current_parts(spark, path)
+    counts = merge_into_store(spark, path, spark.createDataFrame([(2020, 2, "AA", "JFK", 9)], ddl), ["year", "month", "carrier", "airport"])
+    after = versioned.current_parts(spark, path)
+    assert [name for name in after if after[name] != before.get(name)] == [versioned.part_name(2020)] and after.keys() == before.keys()
+    assert tuple(counts.first()) == (1, 5, 1)
+    assert rows(versioned.read_current(spark, path)) == rows(stored.where("NOT (year <=> 2020 AND month = 2)").union(spark.createDataFrame([(2020, 2, "AA", "JFK", 9)], ddl)))
+    merge_into_store(spark, path, stored.limit(0), ["year", "month", "carrier", "airport"])
+    assert versioned.current_parts(spark, path) == after
+
+
+def rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
 def test_copies_compare_nan_as_a_value(spark):
