@@ -20,6 +20,9 @@ START, END = "<|im_start|>", "<|im_end|>"
 _OPENING = r"([<\[])"
 _REST = r"(?=/?s>|\||/?INST\])"
 
+#: Records from this length on may hold a text of over 20 million characters, which Spark's JSON parser refuses.
+LONG_RECORD = 20_000_000
+
 #: A record with a list of turns: example, path of the list, its role and text fields.
 LISTS = (
     ({"messages": [{"role": "", "content": ""}]}, "messages", "role", "content"),
@@ -72,6 +75,38 @@ def canonical_turns(record: Column) -> Column:
     return let(fingerprint(record), choose)
 
 
+def _shape(value):
+    """The nested field paths of parsed JSON; elements of a list share theirs."""
+    if isinstance(value, dict):
+        return tuple(sorted((k, _shape(v)) for k, v in value.items()))
+    if isinstance(value, list):
+        return ("list", *sorted({_shape(v) for v in value}, key=str))
+    return None
+
+
+def _turns_of_long(record: str | None) -> list[dict] | None:
+    """`canonical_turns` of one record, without Spark's limit on its length."""
+    try:
+        data = json.loads(record) if record is not None else None
+    except ValueError:
+        return None
+    text = lambda v: "" if v is None else v if isinstance(v, str) else json.dumps(v)
+    for example, path, role, body in LISTS:
+        if data is not None and _shape(data) == _shape(example):
+            return [{"role": ROLES.get(text(t[role]), text(t[role])), "text": text(t[body])} for t in data[path]]
+    for example, fields in FIELDS:
+        if data is not None and _shape(data) == _shape(example):
+            return [{"role": role, "text": text(data[path])} for role, path in fields]
+    return None
+
+
+def turns_of_any_length(record: Column) -> Column:
+    """`canonical_turns`, also of records beyond the length that Spark's JSON parser takes."""
+    long = F.length(record) >= LONG_RECORD
+    read = F.pandas_udf(lambda records: records.map(_turns_of_long), "array<struct<role: string, text: string>>")
+    return F.when(long, read(F.when(long, record))).otherwise(canonical_turns(F.when(~long, record)))
+
+
 def escape(text: Column) -> Column:
     """Puts one more backslash behind the first character of every control string."""
     return F.regexp_replace(text, _OPENING + r"(\\*)" + _REST, r"$1\\$2")
@@ -102,4 +137,4 @@ def format_chats(records: DataFrame, record: str = "record") -> DataFrame:
 
     Both are null where the layout is unknown; columns of these names are replaced.
     """
-    return records.withColumn("pieces", format_turns(canonical_turns(F.col(record)))).withColumn("formatted", F.array_join(F.transform("pieces", lambda p: p["text"]), ""))
+    return records.withColumn("pieces", format_turns(turns_of_any_length(F.col(record)))).withColumn("formatted", F.array_join(F.transform("pieces", lambda p: p["text"]), ""))

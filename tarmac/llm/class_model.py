@@ -1,11 +1,13 @@
 """Language-model scores from word classes.
 
-Frequent words are sorted into classes by exchange: each word moves to the class that most
-raises the likelihood of the corpus's class pairs, until few move.  A word's probability is
-that of its class after the previous word's class, times its share of the class, mixed with
-its share of the corpus.  Every share is proportional to the word's count plus one, so a text's
-score is a sum over its words' counts and its class pairs.  Counts of the most frequent words
-are sent to every task; the counts of all other words are joined.
+The most frequent words are sorted into classes by exchange: each word moves to the class that
+most raises the likelihood of the corpus's class pairs, until few move.  Every other word gets
+the class that its neighbours make likeliest: frequent ones by their own neighbours, rare and
+unseen ones by those of all rare words with the same ending.  A word's probability is that of
+its class after the previous word's class, times its share of the class, mixed with its share
+of the corpus.  Every share is proportional to the word's count plus one, so a text's score is a
+sum over its words' counts and its class pairs.  Counts of the most frequent words are sent to
+every task; the counts of all other words are joined.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -26,10 +29,12 @@ from tarmac.session import stage
 
 #: The end of a text, which no word can equal.
 END = "\n"
-#: Words whose counts every task holds, words that are clustered, and classes for them.
+#: Words whose counts and classes every task holds, those of them that exchange sorts, and classes.
 SENT_WORDS = 150_000
 CLUSTERED_WORDS = 1_000
 CLASSES = 32
+#: Groups of all other words, by the checksum of their last three bytes.
+ENDINGS = 4_096
 ROUNDS = 6
 #: Weight of the class model against plain word shares, and added to each class pair's count.
 CLASS_WEIGHT = 0.9
@@ -40,6 +45,14 @@ def _words(text: str) -> list[bytes]:
     return text.encode().lower().split()
 
 
+def _numbered(words: list[bytes], numbers: dict[bytes, int]) -> np.ndarray:
+    """The number of each word; words without one have that of their ending, from ``len(numbers)`` on."""
+    ids = np.fromiter(map(numbers.get, words, repeat(-1)), np.int64, len(words))
+    (rest,) = (ids < 0).nonzero()
+    ids[rest] = [len(numbers) + crc32(words[i][-3:]) % ENDINGS for i in rest]
+    return ids
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """``word`` and ``n`` over all rows of ``text``; each text ends with one `END`.
 
@@ -121,9 +134,70 @@ def exchange(follows: np.ndarray, classes: int, rounds: int = ROUNDS) -> np.ndar
     return of
 
 
+def _numbers_of(batch: pa.RecordBatch, numbers: dict[bytes, int]) -> np.ndarray:
+    """All words of a batch in order, with an end before, between and behind the texts."""
+    end = np.array([len(numbers) + ENDINGS])
+    parts = [end]
+    for text in batch.column(0).to_pylist():
+        parts += [_numbered(_words(text), numbers), end]
+    return np.concatenate(parts)
+
+
+def _likeliest_classes(texts: DataFrame, numbers, of: np.ndarray, known: int, between: np.ndarray) -> np.ndarray:
+    """``of`` (the class of each number) with a class for all numbers from ``known`` on but the end.
+
+    Spark counts how often each of them stands behind and before each class; the class is the one
+    under which these neighbours are likeliest.
+    """
+    width = CLASSES + 2
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = _numbers_of(batch, numbers.value)
+            near = of[ids]
+            rare = (ids >= known) & (ids < len(of) - 1)
+            behind, before = rare[1:] & (near[:-1] != CLASSES), rare[:-1] & (near[1:] != CLASSES)
+            keys = np.concatenate([ids[1:][behind] * 2 * width + near[:-1][behind], (ids[:-1][before] * 2 + 1) * width + near[1:][before]])
+            keys, n = np.unique(keys, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys // (2 * width)), pa.array(keys % (2 * width)), pa.array(n)], names=["word", "near", "n"])
+
+    joint = np.log(between + ADDED) - np.log((between + ADDED).sum(1, keepdims=True)) - np.log((between + ADDED).sum(0, keepdims=True))
+    gains = np.concatenate([joint, joint.T])[:, : CLASSES + 1]  # a neighbour before or behind, by the word's class
+
+    def likeliest(near: pa.Array, n: pa.Array) -> pa.Array:
+        lengths = near.value_lengths().to_numpy()
+        begins = np.cumsum(lengths) - lengths
+        return pa.array(np.add.reduceat(gains[near.flatten().to_numpy()] * n.flatten().to_numpy()[:, None], begins, axis=0).argmax(1))
+
+    neighbours = texts.select(whole(F.col("text")).alias("text")).mapInArrow(counted, "word long, near long, n long").groupBy("word", "near").agg(F.sum("n").alias("n"))
+    listed = neighbours.groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("all"))
+    found = listed.select("word", F.arrow_udf(likeliest, "long")(F.col("all.near"), F.col("all.n")).alias("class")).toArrow()
+    of = of.copy()
+    of[found["word"].to_numpy()] = found["class"].to_numpy()
+    return of
+
+
+def _class_pairs(texts: DataFrame, numbers, of: np.ndarray) -> np.ndarray:
+    """How often each class follows another, over all words."""
+    width = CLASSES + 2
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(width * width, dtype=np.int64)
+        for batch in batches:
+            near = of[_numbers_of(batch, numbers.value)]
+            counts += np.bincount(near[:-1] * width + near[1:], minlength=width * width)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(width * width)), pa.array(counts)], names=["pair", "n"])
+
+    found = texts.select(whole(F.col("text")).alias("text")).mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(width * width)
+    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return pairs.reshape(width, width)
+
+
 @dataclass(frozen=True)
 class Model:
-    """``counts``: the stored word counts; ``sent``: counts and classes of the most frequent words;
+    """``counts``: the stored word counts; ``sent``: the numbers of the most frequent words; ``logs``: the
+    log10 of their counts plus one, then that of the end; ``classes``: the class of each number;
     ``pairs``: what a class after another adds to a word's log10 probability, beside its count."""
 
     counts: DataFrame
@@ -144,22 +218,34 @@ def fit(texts: DataFrame) -> Model:
     ends = sum(r["n"] for r in counts.filter(F.col("word") == END).collect())
     clustered = words[:CLUSTERED_WORDS]
     follows = _pairs(texts, clustered)
-    of = exchange(follows, CLASSES)
-    classes = np.full(len(words) + 2, CLASSES)  # the last two: a word that isn't sent, and the end
-    classes[: len(clustered)] = of[:-2]
+    exchanged = exchange(follows, CLASSES)
+    member = np.eye(CLASSES + 2)[exchanged]
+    sent = {w.encode(): i for i, w in enumerate(words)}
+    numbers = texts.sparkSession.sparkContext.broadcast(sent)
+    classes = np.full(len(words) + ENDINGS + 1, CLASSES)
+    classes[: len(clustered)] = exchanged[:-2]
     classes[-1] = CLASSES + 1
-    member = np.eye(CLASSES + 2)[of]
-    between = member.T @ follows @ member + ADDED
-    mass = np.bincount(classes[: len(clustered)], n[: len(clustered)] + 1, minlength=CLASSES + 2)
-    mass[CLASSES + 1] = ends + 1
-    everything = total[0] + total[1] + 1
-    mass[CLASSES] = everything - mass.sum()
-    used = mass > 0
-    share = np.where(used, between, 0)
+    classes = _likeliest_classes(texts, numbers, classes, len(clustered), member.T @ follows @ member)
+    between = _class_pairs(texts, numbers, classes)
+    numbers.unpersist()
+
+    # a class's mass: its words' counts plus one each, and one for a word never seen (or for the end)
+    mass = between.sum(0) + np.bincount(classes[: len(words)], minlength=CLASSES + 2) + 1
+    if len(words) == SENT_WORDS:
+        rare = (F.col("n") < int(n[-1])) | ((F.col("n") == int(n[-1])) & (F.col("word") > words[-1]))
+        rare_words = counts.filter(rare & (F.col("word") != END)).select(_ending(F.col("word")).alias("ending")).groupBy("ending").count().toArrow()
+        np.add.at(mass, classes[len(words) + rare_words["ending"].to_numpy()], rare_words["count"].to_numpy())
+    everything = mass.sum()
+    share = between + ADDED
     share /= share.sum(1, keepdims=True)
-    pairs = np.log10(CLASS_WEIGHT * share / np.where(used, mass, 1) + (1 - CLASS_WEIGHT) / everything)
-    logs = np.log10(np.concatenate([n + 1, [1, ends + 1]]))
-    return Model(counts, total[0], total[1], {w.encode(): i for i, w in enumerate(words)}, logs, classes, pairs)
+    pairs = np.log10(CLASS_WEIGHT * share / mass + (1 - CLASS_WEIGHT) / everything)
+    return Model(counts, total[0], total[1], sent, np.log10(np.append(n + 1, ends + 1)), classes, pairs)
+
+
+def _ending(word: Column) -> Column:
+    """The group of a word that has no number of its own, as in `_numbered`."""
+    data = word.cast("binary")
+    return F.crc32(F.substring(data, F.greatest(F.octet_length(word) - 2, F.lit(1)), F.lit(3))) % ENDINGS
 
 
 def score(docs: DataFrame, text: str, model: Model) -> DataFrame:
@@ -176,10 +262,11 @@ def score(docs: DataFrame, text: str, model: Model) -> DataFrame:
         rows = []
         for t in texts:
             words = _words(t)
-            ids = np.fromiter(map(numbers.get, words, repeat(-2)), np.int64, len(words))
+            ids = _numbered(words, numbers)
             of = classes[np.concatenate([[-1], ids, [-1]])]
-            rest = Counter(words[i] for i in np.flatnonzero(ids == -2))
-            rows.append((len(ids) + 1, int((ids >= 0).sum()) + ends_known, logs[ids].sum() + logs[-1], pairs[of[:-1], of[1:]].sum(), [w.decode() for w in rest], list(rest.values())))
+            own = ids < len(numbers)
+            rest = Counter(words[i] for i in np.flatnonzero(~own))
+            rows.append((len(ids) + 1, int(own.sum()) + ends_known, logs[ids[own]].sum() + logs[-1], pairs[of[:-1], of[1:]].sum(), [w.decode() for w in rest], list(rest.values())))
         return pd.DataFrame(rows, columns=["tokens", "known", "counts", "pairs", "words", "times"])
 
     row, part = fresh(docs, "row_number"), fresh(docs, "parts")

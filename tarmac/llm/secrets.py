@@ -85,14 +85,18 @@ def judge(scanned: DataFrame, spans: str, repository: str, owner: str) -> DataFr
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("span.kind")).cast("int")
     judged = known.select(row, F.struct(F.col("span.start"), order.alias("order"), "span.kind", "span.end", "span.value_start", verdict.alias("verdict"), "owners", "repositories").alias("s"))
     kept = judged.filter(F.col("s.kind").isin(*BASE) | (F.col("s.verdict") == "live"))
-    by_row = kept.groupBy(row).agg(F.sort_array(F.collect_list("s")).alias("judged"))
-    some = rows.filter(F.size(spans) > 0).join(by_row, row, "left").withColumn(spans, F.col("judged")).drop("judged")
+    judged_spans = fresh(rows, "judged")
+    by_row = kept.groupBy(row).agg(F.sort_array(F.collect_list("s")).alias(judged_spans))
+    some = rows.filter(F.size(spans) > 0).join(by_row, row, "left").withColumn(spans, F.col(judged_spans)).drop(judged_spans)
     none = rows.filter(F.size(spans) == 0).withColumn(spans, F.lit(None).cast(some.schema[spans].dataType))
     return none.unionByName(some).withColumn(spans, F.coalesce(spans, F.array().cast(some.schema[spans].dataType))).drop(row)
 
 
 def redact(docs: DataFrame, repository: str, owner: str) -> DataFrame:
-    """The same rows and columns, with the values of live credentials in ``text`` masked."""
+    """The same rows and columns, with the values of live credentials in ``text`` masked.
+
+    A null text holds none and stays null.
+    """
     spans = fresh(docs, "secrets")
     judged = judge(docs.withColumn(spans, scan(F.col("text"))), spans, repository, owner)
     live = F.filter(spans, lambda s: s["verdict"] == "live")

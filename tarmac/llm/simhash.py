@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import components
-from tarmac.llm.frames import whole
+from tarmac.llm.frames import fresh, whole
 from tarmac.session import stage
 
 BITS = 64
@@ -29,6 +29,9 @@ MAX_DISTANCE = 3
 SEED = 42
 #: Node pairs with more fingerprints than this are split before they become tasks.
 TASK_ROWS = 500_000
+#: Pairs of fingerprints that are compared, and of nodes that are walked, at a time.
+PAIRS_AT_ONCE = 2_000_000
+NODES_AT_ONCE = 250_000
 #: Levels of the trie that one such split adds.
 SPLIT_BITS = 8
 
@@ -64,32 +67,30 @@ def _allowed(depth: int, distance: int) -> int:
     return blocks * distance // (distance + 1)
 
 
-def _join_tries(values: np.ndarray, starts: np.ndarray, middles: np.ndarray, ends: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs that differ in at most ``distance`` bits: rows start..middle against middle..end,
-    or, where the middle is the end, start..end against itself.  Each part is sorted."""
+def _join_tries(values: np.ndarray, starts: np.ndarray, middles: np.ndarray, ends: np.ndarray, distance: int) -> np.ndarray:
+    """For each row the first one that it is linked to, through others or not.
+
+    Rows differ in at most ``distance`` bits where they link: rows start..middle against
+    middle..end, or, where the middle is the end, start..end against itself.  Each part is
+    sorted.  Links are merged as they are found, so a group in which most rows are close to
+    each other takes no more memory than any other.
+    """
     own = middles == ends
     todo = [(0, starts, np.where(own, ends, middles), np.where(own, starts, middles), ends, np.zeros(len(starts), dtype=np.int64))]
-    left, right = [], []
+    root = np.arange(len(values))
     while todo:
         depth, a0, a1, b0, b1, errors = todo.pop()
+        if len(a0) > NODES_AT_ONCE:
+            half = len(a0) // 2
+            todo += [(depth, a0[:half], a1[:half], b0[:half], b1[:half], errors[:half]), (depth, a0[half:], a1[half:], b0[half:], b1[half:], errors[half:])]
+            continue
         live = (a1 > a0) & (b1 > b0) & (errors <= _allowed(depth, distance)) & ~((a0 == b0) & (a1 - a0 < 2))
         a0, a1, b0, b1, errors = (x[live] for x in (a0, a1, b0, b1, errors))
-        n = (a1 - a0) * (b1 - b0)
-        few = (n <= 64) | (depth == BITS)
-        if few.any():
-            sizes, wide = n[few], (b1 - b0)[few]
-            at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            i, j = np.repeat(a0[few], sizes) + at // np.repeat(wide, sizes), np.repeat(b0[few], sizes) + at % np.repeat(wide, sizes)
-            near = (i != j) & (np.bitwise_count(values[i] ^ values[j]) <= distance)
-            left.append(i[near])
-            right.append(j[near])
+        few = ((a1 - a0) * (b1 - b0) <= 64) | (depth == BITS)
+        root = _compare(values, root, a0[few], a1[few], b0[few], b1[few], distance)
         a0, a1, b0, b1, errors = (x[~few] for x in (a0, a1, b0, b1, errors))
         if not len(a0):
             continue
-        if len(a0) > 1_000_000:
-            half = len(a0) // 2
-            todo += [(depth, a0[:half], a1[:half], b0[:half], b1[:half], errors[:half]), (depth, a0[half:], a1[half:], b0[half:], b1[half:], errors[half:])]
-            continue
         ones = np.concatenate([[0], np.cumsum((values >> np.uint64(BITS - 1 - depth)) & np.uint64(1)).astype(np.int64)])
         am, bm = a1 - (ones[a1] - ones[a0]), b1 - (ones[b1] - ones[b0])
         other = ~((a0 == b0) & (a1 == b1))  # of a node with itself, each mixed pair counts once
@@ -101,20 +102,35 @@ def _join_tries(values: np.ndarray, starts: np.ndarray, middles: np.ndarray, end
             np.concatenate([bm, b1, b1, bm[other]]),
             np.concatenate([errors, errors, errors + 1, errors[other] + 1]),
         ))
-    return np.concatenate(left or [np.zeros(0, np.int64)]), np.concatenate(right or [np.zeros(0, np.int64)])
+    return root
+
 
+def _compare(values: np.ndarray, root: np.ndarray, a0: np.ndarray, a1: np.ndarray, b0: np.ndarray, b1: np.ndarray, distance: int) -> np.ndarray:
+    """``root`` with the links between rows a0..a1 and rows b0..b1 merged in."""
+    wide = b1 - b0
+    until = np.cumsum((a1 - a0) * wide)
+    for low in range(0, int(until[-1]) if len(until) else 0, PAIRS_AT_ONCE):
+        at = np.arange(low, min(low + PAIRS_AT_ONCE, until[-1]))
+        node = np.searchsorted(until, at, side="right")
+        at -= np.append(0, until)[node]
+        i, j = a0[node] + at // wide[node], b0[node] + at % wide[node]
+        near = (i != j) & (np.bitwise_count(values[i] ^ values[j]) <= distance)
+        root = _merged(root, i[near], j[near])
+    return root
 
-def _forest(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """The smallest index that each index is linked to, directly or not."""
-    root = np.arange(n)
+
+def _merged(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The first row that each row is linked to, once rows i and j are linked too."""
     while True:
-        least = np.minimum(root[i], root[j])
-        new = root.copy()
+        apart = root[i] != root[j]
+        if not apart.any():
+            return root
+        i, j = i[apart], j[apart]
+        least, new = np.minimum(root[i], root[j]), root.copy()
         np.minimum.at(new, root[i], least)
         np.minimum.at(new, root[j], least)
-        new = new[new]
-        if (new == root).all():
-            return root
+        while (new[new] != new).any():
+            new = new[new]
         root = new
 
 
@@ -176,8 +192,7 @@ def link(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
                 # longs sort by sign, so the two parts may come in either order
                 swapped = (rows[2][starts] != rows[3][starts]) & (above[starts] != rows[2].view(np.uint64)[starts])
                 middles = np.where(swapped, ends - first, starts + first)
-                i, j = _join_tries(values, starts, middles, ends, distance)
-                root = _forest(len(values), i, j)
+                root = _join_tries(values, starts, middles, ends, distance)
                 moved = np.flatnonzero(root != np.arange(len(root)))
                 back = lambda at: _turned_back(values[at], rows[1][at] * width)
                 yield pa.RecordBatch.from_arrays([pa.array(back(moved)), pa.array(back(root[moved]))], names=["a", "b"])
@@ -211,10 +226,13 @@ def with_component(docs: DataFrame, key: str, distance: int = MAX_DISTANCE) -> D
 
 
 def keep_one(docs: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
-    """One row of each group of near-duplicates, with all its columns: the first by doc_id, nulls last."""
-    row = "near_duplicate_row"
-    rows = stage(docs.withColumns({row: F.monotonically_increasing_id(), row + "_print": fingerprint(F.col("text"))}), "fingerprinted")
+    """One row of each group of near-duplicates, with all its columns: the first by doc_id, nulls last.
+
+    Null texts count as empty, so they are copies of each other.
+    """
+    row, print_ = fresh(docs, "row_number"), fresh(docs, "print")
+    rows = stage(docs.withColumns({row: F.monotonically_increasing_id(), print_: fingerprint(F.col("text"))}), "fingerprinted")
     order = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
-    keyed = stage(rows.select(F.col(row + "_print").alias("print"), order.alias("place")), "print-places")
+    keyed = stage(rows.select(F.col(print_).alias("print"), order.alias("place")), "print-places")
     first = with_component(keyed, "place", distance).filter(F.col("place") == F.col("component")).select(F.col("place.row").alias(row))
     return rows.join(first, row, "left_semi").select(*docs.columns)

@@ -12,7 +12,7 @@ import string
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.frames import fresh, held_out, whole
@@ -63,17 +63,39 @@ def tokens(url: Column) -> Column:
     return F.array_sort(F.array_distinct(F.concat(marked("host:", F.split(host, "[.-]")), marked("path:", F.split(path, "/")), marked("type:", ending), marked("query:", query))))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Rules ``antecedent`` (token set), ``confidence`` and ``anchor`` (its rarest token).
+@dataclass(frozen=True)
+class MinedRules:
+    """``rules``: ``antecedent`` (token set), ``confidence`` and ``anchor`` (its rarest token);
+    ``names``: the ``name`` under which rules mention a ``token``."""
+
+    rules: DataFrame
+    names: DataFrame
+
+
+def _renamed(sets: DataFrame, key: str, taken: str, names: DataFrame) -> DataFrame:
+    """``key`` and ``t``, the names of the tokens in ``taken``; tokens without a name are left out."""
+    return sets.select(key, F.explode(taken).alias("token")).join(names, "token").groupBy(key).agg(F.array_sort(F.collect_set("name")).alias("t"))
+
+
+def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> MinedRules:
+    """Rules for unwanted pages.
 
     ``labelled`` has ``url`` and ``unwanted`` (boolean; null counts as false).  Rules are mined
     from three quarters of the URLs and must be as sure as ``min_confidence`` on the others too.
+    Tokens that always occur together (the many keys of one kind of query, say) would form a
+    rule with each of their combinations; they are mined as one, which any of them stands for.
     """
-    known = labelled.select(tokens(F.col("url")).alias("t"), F.coalesce("unwanted", F.lit(False)).alias("unwanted"), held_out(F.col("url"), 4).alias("held_out"))
+    known = labelled.select(F.monotonically_increasing_id().alias("page"), tokens(F.col("url")).alias("all"), F.coalesce("unwanted", F.lit(False)).alias("unwanted"), held_out(F.col("url"), 4).alias("held_out"))
+    known = stage(known, "url-tokens")
+    pages = max(1, known.filter("NOT held_out").count())
+    support = min(1.0, max(min_support, MIN_PAGES / pages))
+    places = known.filter("NOT held_out").select(F.explode("all").alias("token"), F.xxhash64("page").cast("decimal(38,0)").alias("place"))
+    together = places.groupBy("token").agg(F.count("*").alias("n"), F.sum("place").alias("places")).filter(F.col("n") >= support * pages * (1 - 1e-9))
+    names = stage(together.withColumn("name", F.min("token").over(Window.partitionBy("n", "places"))).select("token", "name"), "url-names")
+    known = known.drop("all").join(_renamed(known, "page", "all", names), "page", "left").withColumn("t", F.coalesce("t", F.array().cast("array<string>")))
     known = stage(known.withColumn("items", F.when(F.col("unwanted"), F.array_append("t", UNWANTED)).otherwise(F.col("t"))), "url-baskets")
     baskets = known.filter(~F.col("held_out"))
-    pages = max(1, baskets.count())
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, max(min_support, MIN_PAGES / pages)), minConfidence=min_confidence).fit(baskets)
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     enough = F.round(F.col("support") * pages) >= MIN_PAGES
     mined = stage(model.associationRules.filter((F.col("consequent")[0] == UNWANTED) & enough).select(F.array_sort("antecedent").alias("antecedent"), "confidence"), "url-rules")
     frequency = baskets.select(F.explode("items").alias("token")).groupBy("token").count()
@@ -91,13 +113,13 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
         .select("antecedent")
         .distinct()
     )
-    return stage(found.join(said, "antecedent", "left_anti"), "url-kept")
+    return MinedRules(stage(found.join(said, "antecedent", "left_anti"), "url-kept"), names)
 
 
-def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+def match_rules(urls: DataFrame, mined: MinedRules) -> DataFrame:
     """Adds ``confidence`` to each row of ``urls``: that of the surest rule its ``url`` fits, else null."""
     taken, key = fresh(urls, "tokens"), fresh(urls, "token_set")
     keyed = urls.drop("confidence").withColumn(taken, tokens(F.col("url"))).withColumn(key, F.sha2(F.array_join(taken, "\n"), 256))
-    sets = keyed.groupBy(key).agg(F.first(taken).alias(taken))
-    hits = sets.withColumn("anchor", F.explode(taken)).join(rules, "anchor").filter(F.size(F.array_except("antecedent", taken)) == 0)
+    sets = _renamed(keyed.groupBy(key).agg(F.first(taken).alias(taken)), key, taken, mined.names)
+    hits = sets.withColumn("anchor", F.explode("t")).join(mined.rules, "anchor").filter(F.size(F.array_except("antecedent", "t")) == 0)
     return keyed.join(hits.groupBy(key).agg(F.max("confidence").alias("confidence")), key, "left").drop(taken, key)
