@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, repeat
 from zlib import crc32
 
 import numpy as np
@@ -35,6 +35,9 @@ CLUSTERED_WORDS = 1_000
 CLASSES = 32
 #: Groups of all other words, by the checksum of their last three bytes.
 ENDINGS = 4_096
+#: Words whose neighbours, and different words whose counts, one task holds at a time.
+WORDS_AT_ONCE = 400_000
+COUNTS_AT_ONCE = 250_000
 ROUNDS = 6
 #: Weight of the class model against plain word shares, and added to each class pair's count.
 CLASS_WEIGHT = 0.9
@@ -68,7 +71,7 @@ def count_words(texts: DataFrame) -> DataFrame:
             for text in batch.column(0).to_pylist():
                 counts.update(_words(text))
             counts[END.encode()] += batch.num_rows
-            if len(counts) > 500_000:
+            if len(counts) > COUNTS_AT_ONCE:
                 yield out(counts)
                 counts = Counter()
         if counts:
@@ -134,13 +137,18 @@ def exchange(follows: np.ndarray, classes: int, rounds: int = ROUNDS) -> np.ndar
     return of
 
 
-def _numbers_of(batch: pa.RecordBatch, numbers: dict[bytes, int]) -> np.ndarray:
-    """All words of a batch in order, with an end before, between and behind the texts."""
+def _numbers_of(batch: pa.RecordBatch, numbers: dict[bytes, int]) -> Iterator[np.ndarray]:
+    """All words of a batch in order, with an end before, between and behind the texts, some texts at a time."""
     end = np.array([len(numbers) + ENDINGS])
-    parts = [end]
-    for text in batch.column(0).to_pylist():
-        parts += [_numbered(_words(text), numbers), end]
-    return np.concatenate(parts)
+    parts, size = [end], 0
+    for text in batch.column(0):
+        parts += [_numbered(_words(text.as_py()), numbers), end]
+        size += len(parts[-2])
+        if size >= WORDS_AT_ONCE:
+            yield np.concatenate(parts)
+            parts, size = [end], 0
+    if len(parts) > 1:
+        yield np.concatenate(parts)
 
 
 def _likeliest_classes(texts: DataFrame, numbers, of: np.ndarray, known: int, between: np.ndarray) -> np.ndarray:
@@ -152,8 +160,7 @@ def _likeliest_classes(texts: DataFrame, numbers, of: np.ndarray, known: int, be
     width = CLASSES + 2
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = _numbers_of(batch, numbers.value)
+        for ids in chain.from_iterable(_numbers_of(batch, numbers.value) for batch in batches):
             near = of[ids]
             rare = (ids >= known) & (ids < len(of) - 1)
             behind, before = rare[1:] & (near[:-1] != CLASSES), rare[:-1] & (near[1:] != CLASSES)
@@ -183,8 +190,8 @@ def _class_pairs(texts: DataFrame, numbers, of: np.ndarray) -> np.ndarray:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(width * width, dtype=np.int64)
-        for batch in batches:
-            near = of[_numbers_of(batch, numbers.value)]
+        for ids in chain.from_iterable(_numbers_of(batch, numbers.value) for batch in batches):
+            near = of[ids]
             counts += np.bincount(near[:-1] * width + near[1:], minlength=width * width)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(width * width)), pa.array(counts)], names=["pair", "n"])
 
