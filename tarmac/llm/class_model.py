@@ -68,8 +68,8 @@ def count_words(texts: DataFrame) -> DataFrame:
 
         counts: Counter = Counter()
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts.update(_words(text))
+            for text in batch.column(0):
+                counts.update(_words(text.as_py()))
             counts[END.encode()] += batch.num_rows
             if len(counts) > COUNTS_AT_ONCE:
                 yield out(counts)
@@ -88,13 +88,9 @@ def _pairs(texts: DataFrame, words: list[str]) -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size * size, dtype=np.int64)
         find = numbers.value.get
-        for batch in batches:
-            ids: list[int] = [size - 1]
-            for text in batch.column(0).to_pylist():
-                ids.extend(map(find, _words(text), repeat(size - 2)))
-                ids.append(size - 1)
-            a = np.array(ids, dtype=np.int64)
-            counts += np.bincount(a[:-1] * size + a[1:], minlength=size * size)
+        for text in chain.from_iterable(batch.column(0) for batch in batches):
+            ids = np.array([size - 1, *map(find, _words(text.as_py()), repeat(size - 2)), size - 1])
+            np.add.at(counts, ids[:-1] * size + ids[1:], 1)
         (seen,) = counts.nonzero()
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["pair", "n"])
 
