@@ -242,3 +242,22 @@ def rate_vs_expected(silver: DataFrame) -> DataFrame:
     totals = cells.groupBy("carrier", "year").agg(
         F.sum("flights").alias("flights"), F.sum("delayed").alias("delayed"), F.sum(F.col("flights") * F.col("rate")).alias("expected"))
     return totals.withColumn("ratio", F.when(F.col("expected") != 0, F.col("delayed") / F.col("expected")))
+
+
+def missing_policy_impact(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Delay rate and minutes per flight, with missing measures taken as 0 and with their rows left out.
+
+    ``rows`` still has NULL where a measure was not reported.  A figure is NULL without flights.
+    """
+    needed = ("arr_flights", "arr_del15", "arr_delay")
+    complete = F.lit(True)
+    for c in needed:
+        complete = complete & F.col(c).isNotNull()
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(f"{c}_filled") for c in needed]
+    sums += [F.sum(F.when(complete, F.col(c))).alias(f"{c}_complete") for c in needed]
+    totals = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(~complete).alias("n_incomplete"), *sums)
+    per_flight = lambda c, kind: rate(F.col(f"{c}_{kind}"), F.col(f"arr_flights_{kind}"))
+    return totals.select(
+        *keys, "n_rows", "n_incomplete",
+        *[per_flight("arr_del15", k).alias(f"rate_{k}") for k in ("filled", "complete")],
+        *[per_flight("arr_delay", k).alias(f"minutes_{k}") for k in ("filled", "complete")])

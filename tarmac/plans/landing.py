@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,8 @@ from tarmac.functions import trimmed_name_col
 from tarmac.operators.file_profile import profile_files
 from tarmac.operators.reconcile import row_counts
 from tarmac.plans.silver import SilverRun, raw_to_silver
-from tarmac.session import stage
-from tarmac.sinks import catalog
+from tarmac.session import scratch_dir, stage
+from tarmac.sinks import catalog, line_archive
 from tarmac.sources import landing
 from tarmac.sources.tables import load_table
 
@@ -47,6 +48,13 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, LINES_TABLE)
 
 
+def bronze_csv_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Keep every delivered line unchanged under ``root`` (by default a new scratch folder), and
+    give each archived file's length and digest, by which a rebuilt file can be checked."""
+    root = root or os.path.join(scratch_dir(spark), "tarmac", f"bronze-{uuid.uuid4().hex}")
+    return line_archive.file_digests(line_archive.archive_lines(_lines(spark, data_dir), root))
+
+
 def csv_encoding_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file: 'UTF-8' if its bytes are valid UTF-8, else 'ISO-8859-1'."""
     return landing.file_encodings(_lines(spark, data_dir))
@@ -157,3 +165,10 @@ def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     audit = spark.createDataFrame(rows, "section string, item string, value bigint").coalesce(1)
     audit.write.mode("overwrite").saveAsTable(name, path=os.path.join(place, f"{LANDING_TABLE}_load_audit") if place else None)
     return spark.table(name)
+
+# Reference SQL (DuckDB) of the archive's files.
+BRONZE_CSV_ARCHIVE_SQL = """
+SELECT file_name, count(*) AS n_lines, CAST(sum(octet_length(line)) + count(*) - 1 AS BIGINT) AS n_bytes,
+  sha256(unhex(string_agg(hex(line), '0A' ORDER BY line_no))) AS sha256
+FROM csv_lines GROUP BY file_name
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import schema
-from tarmac.operators import clean, profile, quality, reconcile
+from tarmac.operators import clean, profile, quality, reconcile, reference_fill
 from tarmac.plans.common import RAW_TABLE, raw_rows, silver_rows, silver_run
 from tarmac.plans.reference_sql import silver_sql, ustrip, with_silver
 from tarmac.plans.silver import raw_to_silver as clean_to_silver
@@ -175,6 +175,59 @@ def merge_into_store(spark: SparkSession, root: str, new: DataFrame, key: list[s
     return spark.createDataFrame(counts, "rows_replaced bigint, rows_kept bigint, rows_inserted bigint")
 
 
+def to_current_schema(stored: DataFrame) -> DataFrame:
+    """Rows of the earlier loader with today's columns, types and NULLs; rows in today's form stay as they are.
+
+    That loader wrote missing codes as the text 'NAN' and missing names as 'nan', and no date.
+    """
+    absent = dict.fromkeys(schema.CODE_COLUMNS, "NAN") | dict.fromkeys(schema.NAME_COLUMNS, "nan")
+    dated = clean.derive_period_date(stored)
+    return dated.select(*[
+        (F.nullif(F.col(c), F.lit(absent[c])) if c in absent else F.col(c).cast(t)).alias(c) for c, t in schema.SILVER_TYPES])
+
+
+def migrate_store(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the versioned table at ``root`` to the current schema, as its next version, and return it read back.
+
+    An invalid period, or a table that reads back with other columns or another number of rows,
+    fails the migration, and readers keep the version before it.
+    """
+    stored = versioned.read_current(spark, root)
+    if stored is None:
+        raise ValueError(f"no stored table under {root}")
+    n_rows = stored.count()
+
+    def whole(written: DataFrame) -> None:
+        found = written.count()
+        if found != n_rows or tuple(written.dtypes) != schema.SILVER_TYPES:
+            raise RuntimeError(f"migration wrote {found} of {n_rows} rows with columns {written.dtypes}")
+
+    versioned.write_parts(catalog.lookup_layout(to_current_schema(stored)), root, "year", check=whole)
+    return versioned.read_current(spark, root)
+
+
+def stored_silver_migration(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Migrate the table stored by the earlier loader so that it can be merged and compared with new loads.
+
+    It is taken from ``data_dir``, which is only read, into ``target`` (by default a new scratch
+    folder) and migrated there in place.
+    """
+    target = target or os.path.join(scratch_dir(spark), "tarmac", f"migrated-store-{uuid.uuid4().hex}")
+    if versioned.current_path(spark, target) is None:
+        versioned.write_parts(load_table(spark, data_dir, STORED_TABLE), target, "year")
+    return migrate_store(spark, target)
+
+
+def silver_reference_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver with missing carriers and names filled from the reference lists; logs how many per column."""
+    silver = silver_run(spark, data_dir).silver
+    filled = stage(reference_fill.fill_from_references(
+        silver, load_table(spark, data_dir, "carriers"), load_table(spark, data_dir, "airports")), "reference-filled")
+    for r in reference_fill.fill_counts(filled).collect():
+        log.info("%s: %d values filled, %d still missing", r["column_name"], r["filled"], r["missing"])
+    return filled.select(*silver.columns)
+
+
 def incremental_file_ingest(spark: SparkSession, data_dir: str, runs: int = 3, root: str | None = None) -> DataFrame:
     """Load the delivered files into silver in arrival order over ``runs`` runs.
 
@@ -268,3 +321,27 @@ UNION ALL
 SELECT column_name, 'extra_in_target', {len(schema.SILVER_COLUMNS)}, (SELECT count(*) FROM tgt) FROM tgt
 WHERE column_name NOT IN (SELECT column_name FROM src)
 """
+
+STORED_SILVER_MIGRATION_SQL = "SELECT " + ", ".join(
+    "make_date(year, month, 1) AS flight_date" if c == "flight_date"
+    else f"nullif({c}, '{'NAN' if c in schema.CODE_COLUMNS else 'nan'}') AS {c}" if t == "string"
+    else f"CAST({c} AS {t}) AS {c}" for c, t in schema.SILVER_TYPES) + " FROM silver_store"
+
+
+def _only(value: str, source: str) -> str:
+    return f"(SELECT CASE WHEN count(DISTINCT {value}) = 1 THEN min({value}) END FROM {source} AND {value} <> '')"
+
+
+_IN_FORCE = "c.valid_from <= flight_date AND (c.valid_to IS NULL OR flight_date < c.valid_to)"
+SILVER_REFERENCE_FILL_SQL = with_silver(f"""
+, c AS (SELECT upper({ustrip('carrier')}) AS code, {ustrip('carrier_name')} AS name, valid_from, valid_to FROM carriers),
+a AS (SELECT upper({ustrip('airport')}) AS code, {ustrip('airport_name')} AS name FROM airports),
+one AS (SELECT * REPLACE (CASE WHEN coalesce(carrier, '') <> '' THEN carrier ELSE coalesce(
+  {_only('c.code', "c WHERE c.name = carrier_name AND carrier_name <> '' AND " + _IN_FORCE)}, carrier) END AS carrier) FROM silver)
+SELECT * REPLACE (
+  CASE WHEN coalesce(carrier_name, '') <> '' THEN carrier_name ELSE coalesce(
+    {_only('c.name', "c WHERE c.code = carrier AND carrier <> '' AND " + _IN_FORCE)}, carrier_name) END AS carrier_name,
+  CASE WHEN coalesce(airport_name, '') <> '' THEN airport_name ELSE coalesce(
+    {_only('a.name', "a WHERE a.code = airport AND airport <> ''")}, airport_name) END AS airport_name)
+FROM one
+""").replace(")\n\n, c AS", "), c AS")

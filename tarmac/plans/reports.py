@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import schema
-from tarmac.operators import analytics
+from tarmac.operators import analytics, drivers
 from tarmac.operators.quantiles import exact_quantiles
-from tarmac.plans.common import RAW_TABLE, silver_rows
-from tarmac.plans.reference_sql import ustrip, with_silver
+from tarmac.plans.common import RAW_TABLE, raw_rows, silver_rows
+from tarmac.plans.reference_sql import cleaning_ctes, ustrip, with_silver
+from tarmac.plans.silver import unfilled_rows
 from tarmac.session import stage
 from tarmac.sources.tables import load_table
 
@@ -137,6 +138,21 @@ def carrier_rate_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.rate_vs_expected(silver_rows(spark, data_dir))
 
 
+def delay_driver_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What year, calendar month, carrier and airport each contribute to late flights, all else equal."""
+    return drivers.driver_effects(silver_rows(spark, data_dir))
+
+
+def delay_rate_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's part in the yearly change of the delay rate: its punctuality, and flights that moved."""
+    return drivers.rate_change_drivers(silver_rows(spark, data_dir))
+
+
+def missing_data_policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers' yearly figures with unreported measures taken as zero, and with their rows left out."""
+    return analytics.missing_policy_impact(unfilled_rows(raw_rows(spark, data_dir)), ["carrier", "year"])
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 _SUMS = """CAST(sum(arr_flights) AS BIGINT) AS flights, CAST(sum(arr_del15) AS BIGINT) AS delayed,
 CAST(sum(arr_cancelled) AS BIGINT) AS cancelled, CAST(sum(arr_diverted) AS BIGINT) AS diverted,
@@ -264,3 +280,28 @@ SELECT s.carrier, s.year, CAST(sum(arr_flights) AS BIGINT) AS flights, CAST(sum(
 FROM silver s JOIN there t ON s.airport IS NOT DISTINCT FROM t.airport AND s.year = t.year AND s.month = t.month
 GROUP BY s.carrier, s.year
 """).replace(")\n\n, there AS", "), there AS")
+
+DELAY_RATE_CHANGE_DRIVERS_SQL = with_silver("""
+, g AS (SELECT year, carrier, airport, sum(arr_flights) AS n, sum(arr_del15) / sum(arr_flights) AS r FROM silver
+        WHERE arr_flights > 0 GROUP BY ALL),
+t AS (SELECT year, sum(n) AS n, sum(n * r) / sum(n) AS r FROM g GROUP BY year),
+k AS (SELECT DISTINCT y.year, carrier, airport FROM t y JOIN t p ON p.year = y.year - 1 JOIN g ON g.year IN (y.year, p.year)),
+v AS (SELECT k.year, k.carrier, coalesce(a.n, 0) / t1.n AS s1, coalesce(b.n, 0) / t0.n AS s0,
+        coalesce(a.r, b.r) AS r1, coalesce(b.r, a.r) AS r0, (t1.r + t0.r) / 2 AS overall
+      FROM k JOIN t t1 ON t1.year = k.year JOIN t t0 ON t0.year = k.year - 1
+      LEFT JOIN g a ON a.year = k.year AND a.carrier IS NOT DISTINCT FROM k.carrier AND a.airport IS NOT DISTINCT FROM k.airport
+      LEFT JOIN g b ON b.year = k.year - 1 AND b.carrier IS NOT DISTINCT FROM k.carrier AND b.airport IS NOT DISTINCT FROM k.airport)
+SELECT year, carrier, sum((s0 + s1) / 2 * (r1 - r0)) AS punctuality, sum((s1 - s0) * ((r0 + r1) / 2 - overall)) AS shift
+FROM v GROUP BY year, carrier
+""").replace(")\n\n, g AS", "), g AS")
+
+MISSING_DATA_POLICY_IMPACT_SQL = cleaning_ctes() + f"""
+, m AS (SELECT upper({ustrip('carrier')}) AS carrier, year, greatest(arr_flights, CASE WHEN arr_flights IS NOT NULL THEN 0 END) AS f,
+          greatest(arr_del15, CASE WHEN arr_del15 IS NOT NULL THEN 0 END) AS d,
+          greatest(arr_delay, CASE WHEN arr_delay IS NOT NULL THEN 0 END) AS minutes,
+          arr_flights IS NOT NULL AND arr_del15 IS NOT NULL AND arr_delay IS NOT NULL AS whole FROM typed)
+SELECT carrier, year, count(*) AS n_rows, count(*) FILTER (NOT whole) AS n_incomplete,
+  coalesce(sum(d), 0) / nullif(sum(f), 0) AS rate_filled, sum(d) FILTER (whole) / nullif(sum(f) FILTER (whole), 0) AS rate_complete,
+  coalesce(sum(minutes), 0) / nullif(sum(f), 0) AS minutes_filled, sum(minutes) FILTER (whole) / nullif(sum(f) FILTER (whole), 0) AS minutes_complete
+FROM m GROUP BY carrier, year
+"""

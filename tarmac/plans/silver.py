@@ -185,6 +185,12 @@ def clean_rows(raw: DataFrame, standardize: bool = True) -> DataFrame:
     return df.where(F.col("flight_date").isNotNull())
 
 
+def unfilled_rows(raw: DataFrame) -> DataFrame:
+    """Rows as `clean_rows` gives them, but with missing measures left NULL."""
+    df = clean.clamp_negatives(clean.cast_types(clean.drop_duplicate_rows(clean.standardize_headers(raw))))
+    return clean.derive_period_date(clean.normalize_codes(df)).where(F.col("flight_date").isNotNull())
+
+
 def clean_each_row(raw: DataFrame) -> DataFrame:
     """Rows typed, repaired, normalized and dated, each by itself: repeated rows stay, none is flagged."""
     df = repaired_frame(clean.cast_types(clean.nan_as_null(raw)))

@@ -28,6 +28,11 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
 def versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
     """(number, complete) of every version folder under ``root``."""
     p, fs = _fs(spark, root)
@@ -105,10 +110,12 @@ def part_name(value) -> str:
     return f"{_PART}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
 
 
-def write_parts(df: DataFrame, root: str, by: str) -> list[str]:
+def write_parts(df: DataFrame, root: str, by: str,
+                check: Callable[[DataFrame], None] = lambda written: None) -> list[str]:
     """Write ``df`` divided by the integer column ``by`` as the next version and return the parts written.
 
     These parts replace their namesakes; all other parts stay as and where they are.
+    ``check`` gets the version read back before it counts; if it raises, it never does.
     """
     spark = df.sparkSession
     parts, path = current_parts(spark, root), _next_path(spark, root)
@@ -118,6 +125,7 @@ def write_parts(df: DataFrame, root: str, by: str) -> list[str]:
     if not written and not parts:  # an empty table still has columns
         written = {"none": os.path.join(path, "rows", "none")}
         df.limit(0).write.parquet(written["none"])
+    check(spark.read.parquet(*(parts | written).values()))
     spark.createDataFrame(sorted((parts | written).items()), "part string, folder string").coalesce(1).write.parquet(os.path.join(path, _PARTS))
     _complete(spark, path)
     return sorted(written)

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.helpers import compare_with_sql, data_dir
-from tarmac.plans import cleaning, gold, loading, profiling, quality, reports, sketches, streams
+from tarmac.plans import cleaning, gold, landing, loading, profiling, quality, reports, sketches, streams
 
 # (name, job, reference SQL, compare in order)
 CASES = [
@@ -68,6 +68,11 @@ CASES = [
     ("reconcile_columns", loading.reconcile_columns, loading.RECONCILE_COLUMNS_SQL, False),
     ("reporting_gaps", reports.reporting_gaps, reports.REPORTING_GAPS_SQL, False),
     ("carrier_rate_vs_expected", reports.carrier_rate_vs_expected, reports.CARRIER_RATE_VS_EXPECTED_SQL, False),
+    ("delay_rate_change_drivers", reports.delay_rate_change_drivers, reports.DELAY_RATE_CHANGE_DRIVERS_SQL, False),
+    ("missing_data_policy_impact", reports.missing_data_policy_impact, reports.MISSING_DATA_POLICY_IMPACT_SQL, False),
+    ("stored_silver_migration", loading.stored_silver_migration, loading.STORED_SILVER_MIGRATION_SQL, False),
+    ("silver_reference_fill", loading.silver_reference_fill, loading.SILVER_REFERENCE_FILL_SQL, False),
+    ("bronze_csv_archive", landing.bronze_csv_archive, landing.BRONZE_CSV_ARCHIVE_SQL, False),
     ("gold_star_schema", gold.gold_star_schema, gold.GOLD_STAR_SCHEMA_SQL, False),
     ("stream_monthly_counts", streams.stream_monthly_counts, streams.STREAM_MONTHLY_COUNTS_SQL, False),
 ]
