@@ -20,47 +20,36 @@ from tarmac.plans.silver import clean_rows
 from tarmac.streaming.sources import parquet_stream, path_status
 
 
-def _previous_max(spark: SparkSession, state: str, batch_id: int):
-    """Latest event date over all earlier micro-batches, or None."""
-    if path_status(spark, state) is None:
-        return None
-    return spark.read.parquet(state).where(F.col("batch_id") < batch_id).agg(F.max("max_event")).first()[0]
+def _watermarks(newest: DataFrame, manifest: DataFrame, delay_months: int) -> DataFrame:
+    """Per file, the newest event date of all files that arrived before it, minus the delay.
 
-
-def _file_order(batch: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The batch's files with their arrival rank inside the batch."""
-    files = batch.select("file_id").distinct().join(manifest.select("file_id", "received_at"), "file_id")
-    return files.withColumn("__rank", F.row_number().over(Window.orderBy("received_at", "file_id")))
+    ``newest`` has ``file_id`` and ``newest``, a row per file and micro-batch at most.
+    """
+    files = newest.groupBy("file_id").agg(F.max("newest").alias("newest")).join(manifest.select("file_id", "received_at"), "file_id")
+    before = Window.orderBy("received_at", "file_id").rowsBetween(Window.unboundedPreceding, -1)
+    return files.select("file_id", F.add_months(F.max("newest").over(before), -delay_months).alias("watermark"))
 
 
 def late_rows(spark: SparkSession, source: str, manifest: DataFrame, out: str, checkpoint: str,
               delay_months: int = 3, files_per_batch: int | None = None) -> DataFrame:
     """Rows whose event month is before the watermark when their file is processed.
 
-    A file's watermark is the latest event date of every file processed before it
+    A file's watermark is the latest event date of every file that arrived before it
     minus ``delay_months``.  Late rows go to their own output (``out/late``)
-    instead of being dropped; per-batch maximum event dates are kept in ``out/state``.
-    ``source`` must offer its files in arrival order, since earlier batches set the watermark.
+    instead of being dropped; each micro-batch keeps its files' latest event dates in
+    ``out/state``.  ``source`` must offer rows in the arrival order of their files, but a
+    file's rows may come in several micro-batches: they never raise their own watermark.
     """
     state, late_dir = os.path.join(out, "state"), os.path.join(out, "late")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        prev = _previous_max(s, state, batch_id)
-        ev = period_date(F.col("year"), F.col("month"), lenient=True)
-        rows = batch.join(manifest.select("file_id"), "file_id", "left_semi").withColumn("__ev", ev)
-        per_file = rows.groupBy("file_id").agg(F.max("__ev").alias("__max")).join(
-            _file_order(batch, manifest), "file_id")
-        before = Window.orderBy("__rank").rowsBetween(Window.unboundedPreceding, -1)
-        earlier = F.max("__max").over(before)
-        if prev is not None:
-            earlier = F.greatest(earlier, F.lit(prev))
-        wm = per_file.select("file_id", F.add_months(earlier, -delay_months).alias("watermark"))
-        (rows.join(wm, "file_id").where(F.col("__ev") < F.col("watermark"))
+        rows = batch.withColumn("__ev", period_date(F.col("year"), F.col("month"), lenient=True))
+        rows.groupBy("file_id").agg(F.max("__ev").alias("newest")).write.mode("overwrite").parquet(
+            os.path.join(state, f"batch_id={batch_id}"))
+        newest = batch.sparkSession.read.parquet(state).where(F.col("batch_id") <= batch_id)
+        (rows.join(_watermarks(newest, manifest, delay_months), "file_id").where(F.col("__ev") < F.col("watermark"))
          .select("file_id", "year", "month", "carrier", "airport", F.col("watermark").cast("date").alias("watermark"))
          .write.mode("overwrite").parquet(os.path.join(late_dir, f"batch_id={batch_id}")))
-        rows.agg(F.max("__ev").alias("max_event")).select(F.lit(batch_id).alias("batch_id"), "max_event").write.mode(
-            "overwrite").parquet(os.path.join(state, f"b={batch_id}"))
 
     q = (parquet_stream(spark, source, max_files_per_trigger=files_per_batch).writeStream
          .option("checkpointLocation", checkpoint).foreachBatch(handle).trigger(availableNow=True).start())
@@ -74,19 +63,23 @@ def latest_month_totals(spark: SparkSession, source: str, manifest: DataFrame, o
                         files_per_batch: int | None = None) -> DataFrame:
     """Per carrier and month totals of the current rows, kept as files stream in.
 
-    Each batch appends its rows to ``out/delivered`` and recomputes the months that it
-    touches from the latest delivery of each natural key, whatever order files came in.
-    A month's totals are those of the last batch that touched it.
+    Each batch appends its rows to ``out/delivered``, in folders by year, and recomputes the
+    months that it touches from the latest delivery of each natural key, whatever order files
+    came in; it reads only the years of those months.  A month's totals are those of the last
+    batch that touched it.
     """
     delivered, totals = os.path.join(out, "delivered"), os.path.join(out, "totals")
     month = ["year", "month"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        mine = os.path.join(delivered, f"batch_id={batch_id}")
-        batch.write.mode("overwrite").parquet(mine)
-        touched = s.read.parquet(mine).select(*month).distinct()
-        so_far = s.read.parquet(delivered).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        by_year = batch.withColumn("__year", F.coalesce("year", F.lit(0)))
+        by_year.write.mode("overwrite").partitionBy("__year").parquet(os.path.join(delivered, f"batch_id={batch_id}"))
+        # A batch without rows leaves no file to take the columns from.
+        so_far = s.read.schema(by_year.schema.add("batch_id", "long")).parquet(delivered)
+        touched = so_far.where(F.col("batch_id") == batch_id).select("__year", *month).distinct()
+        years = [r["__year"] for r in touched.select("__year").distinct().collect()]
+        so_far = so_far.where((F.col("batch_id") <= batch_id) & F.col("__year").isin(years)).drop("batch_id", "__year")
         rows = so_far.join(touched, [so_far[c].eqNullSafe(touched[c]) for c in month], "left_semi")
         month_totals(latest_delivery(rows, manifest).drop("file_id")).write.mode("overwrite").parquet(
             os.path.join(totals, f"batch_id={batch_id}"))

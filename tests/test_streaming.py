@@ -6,6 +6,7 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, compare_with_sql, data_dir
 from tarmac.plans import cleaning, streams
@@ -68,3 +69,34 @@ def test_month_totals_restart_and_take_files_in_any_order(spark):
         arrival.latest_month_totals(spark, source, files, out, checkpoint)
     restarted = arrival.latest_month_totals(spark, source, files, out, checkpoint)
     compare_with_sql(restarted, streams.STREAM_LATEST_MONTH_TOTALS_SQL, d)
+
+
+def test_late_rows_of_a_file_that_comes_in_two_batches(spark):
+    d, root = data_dir("sf0.001"), tempfile.mkdtemp(prefix="stream-test-")
+    raw, files = (spark.read.parquet(os.path.join(d, f"{name}.parquet")) for name in ("delay_stats", "raw_files"))
+    source, out, checkpoint = (os.path.join(root, x) for x in ("source", "out", "checkpoint"))
+    known = files.orderBy("received_at", "file_id").collect()
+    split = known[len(known) // 2]["file_id"]
+    rank = F.array_position(F.array(*[F.lit(f["file_id"]) for f in known]), F.col("file_id"))
+    half = F.col("year") * 12 + F.col("month") > raw.where(F.col("file_id") == split).agg(F.median(F.col("year") * 12 + F.col("month"))).first()[0]
+    second = (rank > len(known) // 2 + 1) | ((F.col("file_id") == split) & ~half)
+    assert raw.where(F.col("file_id") == split).select(second).distinct().count() == 2
+    for part in (~second, second):  # the file's newest months come first
+        raw.where(part).coalesce(1).write.mode("append").parquet(source)
+        found = arrival.late_rows(spark, source, files, out, checkpoint)
+    compare_with_sql(found, streams.STREAM_LATE_ROWS_SQL, d)
+
+
+def test_month_totals_read_only_the_years_of_a_batch(spark):
+    d, root = data_dir("sf0.001"), tempfile.mkdtemp(prefix="stream-test-")
+    raw, files = (spark.read.parquet(os.path.join(d, f"{name}.parquet")) for name in ("delay_stats", "raw_files"))
+    source, out, checkpoint = (os.path.join(root, x) for x in ("source", "out", "checkpoint"))
+    raw.where("year < 2010").coalesce(1).write.parquet(source)
+    arrival.latest_month_totals(spark, source, files, out, checkpoint)
+    for gone in glob.glob(os.path.join(out, "delivered", "batch_id=0", "__year=2004", "*.parquet")):
+        with open(gone, "wb") as f:
+            f.write(b"unreadable")  # a later batch without 2004 must not need it
+    raw.where("year < 0").coalesce(1).write.mode("append").parquet(source)  # no rows
+    arrival.latest_month_totals(spark, source, files, out, checkpoint)
+    raw.where("year >= 2010").coalesce(1).write.mode("append").parquet(source)
+    compare_with_sql(arrival.latest_month_totals(spark, source, files, out, checkpoint), streams.STREAM_LATEST_MONTH_TOTALS_SQL, d)
