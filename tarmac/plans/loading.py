@@ -220,7 +220,7 @@ def stored_silver_migration(spark: SparkSession, data_dir: str, target: str | No
 
 def silver_reference_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver with missing carriers and names filled from the reference lists; logs how many per column."""
-    silver = silver_run(spark, data_dir).silver
+    silver = stage(silver_run(spark, data_dir).silver, "silver-to-fill")  # each list is asked about it before the fill
     filled = stage(reference_fill.fill_from_references(
         silver, load_table(spark, data_dir, "carriers"), load_table(spark, data_dir, "airports")), "reference-filled")
     for r in reference_fill.fill_counts(filled).collect():
