@@ -11,6 +11,7 @@ from tarmac.operators import sketches
 from tarmac.operators.quantiles import approx_quantiles, exact_quantiles
 from tarmac.plans.common import silver_rows, silver_run
 from tarmac.plans.reference_sql import with_silver
+from tarmac.session import stage
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,15 +48,15 @@ def stratified_sample_by_carrier(spark: SparkSession, data_dir: str, p: float =
 def exact_quartiles_large(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact interpolated quartiles of the six delay columns of the cleaned rows.
 
-    The columns are stacked into (column_name, value) and solved together as six
-    groups of one rank-bracket refinement, so the cost is a few passes over the
-    values whatever their number of distinct values.
+    The columns are stored side by side once, and each pass stacks them into (column_name,
+    value) as it reads.  They are solved together as six groups of one rank-bracket refinement,
+    so the cost is a few passes over the values whatever their number of distinct values.
     """
-    s = silver_rows(spark, data_dir)
+    s = stage(silver_rows(spark, data_dir).select(*schema.DELAY_COLUMNS), "delay-columns")
     stacked = s.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
         for c in schema.DELAY_COLUMNS])).alias("e")).select("e.*")
-    return exact_quantiles(stacked, "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"], by=["column_name"])
+    return exact_quantiles(stacked, "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"], by=["column_name"], stage_input=False)
 
 
 EXACT_QUARTILES_LARGE_SQL = with_silver(" UNION ALL ".join(
