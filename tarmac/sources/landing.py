@@ -177,11 +177,10 @@ def read_landing_files(spark, paths) -> DataFrame:
     that no byte sequence can fail, split on line feeds and mapped back to the
     original bytes.  The result feeds ``decoded_lines`` like the lines table does.
     """
-    files = spark.read.format("binaryFile").load(paths)
+    files = spark.read.format("binaryFile").load(paths).where(F.octet_length("content") > 0)
     text = F.decode(F.col("content"), LATIN1)
-    lines = files.select(F.col("path").alias("file_name"), F.posexplode(F.split(text, "\n")).alias("i", "t"))
     # A final line feed ends the last line; it does not start an empty one.
-    last = F.max("i").over(Window.partitionBy("file_name"))
-    lines = lines.withColumn("__last", last).where(~((F.col("i") == F.col("__last")) & (F.col("t") == "")))
+    ended = F.when(F.endswith(text, F.lit("\n")), F.left(text, F.length(text) - 1)).otherwise(text)
+    lines = files.select(F.col("path").alias("file_name"), F.posexplode(F.split(ended, "\n")).alias("i", "t"))
     return lines.select("file_name", (F.col("i") + 1).cast("bigint").alias("line_no"),
                         F.encode(F.col("t"), LATIN1).alias("line"))

@@ -134,6 +134,17 @@ def test_files_on_disk_read_like_the_lines_table(spark):
     assert got == expected
 
 
+def test_line_ends_of_files_on_disk(spark, tmp_path):
+    contents = {"empty": b"", "feed": b"\n", "open": b"a\n\xe9", "closed": b"a\r\nb\n", "blank": b"a\n\n", "one": b"x"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    got = {name: [] for name in contents}
+    for r in landing_source.read_landing_files(spark, str(tmp_path)).orderBy("line_no").collect():
+        got[os.path.basename(r["file_name"])].append((r["line_no"], bytes(r["line"])))
+    want = {name: content.removesuffix(b"\n").split(b"\n") if content else [] for name, content in contents.items()}
+    assert got == {name: [*enumerate(lines, 1)] for name, lines in want.items()}
+
+
 def test_landing_load_equals_silver_of_the_scan(spark):
     d = data_dir(FOLDER)
     out = landing.csv_files_to_silver_table(spark, d)
