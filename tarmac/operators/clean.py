@@ -12,10 +12,11 @@ from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from tarmac import schema
 from tarmac.functions import nan_to_null, standard_name, to_count, to_delay, to_period, ustrip
+from tarmac.operators.repeats import split_by_sharing
 
 
 def quoted(name: str) -> Column:
@@ -96,19 +97,29 @@ def count_copies(df: DataFrame, copies: str = "copies", nan_is_null: bool = Fals
 
     Rows compare on every column exactly as read: NULLs equal each other, NaN
     equals NaN, text must match exactly (``nan_is_null`` first turns NaN into
-    NULL, for cleaners that treat NaN as missing).  Map-side partial aggregation
-    collapses repeated rows before the shuffle, so a row repeated millions of
+    NULL, for cleaners that treat NaN as missing).  Rows that no other may equal
+    stay where they are; only the rest are shuffled whole.  There, map-side partial
+    aggregation collapses repeated rows first, so a row repeated millions of
     times costs one record per input partition, not a hot reducer.
+    ``df`` is read three times: stage an expensive one first.
     """
     if nan_is_null:
         df = nan_as_null(df)
+    df = _one_zero(df)
     cols = [quoted(c) for c in df.columns]
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(copies))
+    alone, rest = split_by_sharing(df, cols)
+    return alone.withColumn(copies, F.lit(1).cast("bigint")).unionAll(rest.groupBy(*cols).agg(F.count(F.lit(1)).alias(copies)))
+
+
+def _one_zero(df: DataFrame) -> DataFrame:
+    """Negative zero becomes zero in floating columns, as in the keys of a grouping."""
+    return df.select(*[(quoted(f.name) + F.lit(0).cast(f.dataType)).alias(f.name) if isinstance(f.dataType, (DoubleType, FloatType))
+                       else quoted(f.name) for f in df.schema.fields])
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     """Keep one of each set of rows equal in every column (NaN as NULL)."""
-    return nan_as_null(df).dropDuplicates()
+    return count_copies(df, "__copies", nan_is_null=True).drop("__copies")
 
 
 def typed_column(name: str, dtype) -> Column | None:
