@@ -24,16 +24,18 @@ def _only_value(offers: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _fill(rows: DataFrame, column: str, offers: DataFrame, by: list[str]) -> DataFrame:
-    """Fill ``column`` where it is missing and ``offers`` has a value; ``__filled_<column>`` tells where."""
+    """Fill ``column`` where it is missing and ``offers`` has a value; ``__filled_<column>`` tells where.
+
+    Only rows with a gap are joined; all others stay where they are.
+    """
+    gap = is_missing(F.col(column))
+    whole, rows = rows.where(~gap).withColumn(f"__filled_{column}", F.lit(False)), rows.where(gap)
     named = offers.select(*[F.col(k).alias(f"__{k}") for k in by], F.col("offered").alias("__offered"))
-    match = is_missing(F.col(column))
-    for k in by:
-        match = match & (F.col(k) == F.col(f"__{k}"))
-    joined = rows.join(named, match, "left")
+    joined = rows.join(named, [F.col(k) == F.col(f"__{k}") for k in by], "left")
     found = F.col("__offered").isNotNull()
-    return joined.withColumns({
+    return whole.unionByName(joined.withColumns({
         column: F.when(found, F.col("__offered")).otherwise(F.col(column)), f"__filled_{column}": found,
-    }).drop("__offered", *[f"__{k}" for k in by])
+    }).drop("__offered", *[f"__{k}" for k in by]))
 
 
 def _listed_then(rows: DataFrame, carriers: DataFrame, known: str, wanted: str) -> DataFrame:
