@@ -40,7 +40,8 @@ def stratified_sample(df: DataFrame, stratum: str, p: float = 0.01, m: int = 100
     m/p rows, so no large group is ever sorted).  The draw is staged once, so the
     weights and the rows come from the same draw even if a task is retried.
     """
-    sizes = df.groupBy(stratum).agg(F.count(F.lit(1)).alias("__n"))
+    # Stored, so that Spark knows how small the sizes are before it plans to shuffle every row for them.
+    sizes = stage(df.groupBy(stratum).agg(F.count(F.lit(1)).alias("__n")), "stratum-sizes")
     big = F.col("__n") * F.lit(p) >= F.lit(m)
     j = df.join(sizes, df[stratum].eqNullSafe(sizes[stratum]), "inner").drop(sizes[stratum])
     j = j.withColumn("__r", F.rand(seed))
