@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tarmac import schema
 from tarmac.functions import is_number_text, ustrip
 from tarmac.operators.clean import nan_as_null, period_date, quoted
+from tarmac.operators.repeats import split_by_sharing
+from tarmac.session import stage
 
 
 def normalized_code(c: Column) -> Column:
@@ -152,14 +154,16 @@ def revision_changes(rows: DataFrame, files: DataFrame) -> DataFrame:
 def latest_delivery(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Rows of each natural key's most recently received file (ties: larger file id).
 
-    The winner per key is a grouped max (partial aggregation, so a hot key costs
-    one record per partition), then joined back on key and file.
+    Rows of keys that one file alone delivers are all kept where they are.  For the
+    others, the winner per key is a grouped max (partial aggregation, so a hot key
+    costs one record per partition), then joined back on key and file.
     """
     j = with_manifest(rows, files, ["received_at"])
-    keyed = j.select("*", *[c.alias(f"__k{i}") for i, c in enumerate(normalized_key(j))])
+    one_file, several = split_by_sharing(j, normalized_key(j), F.col("file_id"))
+    keyed = several.select("*", *[c.alias(f"__k{i}") for i, c in enumerate(normalized_key(several))])
     kcols = [f"__k{i}" for i in range(4)]
     win = keyed.groupBy(*kcols).agg(F.max(F.struct("received_at", "file_id")).getField("file_id").alias("__win"))
     w = win.select(*[F.col(k).alias(f"{k}w") for k in kcols], "__win")
     cond = [keyed[k].eqNullSafe(w[f"{k}w"]) for k in kcols] + [keyed["file_id"] == w["__win"]]
-    kept = keyed.join(w, cond, "left_semi")
-    return kept.drop(*kcols, "received_at")
+    kept = keyed.join(w, cond, "left_semi").drop(*kcols)
+    return stage(one_file.unionByName(kept).drop("received_at"), "latest-delivery")
