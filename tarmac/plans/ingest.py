@@ -72,7 +72,8 @@ def ingest_run(spark: SparkSession, root: str, rows: DataFrame, files: DataFrame
     batch = hashlib.sha1(",".join(map(str, ids)).encode()).hexdigest()[:16]
     batch = f"b{batch}"  # else an id such as 12e9012 is read back as a number
     chosen = spark.createDataFrame(batch_files, "file_id bigint, received_at timestamp")
-    batch_rows = rows.join(chosen.select("file_id"), "file_id", "left_semi")
+    # Spark does not know how few these are, and would shuffle every row for them.
+    batch_rows = rows.join(F.broadcast(chosen.select("file_id")), "file_id", "left_semi")
     batch_rows.write.mode("overwrite").parquet(os.path.join(root, "bronze", f"batch={batch}"))
     chosen.write.mode("overwrite").parquet(os.path.join(root, "ledger", f"batch={batch}"))
     silver = rebuild_silver(spark, root)

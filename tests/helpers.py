@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import DataFrameWriter
 
 
 def data_root() -> str:
@@ -87,3 +88,15 @@ def compare_with_sql(df, sql: str, data_dir: str, ordered=False, rel=1e-9, abs_t
     got = df.collect()
     assert_same_rows(got, expected, columns=df.columns, rel=rel, abs_tol=abs_tol, ordered=ordered)
     return got
+
+
+def plans_of_writes(monkeypatch) -> dict[str, str]:
+    """The plans of all tables written as Parquet from now on, by path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def noting(self, path, *args, **kwargs):
+        plans[path] = self._df._jdf.queryExecution().executedPlan().toString()
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, data_dir, duck
+from tests.helpers import assert_same_rows, data_dir, duck, plans_of_writes
 from tarmac.plans import ingest, landing, loading
 from tarmac.plans.reference_sql import silver_sql
 from tarmac.sinks import catalog
@@ -56,6 +56,17 @@ def test_ingest_survives_a_stop_between_ledger_and_silver(spark, monkeypatch):
     assert_same_rows(silver.collect(), _expected_ingest(d), columns=silver.columns)
 
 
+def test_ingest_takes_a_batch_without_shuffling_all_rows(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "file_id bigint, carrier string")
+    files = spark.sql("SELECT id AS file_id, timestamp_seconds(id) AS received_at, CAST(NULL AS bigint) AS supersedes FROM range(1, 3)")
+    monkeypatch.setattr(ingest, "rebuild_silver", lambda spark, root: None)
+    plans = plans_of_writes(monkeypatch)
+    ingest.ingest_run(spark, str(tmp_path), rows, files, max_files=1)
+    batch, = [plan for path, plan in plans.items() if "bronze" in path]
+    assert "Join" in batch and "Exchange hashpartitioning" not in batch
+    assert ingest.loaded_rows(spark, str(tmp_path)).count() == 2
+
+
 def test_catalog_load_twice_and_year_lookup(spark):
     d = data_dir(FOLDER)
     first = loading.silver_catalog_load(spark, d).collect()
