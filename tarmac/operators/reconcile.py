@@ -71,8 +71,13 @@ def load_changes(old: DataFrame, new: DataFrame, key: list[str], measures: list[
     return per_key.groupBy("year", status.alias("status")).agg(F.count(F.lit(1)).alias("n_keys"))
 
 
-def _with_hit(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
-    """``stored`` with ``__hit``, true where ``new`` has a row of the same key (NULL equals NULL)."""
+def mark_replaced(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
+    """``stored`` with ``__hit``, true where ``new`` has a row of the same key (NULL equals NULL).
+
+    Rows marked before are returned as they are: stage them once for both the counts and the merge.
+    """
+    if "__hit" in stored.columns:
+        return stored
     keys = new.select(*[quoted(k).alias(f"__new_{k}") for k in key]).distinct().withColumn("__hit", F.lit(True))
     same = [quoted(k).eqNullSafe(F.col(f"__new_{k}")) for k in key]
     return stored.join(keys, same, "left").select(*[quoted(c) for c in stored.columns], F.coalesce("__hit", F.lit(False)).alias("__hit"))
@@ -83,12 +88,12 @@ def upsert_by_key(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFram
 
     Keys compare exactly and NULL equals NULL, so merging the same rows again changes nothing.
     """
-    new = new.select(*[quoted(f.name).cast(f.dataType).alias(f.name) for f in stored.schema.fields])
-    return _with_hit(stored, new, key).where("NOT __hit").drop("__hit").unionByName(new)
+    kept = mark_replaced(stored, new, key).where("NOT __hit").drop("__hit")
+    return kept.unionByName(new.select(*[quoted(f.name).cast(f.dataType).alias(f.name) for f in kept.schema.fields]))
 
 
 def upsert_counts(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
     """How many stored rows a merge replaces, how many it keeps, and how many it inserts."""
-    side = _with_hit(stored.select(*key), new, key).select(F.when(F.col("__hit"), "replaced").otherwise("kept").alias("__what"))
+    side = mark_replaced(stored, new, key).select(F.when(F.col("__hit"), "replaced").otherwise("kept").alias("__what"))
     tagged = side.unionByName(new.select(F.lit("inserted").alias("__what")))
     return tagged.agg(*[F.count_if(F.col("__what") == w).alias(f"rows_{w}") for w in ("replaced", "kept", "inserted")])

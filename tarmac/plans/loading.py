@@ -169,6 +169,7 @@ def merge_into_store(spark: SparkSession, root: str, new: DataFrame, key: list[s
     old = spark.read.schema(stored.schema).parquet(*touched) if touched else stored.limit(0)
     if not parts:  # stored in one piece so far: divided from now on
         old = stored
+    old = stage(reconcile.mark_replaced(old, new, key), "merge-stored")  # the counts, the layout and the merge each read it
     counts = reconcile.upsert_counts(old, new, key).withColumn("rows_kept", F.col("rows_kept") + (stored.count() - old.count())).collect()
     if names:
         versioned.write_parts(catalog.lookup_layout(reconcile.upsert_by_key(old, new, key)), root, "year")

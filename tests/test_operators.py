@@ -11,6 +11,7 @@ from tarmac.functions import standard_name, ustrip
 from tarmac.operators import clean, profile
 from tarmac.operators.quantiles import exact_quantiles
 from tarmac.plans.silver import raw_to_silver
+from tests.helpers import plans_of_writes
 
 
 def test_standard_names():
@@ -189,6 +190,20 @@ def test_trim_headers_and_select_by_type(spark):
     assert clean.select_by_type(trimmed, "categorical").columns == ["carrier"]
 
 
+def test_merge_matches_stored_rows_once(spark, tmp_path, monkeypatch):
+    from tarmac.plans.loading import merge_into_store
+    from tarmac.sinks import versioned
+
+    ddl = "year int, month int, carrier string, airport string, arr_flights int"
+    versioned.write_parts(spark.createDataFrame([(2020, 1, None, "JFK", 1), (2020, 2, "AA", "JFK", 2)], ddl), str(tmp_path), "year")
+    plans = plans_of_writes(monkeypatch)
+    counts = merge_into_store(spark, str(tmp_path), spark.createDataFrame([(2020, 1, None, "JFK", 3)], ddl), ["year", "month", "carrier", "airport"]).first()
+    assert tuple(counts) == (1, 1, 1)
+    assert sum("Join" in plan for plan in plans.values()) == 1
+    assert not any("Join" in plan for path, plan in plans.items() if path.endswith("/rows"))
+    assert sorted(r["arr_flights"] for r in versioned.read_current(spark, str(tmp_path)).collect()) == [2, 3]
+
+
 def test_merge_into_store_replaces_matching_keys(spark, tmp_path):
     from tarmac.plans.loading import merge_into_store as upsert_in_place
     from tarmac.sinks import versioned
