@@ -25,7 +25,7 @@ by key; without groups it is a handful of numbers applied as literals.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -140,7 +140,7 @@ def _narrow(data, state, keys, nk, _open, buckets) -> DataFrame:
         lo, hi = F.col(f"lo{k}"), F.col(f"hi{k}")
         b = F.least(F.floor((v - lo) / (hi - lo) * F.lit(float(buckets))), F.lit(buckets - 1)).cast("int")
         items.append(F.when(_open(k) & v.between(lo, hi), F.struct(F.lit(k).alias("k"), b.alias("b"))))
-    ex = j.select(*keys, v, F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("e"))
+    ex = j.select(*keys, v, F.explode(F.array(*items)).alias("e")).where("e IS NOT NULL")
     hist = ex.groupBy(*keys, F.col("e.k").alias("k"), F.col("e.b").alias("b")).agg(
         F.count(F.lit(1)).alias("c"), F.min("__v").alias("bmn"), F.max("__v").alias("bmx"))
     long = _long_state(state, keys, nk)
@@ -195,7 +195,7 @@ def _pick(data: DataFrame, state: DataFrame, keys: list[str], nk: int) -> DataFr
     v = F.col("__v")
     items = [F.when((F.col(f"rep{k}") == k) & v.between(F.col(f"lo{k}"), F.col(f"hi{k}")), F.lit(k))
              for k in range(nk)]
-    ex = j.select(*keys, v, F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("k"))
+    ex = j.select(*keys, v, F.explode(F.array(*items)).alias("k")).where("k IS NOT NULL")
     cand = ex.groupBy(*keys, "k", "__v").agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy(*keys, "k").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cand = cand.withColumn("cum", F.sum("c").over(w))
@@ -210,6 +210,14 @@ def _pick(data: DataFrame, state: DataFrame, keys: list[str], nk: int) -> DataFr
     return cand.groupBy(*keys, *fcols).agg(*hits)
 
 
+def _in_bracket(v: Column, brackets: list[tuple], found: Callable[[int, float, float], Column]) -> Column:
+    """``found(number, low, high)`` of the bracket that holds the value; NULL outside all.
+
+    Brackets never overlap: they begin as one and each shrinks to a bucket of its own.
+    """
+    return F.coalesce(*[F.when(v.between(F.lit(b[0]), F.lit(b[1])), found(i, b[0], b[1])) for i, b in enumerate(brackets)])
+
+
 def _global_quantiles(data: DataFrame, probs, names, max_bracket, buckets, max_rounds, known=None) -> DataFrame:
     """The ungrouped case: the bracket state is a handful of numbers kept as literals.
 
@@ -235,21 +243,18 @@ def _global_quantiles(data: DataFrame, probs, names, max_bracket, buckets, max_r
     state = {t: (st["mn"], st["mx"], 0, n) for t in targets}  # lo, hi, below, inside
 
     for _ in range(max_rounds):
-        open_t = [t for t in targets if state[t][3] > max_bracket and state[t][1] > state[t][0]]
-        if not open_t:
+        open_b = sorted({st for st in state.values() if st[3] > max_bracket and st[1] > st[0]})
+        if not open_b:
             break
-        items = []
-        for idx, t in enumerate(open_t):
-            lo, hi, _, _ = state[t]
-            b = F.least(F.floor((v - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(buckets))), F.lit(buckets - 1)).cast("int")
-            items.append(F.when(v.between(F.lit(lo), F.lit(hi)), F.struct(F.lit(idx).alias("k"), b.alias("b"))))
-        hist = (data.select(v, F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("e"))
-                .groupBy(F.col("e.k").alias("k"), F.col("e.b").alias("b"))
+        place = _in_bracket(v, open_b, lambda _, lo, hi: F.floor((v - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(buckets))))
+        hist = (data.select(v, _in_bracket(v, open_b, lambda i, *_: F.lit(i)).alias("k"), F.least(place, F.lit(buckets - 1)).cast("int").alias("b"))
+                .where("k IS NOT NULL").groupBy("k", "b")
                 .agg(F.count(F.lit(1)).alias("c"), F.min("__v").alias("bmn"), F.max("__v").alias("bmx"))
                 .collect())
-        for idx, t in enumerate(open_t):
-            _, _, below, _ = state[t]
-            acc = below
+        for t in targets:
+            if state[t] not in open_b:
+                continue
+            idx, acc = open_b.index(state[t]), state[t][2]
             for row in sorted((r for r in hist if r["k"] == idx), key=lambda r: r["b"]):
                 if acc <= t < acc + row["c"]:
                     state[t] = (row["bmn"], row["bmx"], acc, row["c"])
@@ -260,8 +265,7 @@ def _global_quantiles(data: DataFrame, probs, names, max_bracket, buckets, max_r
 
     brackets = sorted({state[t][:3] for t in targets})
     bid = {b: i for i, b in enumerate(brackets)}
-    items = [F.when(v.between(F.lit(lo), F.lit(hi)), F.lit(i)) for (lo, hi, _), i in bid.items()]
-    cand = (data.select(v, F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("k"))
+    cand = (data.select(v, _in_bracket(v, brackets, lambda i, *_: F.lit(i)).alias("k")).where("k IS NOT NULL")
             .groupBy("k", "__v").agg(F.count(F.lit(1)).alias("c")))
     w = Window.partitionBy("k").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cand = cand.withColumn("cum", F.sum("c").over(w))

@@ -3,6 +3,8 @@ stratified samples, and exact quartiles that hold at any size."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,15 +50,13 @@ def stratified_sample_by_carrier(spark: SparkSession, data_dir: str, p: float =
 def exact_quartiles_large(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact interpolated quartiles of the six delay columns of the cleaned rows.
 
-    The columns are stored side by side once, and each pass stacks them into (column_name,
-    value) as it reads.  They are solved together as six groups of one rank-bracket refinement,
-    so the cost is a few passes over the values whatever their number of distinct values.
+    The columns are stored side by side once, and each is refined by itself, so that a pass
+    reads one column and moves only counts: a few passes whatever its number of distinct values.
     """
     s = stage(silver_rows(spark, data_dir).select(*schema.DELAY_COLUMNS), "delay-columns")
-    stacked = s.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
-        for c in schema.DELAY_COLUMNS])).alias("e")).select("e.*")
-    return exact_quantiles(stacked, "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"], by=["column_name"], stage_input=False)
+    found = [exact_quantiles(s, c, [0.25, 0.5, 0.75], ["q1", "median", "q3"], stage_input=False).where("n > 0")
+             .select(F.lit(c).alias("column_name"), "n", "q1", "median", "q3") for c in schema.DELAY_COLUMNS]
+    return reduce(DataFrame.unionByName, found)
 
 
 EXACT_QUARTILES_LARGE_SQL = with_silver(" UNION ALL ".join(

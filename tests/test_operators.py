@@ -87,6 +87,20 @@ def test_quartiles_skip_nulls(spark):
     assert (q["q1"], q["q3"]) == (1.75, 4.75)
 
 
+def test_quantile_passes_read_each_value_once(spark, monkeypatch):
+    df = spark.range(1000).select((F.col("id") * 7 % 501).cast("double").alias("v"))
+    plans, collect = [], type(df).collect
+
+    def noting(self):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return collect(self)
+
+    monkeypatch.setattr(type(df), "collect", noting)
+    q = exact_quantiles(df, "v", [0.25, 0.5, 0.75], max_bracket=40, buckets=8, stage_input=False)
+    assert len(plans) > 2 and not any("Generate" in p for p in plans)  # no copy of a value per quantile
+    assert np.allclose(q.first()[1:], np.quantile(np.arange(1000) * 7 % 501, [0.25, 0.5, 0.75]), rtol=1e-12)
+
+
 def test_quantiles_match_numpy_on_heavy_ties_and_narrowing(spark):
     rng = np.random.default_rng(3)
     vals = np.concatenate([np.zeros(3000), rng.pareto(1.2, 4000) * 100, np.full(500, 7.0)])
