@@ -36,7 +36,7 @@ def to_count(c: Column, dtype: DataType) -> Column:
     """An integer count: rounded half to even (``round`` would round half up), then bigint."""
     if isinstance(dtype, NumericType) and not isinstance(dtype, FractionalType):
         return c.cast("bigint")
-    return F.bround(numeric_value(c, dtype), 0).try_cast("bigint")
+    return F.rint(numeric_value(c, dtype)).try_cast("bigint")
 
 
 def to_delay(c: Column, dtype: DataType) -> Column:

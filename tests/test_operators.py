@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tarmac.functions import standard_name, ustrip
 from tarmac.operators import clean, profile
@@ -101,6 +102,15 @@ def test_quantile_passes_read_each_value_once(spark, monkeypatch):
     assert np.allclose(q.first()[1:], np.quantile(np.arange(1000) * 7 % 501, [0.25, 0.5, 0.75]), rtol=1e-12)
 
 
+def test_counts_round_ties_to_even_without_decimals(spark):
+    from tarmac.functions import to_count
+
+    values = [0.5, 1.5, 2.5, -0.5, -1.5, 0.49999999999999994, 4503599627370497.5, 1e300, float("nan"), None]
+    counts = spark.createDataFrame([(v,) for v in values], "v double").select(to_count(F.col("v"), DoubleType()).alias("n"))
+    assert [r["n"] for r in counts.collect()] == [0, 2, 2, 0, -2, 0, 4503599627370498, None, None, None]
+    assert "bround" not in counts._jdf.queryExecution().executedPlan().toString()  # it goes through a decimal for every value
+
+
 def test_quantiles_match_numpy_on_heavy_ties_and_narrowing(spark):
     rng = np.random.default_rng(3)
     vals = np.concatenate([np.zeros(3000), rng.pareto(1.2, 4000) * 100, np.full(500, 7.0)])
