@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tarmac.functions import nan_to_null, ustrip
-from tarmac.operators.clean import nan_as_null, quoted
+from tarmac.operators.clean import count_copies, nan_as_null, quoted
 
 
 def table_profile(df: DataFrame) -> DataFrame:
@@ -86,8 +86,7 @@ def duplicate_summary(df: DataFrame) -> DataFrame:
 
     Rows compare as read: NULLs equal each other and NaN equals NaN.
     """
-    groups = df.groupBy(*[quoted(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
-    return groups.agg(
+    return count_copies(df, "__n").agg(
         F.count(F.lit(1)).alias("unique_rows"),
         F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
     )

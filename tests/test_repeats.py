@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tarmac.operators import profile
 from tarmac.operators.clean import count_copies, drop_duplicate_rows
 from tarmac.operators.repeats import split_by_sharing
 
@@ -29,3 +30,11 @@ def test_copies_compare_nulls_nan_and_zeros_as_a_grouping_does(spark):
     got = Counter(map(str, count_copies(rows, nan_is_null=True).collect()))
     assert got == Counter(["Row(k=None, v=1.0, copies=2)", "Row(k='a', v=0.0, copies=2)", "Row(k='b', v=None, copies=2)", "Row(k='c', v=0.0, copies=1)"])
     assert drop_duplicate_rows(rows).count() == 4
+
+
+def test_duplicates_are_counted_without_shuffling_whole_rows(spark):
+    nan = float("nan")
+    df = spark.createDataFrame([("a", 0.0), ("a", -0.0), ("a", nan), ("a", nan), ("a", nan), (None, None), (None, None), ("b", 1.0)], "c string, v double")
+    counted = profile.duplicate_summary(df)
+    assert tuple(counted.first()) == (4, 4)
+    assert "hashpartitioning(__digest" in counted._jdf.queryExecution().executedPlan().toString()
