@@ -52,19 +52,22 @@ def star_schema(silver: DataFrame, carriers: DataFrame, airports: DataFrame) ->
     """The fact table of monthly sums with its month, carrier and airport dimensions.
 
     Codes that the reference lists don't know become NULL keys, so that every total stays whole.
+    The short lists of keys are stored first: Spark then knows their size and sends them to the
+    rows, which are shuffled once, for the sums.
     """
     sums = [F.sum(c).alias(c) for c in schema.MEASURE_COLUMNS]
-    monthly = stage(silver.groupBy("flight_date", "carrier", "airport").agg(*sums), "monthly-facts")
+    pairs = stage(silver.select("carrier", "flight_date").distinct(), "carrier-months")
+    held = stage(carrier_at(pairs, carriers), "carriers-held")
     places = airports.select(normalized_code(F.col("airport")).alias("airport"), "airport_name", "city", "state").where("airport IS NOT NULL")
-    airport = places.groupBy("airport").agg(F.min(F.struct("airport_name", "city", "state")).alias("a")).select("airport", "a.*")
+    airport = stage(places.groupBy("airport").agg(F.min(F.struct("airport_name", "city", "state")).alias("a")).select("airport", "a.*"), "airports")
     known = airport.select("airport", F.col("airport").alias("place"))
-    fact = monthly.join(carrier_at(monthly, carriers), ["carrier", "flight_date"], "left").join(known, "airport", "left").groupBy(
+    fact = silver.join(held, ["carrier", "flight_date"], "left").join(known, "airport", "left").groupBy(
         "flight_date", "carrier_id", F.col("place").alias("airport")).agg(*sums)
-    ends = monthly.agg(F.min("flight_date").alias("first"), F.max("flight_date").alias("last")).where("first IS NOT NULL")
+    ends = pairs.agg(F.min("flight_date").alias("first"), F.max("flight_date").alias("last")).where("first IS NOT NULL")
     month = ends.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("flight_date"))
     entry = F.struct(normalized_code(F.col("carrier")).alias("carrier"), "carrier_name", "valid_from", "valid_to")
     return {
-        "fact": fact.repartitionByRange("flight_date", "airport").sortWithinPartitions("flight_date", "airport"),
+        "fact": fact.sortWithinPartitions("flight_date", "airport"),
         "month": month.select("flight_date", F.year("flight_date").alias("year"), F.quarter("flight_date").alias("quarter"), F.month("flight_date").alias("month")),
         "carrier": carriers.groupBy("carrier_id").agg(F.min(entry).alias("c")).select("carrier_id", "c.*"),
         "airport": airport,

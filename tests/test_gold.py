@@ -48,6 +48,19 @@ def test_star_schema_keeps_totals_and_keys(spark, tmp_path):
     assert months[2] == (months[1].year - months[0].year) * 12 + months[1].month - months[0].month + 1
 
 
+def test_facts_are_shuffled_once(spark):
+    # Made-up rows: a carrier listed twice, an airport that no list knows.
+    day = "DATE'2020-01-01'"
+    silver = spark.createDataFrame([("AA", "JFK", 2), ("AA", "JFK", 3), ("AA", "XXX", 4), (None, "JFK", 5)], "carrier string, airport string, n bigint")
+    silver = silver.selectExpr(f"{day} AS flight_date", "carrier", "airport", *[f"n AS {c}" for c in schema.MEASURE_COLUMNS])
+    carriers = spark.sql(f"SELECT * FROM VALUES (7, 'aa ', 'A', {day}, NULL), (8, 'AA', 'A', {day}, NULL) AS t(carrier_id, carrier, carrier_name, valid_from, valid_to)")
+    airports = spark.sql("SELECT ' jfk' AS airport, 'Kennedy' AS airport_name, 'New York' AS city, 'NY' AS state")
+    fact = gold.star_schema(silver, carriers, airports)["fact"]
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") + plan.count("Exchange rangepartitioning") == 1
+    assert {(r["carrier_id"], r["airport"], r["arr_flights"]) for r in fact.collect()} == {(8, "JFK", 5), (8, None, 4), (None, "JFK", 5)}
+
+
 def test_a_version_that_fails_its_check_never_counts(spark, tmp_path):
     def refuse(written):
         raise RuntimeError("refused")
