@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.clean import period_date
 from tarmac.operators.quality import latest_delivery
 from tarmac.plans.silver import clean_rows
+from tarmac.session import stage
 from tarmac.streaming.sources import parquet_stream, path_status
 
 
@@ -77,11 +78,7 @@ def latest_month_totals(spark: SparkSession, source: str, manifest: DataFrame, o
         by_year.write.mode("overwrite").partitionBy("__year").parquet(os.path.join(delivered, f"batch_id={batch_id}"))
         # A batch without rows leaves no file to take the columns from.
         so_far = s.read.schema(by_year.schema.add("batch_id", "long")).parquet(delivered)
-        touched = so_far.where(F.col("batch_id") == batch_id).select("__year", *month).distinct()
-        years = [r["__year"] for r in touched.select("__year").distinct().collect()]
-        so_far = so_far.where((F.col("batch_id") <= batch_id) & F.col("__year").isin(years)).drop("batch_id", "__year")
-        rows = so_far.join(touched, [so_far[c].eqNullSafe(touched[c]) for c in month], "left_semi")
-        month_totals(latest_delivery(rows, manifest).drop("file_id")).write.mode("overwrite").parquet(
+        month_totals(latest_delivery(rows_of_touched_months(so_far, batch_id), manifest).drop("file_id")).write.mode("overwrite").parquet(
             os.path.join(totals, f"batch_id={batch_id}"))
 
     q = (parquet_stream(spark, source, max_files_per_trigger=files_per_batch).writeStream
@@ -93,6 +90,19 @@ def latest_month_totals(spark: SparkSession, source: str, manifest: DataFrame, o
     return written.join(last, newest, "left_semi").select("carrier", *month, "flights", "delayed", "delay_minutes")
 
 
+def rows_of_touched_months(delivered: DataFrame, batch_id: int) -> DataFrame:
+    """All rows delivered up to this batch in the months that it touches, without their batch and year folder.
+
+    The list of months is stored before the join, so that Spark knows how short it is and sends it
+    to the rows; otherwise every row would be shuffled to find its month.
+    """
+    month = ["year", "month"]
+    touched = stage(delivered.where(F.col("batch_id") == batch_id).select("__year", *month).distinct(), "touched-months")
+    years = [r["__year"] for r in touched.select("__year").distinct().collect()]
+    rows = delivered.where((F.col("batch_id") <= batch_id) & F.col("__year").isin(years)).drop("batch_id", "__year")
+    return rows.join(touched, [rows[c].eqNullSafe(touched[c]) for c in month], "left_semi")
+
+
 def month_totals(rows: DataFrame) -> DataFrame:
     """Flights, late flights and delay minutes per cleaned carrier and month."""
     silver = clean_rows(rows)

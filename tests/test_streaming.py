@@ -100,3 +100,17 @@ def test_month_totals_read_only_the_years_of_a_batch(spark):
     arrival.latest_month_totals(spark, source, files, out, checkpoint)
     raw.where("year >= 2010").coalesce(1).write.mode("append").parquet(source)
     compare_with_sql(arrival.latest_month_totals(spark, source, files, out, checkpoint), streams.STREAM_LATEST_MONTH_TOTALS_SQL, d)
+
+
+def test_months_of_a_batch_are_sent_to_the_rows(spark):
+    rows = spark.range(100_000).selectExpr("id", "2020 + id % 2 AS year", "nullif(id % 12, 0) AS month", "id % 5000 div 4999 AS batch_id", "2020 + id % 2 AS __year")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50000")
+    try:
+        found = arrival.rows_of_touched_months(rows, 1)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        months = {(r["year"], r["month"]) for r in rows.where("batch_id = 1").collect()}
+        assert {r["id"] for r in found.collect()} == {r["id"] for r in rows.collect() if (r["year"], r["month"]) in months}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
